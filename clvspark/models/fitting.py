@@ -10,6 +10,7 @@ partial aggregation folds them back to one sum per point per task.
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -22,19 +23,31 @@ from clvspark.models.newton import minimise
 from clvspark.models.records import PurchaseModel, SpendModel
 
 
-def _batch_values(weighted: DataFrame, total: float, structs, loglik, penalties) -> list[float]:
-    exploded = weighted.select("*", F.explode(F.array(*structs)).alias("pt"))
-    sums = (
-        exploded.groupBy(F.col("pt.id").alias("id"))
-        .agg(F.sum(F.col("w") * loglik(F.col("pt"))).alias("s"))
-        .collect()
-    )
-    by_id = {r["id"]: r["s"] for r in sums}
-    out = []
-    for i, pen in enumerate(penalties):
-        s = by_id.get(i)
-        out.append(math.inf if s is None or not math.isfinite(s) else -s / total + pen)
-    return out
+def _point_values(weighted: DataFrame, total: float, loglik, point_type: str):
+    """Return ``evaluate(rows, penalties)``: the objective at each parameter row.
+
+    The log-likelihood expression is built once; each call only ships the
+    parameter rows, as one JSON literal that Spark parses once and folds.
+    """
+    pt = F.col("pt")
+    summed = F.sum(F.col("w") * loglik(pt)).alias("s")
+
+    def evaluate(rows: list[dict], penalties: list[float]) -> list[float]:
+        points = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{point_type}>>")
+        sums = (
+            weighted.select("*", F.explode(points).alias("pt"))
+            .groupBy(F.col("pt.id").alias("id"))
+            .agg(summed)
+            .collect()
+        )
+        by_id = {r["id"]: r["s"] for r in sums}
+        out = []
+        for i, pen in enumerate(penalties):
+            s = by_id.get(i)
+            out.append(math.inf if s is None or not math.isfinite(s) else -s / total + pen)
+        return out
+
+    return evaluate
 
 
 def fit_bgnbd(
@@ -67,32 +80,28 @@ def fit_bgnbd(
     try:
         total = float(stats["n"])
 
+        def loglik(pt):
+            return bgnbd.log_likelihood(
+                pt["r"], pt["alpha"], pt["a"], pt["b"],
+                F.col("x"), F.col("tx"), F.col("T"),
+                lg_r=pt["lg_r"], lg_b=pt["lg_b"], lg_ab=pt["lg_ab"],
+            )
+
+        batch = _point_values(
+            weighted, total, loglik,
+            "id:int,r:double,alpha:double,a:double,b:double,lg_r:double,lg_b:double,lg_ab:double",
+        )
+
         def evaluate(points):
-            structs, penalties = [], []
+            rows, penalties = [], []
             for i, th in enumerate(points):
                 r, al, a, b = (math.exp(t) for t in th)
-                structs.append(
-                    F.struct(
-                        F.lit(i).alias("id"),
-                        F.lit(r).alias("r"),
-                        F.lit(al).alias("alpha"),
-                        F.lit(a).alias("a"),
-                        F.lit(b).alias("b"),
-                        F.lit(math.lgamma(r)).alias("lg_r"),
-                        F.lit(math.lgamma(b)).alias("lg_b"),
-                        F.lit(math.lgamma(a + b)).alias("lg_ab"),
-                    )
+                rows.append(
+                    {"id": i, "r": r, "alpha": al, "a": a, "b": b,
+                     "lg_r": math.lgamma(r), "lg_b": math.lgamma(b), "lg_ab": math.lgamma(a + b)}
                 )
                 penalties.append(penalizer * (r * r + al * al + a * a + b * b))
-
-            def loglik(pt):
-                return bgnbd.log_likelihood(
-                    pt["r"], pt["alpha"], pt["a"], pt["b"],
-                    F.col("x"), F.col("tx"), F.col("T"),
-                    lg_r=pt["lg_r"], lg_b=pt["lg_b"], lg_ab=pt["lg_ab"],
-                )
-
-            return _batch_values(weighted, total, structs, loglik, penalties)
+            return batch(rows, penalties)
 
         res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
     finally:
@@ -133,27 +142,22 @@ def fit_gamma_gamma(
         if not total:
             raise ValueError("cannot fit a model to an empty summary")
 
+        def loglik(pt):
+            return gamma_gamma.log_likelihood(
+                pt["p"], pt["q"], pt["v"], F.col("x"), F.col("m"), lg_q=pt["lg_q"]
+            )
+
+        batch = _point_values(
+            weighted, float(total), loglik, "id:int,p:double,q:double,v:double,lg_q:double"
+        )
+
         def evaluate(points):
-            structs, penalties = [], []
+            rows, penalties = [], []
             for i, th in enumerate(points):
                 p, q, v = (math.exp(t) for t in th)
-                structs.append(
-                    F.struct(
-                        F.lit(i).alias("id"),
-                        F.lit(p).alias("p"),
-                        F.lit(q).alias("q"),
-                        F.lit(v).alias("v"),
-                        F.lit(math.lgamma(q)).alias("lg_q"),
-                    )
-                )
+                rows.append({"id": i, "p": p, "q": q, "v": v, "lg_q": math.lgamma(q)})
                 penalties.append(penalizer * (p * p + q * q + v * v))
-
-            def loglik(pt):
-                return gamma_gamma.log_likelihood(
-                    pt["p"], pt["q"], pt["v"], F.col("x"), F.col("m"), lg_q=pt["lg_q"]
-                )
-
-            return _batch_values(weighted, float(total), structs, loglik, penalties)
+            return batch(rows, penalties)
 
         res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
     finally:
