@@ -376,3 +376,38 @@ def score_given_summaries(spark, data_dir):
 
 def clv_given_summaries(spark, data_dir):
     return partner.clv_given_summaries(_summaries(spark, data_dir))
+
+
+# Spreadsheet uploads ---------------------------------------------------------------------
+
+# The worksheet the shop's analyses read.
+ANALYSIS_SHEET = "Year 2009-2010"
+
+
+def _workbook_ingest(spark, data_dir, sheets, name):
+    from clvspark.sources.tables import read_workbook_files
+    from clvspark.sources.workbooks import ingest_workbooks
+
+    files = read_workbook_files(spark, f"{data_dir}/workbook_files.parquet")
+    lines, rejects, raw = ingest_workbooks(files, sheets)
+    try:
+        lines = write_table(lines, table_path(spark, name))
+        rejects = write_table(rejects, table_path(spark, f"{name}_quarantine"))
+    finally:
+        raw.unpersist()
+    return lines, rejects
+
+
+def workbook_sheet_ingest(spark, data_dir):
+    lines, _ = _workbook_ingest(spark, data_dir, [ANALYSIS_SHEET], "workbook_lines")
+    return lines.drop("sheet")
+
+
+def workbook_all_sheets_ingest(spark, data_dir):
+    lines, _ = _workbook_ingest(spark, data_dir, None, "workbook_lines_all_sheets")
+    return lines
+
+
+def workbook_ingest_errors(spark, data_dir):
+    _, rejects = _workbook_ingest(spark, data_dir, [ANALYSIS_SHEET], "workbook_lines")
+    return rejects.select("path", "sheet_row", "reason")
