@@ -12,10 +12,16 @@ from __future__ import annotations
 
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clvspark.functions import series as _series
 from clvspark.functions.series import hyp2f1, power_series, terms_needed
+
+# The series UDF needs only numpy and pandas on the executors; shipping its
+# module by value spares installing this package there.
+cloudpickle.register_pickle_by_value(_series)
 from clvspark.functions.special import log_beta, log_gamma
 
 
@@ -45,36 +51,37 @@ def _log1p_exp(v: Column) -> Column:
     return F.greatest(v, F.lit(0.0)) + F.log1p(F.exp(-F.abs(v)))
 
 
-def log_likelihood(
-    r, alpha, a, b, x: Column, tx: Column, T: Column, lg_r=None, lg_b=None, lg_ab=None
-) -> Column:
-    """Per-customer BG/NBD log-likelihood.
+def log_likelihood_count_part(r, a, b, x: Column, lg_r, lg_b, lg_ab) -> Column:
+    """The terms of the log-likelihood that depend on the purchase count only.
 
-    ``lg_r``, ``lg_b`` and ``lg_ab`` are ln Gamma of ``r``, ``b`` and ``a+b``;
-    pass them when the parameters are columns so they are not recomputed per row.
+    ``ln Gamma(r+x) - ln Gamma(r) + ln B(a, b+x) - ln B(a, b)``, with the
+    constants ``lg_r``, ``lg_b``, ``lg_ab`` = ln Gamma of ``r``, ``b``, ``a+b``.
     """
     x = x.cast("double")
+    rc, ac, bc = map(_col, (r, a, b))
+    return (
+        log_gamma(rc + x) - _col(lg_r)
+        + log_gamma(bc + x) - log_gamma(ac + bc + x)
+        - _col(lg_b) + _col(lg_ab)
+    )
+
+
+def log_likelihood_time_part(r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column:
+    """The terms of the log-likelihood that involve recency and tenure."""
+    x = x.cast("double")
     rc, alc, ac, bc = map(_col, (r, alpha, a, b))
-    if lg_r is None:
-        lg_r, lg_b, lg_ab = (
-            F.lit(math.lgamma(r)),
-            F.lit(math.lgamma(b)),
-            F.lit(math.lgamma(a + b)),
-        )
     odds = F.when(
         x > 0, _log1p_exp(log_alive_odds(rc, alc, ac, bc, x, tx, T))
     ).otherwise(F.lit(0.0))
-    return (
-        log_gamma(rc + x)
-        - lg_r
-        + log_gamma(bc + x)
-        - log_gamma(ac + bc + x)
-        - lg_b
-        + lg_ab
-        + rc * F.log(alc)
-        - (rc + x) * F.log(alc + T)
-        + odds
+    return rc * F.log(alc) - (rc + x) * F.log(alc + T) + odds
+
+
+def log_likelihood(r: float, alpha: float, a: float, b: float, x: Column, tx: Column, T: Column) -> Column:
+    """Per-customer BG/NBD log-likelihood."""
+    count_part = log_likelihood_count_part(
+        r, a, b, x, math.lgamma(r), math.lgamma(b), math.lgamma(a + b)
     )
+    return count_part + log_likelihood_time_part(r, alpha, a, b, x, tx, T)
 
 
 def expected_purchases(r: float, alpha: float, a: float, b: float, t, x, tx, T) -> Column:

@@ -23,24 +23,31 @@ def _col(value) -> Column:
     return F.lit(float(value))
 
 
-def log_likelihood(p, q, v, x: Column, m: Column, lg_q=None) -> Column:
-    """Per-customer Gamma-Gamma log-likelihood (``x > 0``, ``m > 0``)."""
+def log_likelihood_count_part(p, q, x: Column, lg_q) -> Column:
+    """``ln Gamma(px+q) - ln Gamma(px) - ln Gamma(q)``: depends on the count only."""
+    x = x.cast("double")
+    px = _col(p) * x
+    return log_gamma(px + _col(q)) - log_gamma(px) - _col(lg_q)
+
+
+def log_likelihood_value_part(p, q, v, x: Column, m: Column) -> Column:
+    """The terms of the log-likelihood that involve the mean value ``m``."""
     x = x.cast("double")
     pc, qc, vc = map(_col, (p, q, v))
-    if lg_q is None:
-        lg_q = F.lit(math.lgamma(q))
     px = pc * x
     return (
-        log_gamma(px + qc)
-        - log_gamma(px)
-        - lg_q
-        + qc * F.log(vc)
+        qc * F.log(vc)
         + (px - F.lit(1.0)) * F.log(m)
         + px * F.log(x)
         - (px + qc) * F.log(vc + x * m)
     )
 
 
+def log_likelihood(p: float, q: float, v: float, x: Column, m: Column) -> Column:
+    """Per-customer Gamma-Gamma log-likelihood (``x > 0``, ``m > 0``)."""
+    return log_likelihood_count_part(p, q, x, math.lgamma(q)) + log_likelihood_value_part(p, q, v, x, m)
+
+
 def expected_spend(p: float, q: float, v: float, x, m) -> Column:
     """Expected value of a future purchase, ``p (v + x m) / (p x + q - 1)``.
 

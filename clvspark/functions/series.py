@@ -1,16 +1,24 @@
-"""Power series evaluated row by row with a Spark higher-order fold.
+"""Power series evaluated per row.
 
 The number of terms is chosen per row from the series argument, so a series
 converges to double precision whatever the argument: a handful of terms for a
 small argument, a few hundred close to one.
+
+The Gauss hypergeometric series runs as an Arrow-batched pandas UDF: numpy
+advances the term recurrence for a whole batch at once and drops rows as they
+converge. A Spark higher-order fold gives the same values but interprets its
+lambda per element, which is tens of times slower on long series.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOG_EPS = math.log(1e-17)
 
@@ -28,7 +36,7 @@ def terms_needed(z: Column, growth: float = 0.0) -> Column:
 
 
 def power_series(first: Column, ratio, n_terms: Column) -> Column:
-    """Sum ``first + t1 + t2 + ...`` where ``t(k+1) = t(k) * ratio(k)``.
+    """Sum ``first + t1 + t2 + ...`` where ``t(k+1) = t(k) * ratio(k)``, as a Spark fold.
 
     ``ratio`` maps the term index ``k`` (a double column, 0-based) to the ratio
     of term ``k + 1`` to term ``k``. ``n_terms`` must be at least 1.
@@ -43,15 +51,39 @@ def power_series(first: Column, ratio, n_terms: Column) -> Column:
     return F.aggregate(steps, init, merge, lambda acc: acc["total"])
 
 
+def hyp2f1_values(a: float, b: float, c: np.ndarray, z: np.ndarray, growth: float) -> np.ndarray:
+    """2F1(a, b; c; z) for arrays ``c`` and ``0 <= z < 1``, by the term recurrence."""
+    c = np.asarray(c, dtype=float)
+    z = np.asarray(z, dtype=float)
+    total = np.ones_like(z)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        lnz = np.log(z)
+        k0 = _LOG_EPS / lnz
+        extra = max(growth, 0.0) * np.log(k0 + 1.0) / (-lnz)
+        n_terms = np.where(z > 0, np.ceil(k0 + extra) + 2.0, 1.0)
+    n_terms = np.where(np.isfinite(n_terms), n_terms, 1.0)
+    active = np.nonzero(n_terms > 1)[0]
+    term = np.ones(active.size)
+    k = 0
+    while active.size:
+        term = term * (a + k) * (b + k) * z[active] / ((c[active] + k) * (k + 1.0))
+        total[active] += term
+        k += 1
+        keep = n_terms[active] > k + 1
+        active, term = active[keep], term[keep]
+    return total
+
+
 def hyp2f1(a: float, b: float, c: Column, z: Column, c_min: float) -> Column:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 and c >= c_min > 0.
 
     For large k the term ratio is about z (1 + (a + b - c - 1) / k), so the
     terms grow at most like k^(a + b - c_min - 1) before decaying.
     """
-    n_terms = terms_needed(z, a + b - c_min - 1.0)
+    growth = a + b - c_min - 1.0
 
-    def ratio(k):
-        return (F.lit(a) + k) * (F.lit(b) + k) * z / ((c + k) * (k + F.lit(1.0)))
+    @F.pandas_udf(T.DoubleType())
+    def series(cs: pd.Series, zs: pd.Series) -> pd.Series:
+        return pd.Series(hyp2f1_values(a, b, cs.to_numpy(), zs.to_numpy(), growth))
 
-    return power_series(F.lit(1.0), ratio, n_terms)
+    return series(c, z)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def log_gamma(z: Column) -> Column:
 def log_beta(a: float, b: float) -> float:
     """ln B(a, b) for driver-side constants."""
     return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+
+def log_gamma_array(z: np.ndarray) -> np.ndarray:
+    """ln Gamma(z) for an array of z > 0, by the same series as ``log_gamma``."""
+    z = np.asarray(z, dtype=float)
+    w = z + _SHIFT
+    inv = 1.0 / w
+    inv2 = inv * inv
+    series = np.full_like(w, _STIRLING[-1])
+    for coef in reversed(_STIRLING[:-1]):
+        series = coef + inv2 * series
+    stirling = (w - 0.5) * np.log(w) - w + _HALF_LOG_2PI + inv * series
+    prod = z.copy()
+    for k in range(1, _SHIFT):
+        prod = prod * (z + k)
+    return stirling - np.log(prod)

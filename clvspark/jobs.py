@@ -186,22 +186,26 @@ def historical_clv_segment_report(spark, data_dir):
     return segments.segment_report(historical_clv(spark, data_dir), historical.HISTORICAL_MEASURES)
 
 
-_CLTV_ORDER = [F.col("cltv").desc_nulls_last(), F.col("customer_id").asc()]
-_CLTV_REVERSE = [F.col("cltv").asc_nulls_first(), F.col("customer_id").desc()]
+def _cltv_order():
+    return [F.col("cltv").desc_nulls_last(), F.col("customer_id").asc()]
+
+
+def _cltv_reverse():
+    return [F.col("cltv").asc_nulls_first(), F.col("customer_id").desc()]
 
 
 def rank_customers_by_cltv(spark, data_dir):
-    return ranking.rank_all(historical_clv(spark, data_dir).select("customer_id", "cltv"), _CLTV_ORDER)
+    return ranking.rank_all(historical_clv(spark, data_dir).select("customer_id", "cltv"), _cltv_order())
 
 
 def top_customers_by_cltv(spark, data_dir):
     table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
-    return ranking.top_k(table, _CLTV_ORDER, 5)
+    return ranking.top_k(table, _cltv_order(), 5)
 
 
 def bottom_customers_by_cltv(spark, data_dir):
     table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
-    return ranking.bottom_k(table, _CLTV_ORDER, _CLTV_REVERSE, 5)
+    return ranking.bottom_k(table, _cltv_order(), _cltv_reverse(), 5)
 
 
 # Lifetime summary and stored-model scoring --------------------------------------------
@@ -283,7 +287,8 @@ def approx_predictive_segments(spark, data_dir):
     return table.select("customer_id", "clv", "segment")
 
 
-_CLV_ORDER = [F.col("clv").desc_nulls_last(), F.col("customer_id").asc()]
+def _clv_order():
+    return [F.col("clv").desc_nulls_last(), F.col("customer_id").asc()]
 
 
 def top_expected_buyers_week(spark, data_dir):
@@ -304,7 +309,7 @@ def top_expected_spenders(spark, data_dir):
 
 def top_customers_by_clv(spark, data_dir):
     table = predictive_clv_fixed_models(spark, data_dir)
-    return ranking.top_k(table.select("customer_id", "clv", "segment"), _CLV_ORDER, 50)
+    return ranking.top_k(table.select("customer_id", "clv", "segment"), _clv_order(), 50)
 
 
 def historical_vs_predictive_segments(spark, data_dir):

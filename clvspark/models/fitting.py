@@ -3,9 +3,14 @@
 The customer summary is first collapsed to its distinct input tuples with a
 weight (an exact, lossless reduction: summaries at scale repeat the same
 whole-day times and counts many times). That weighted table is cached and each
-Newton step runs one aggregate over it, evaluating the objective at every
-stencil point: the rows are multiplied by the stencil with ``explode`` and the
-partial aggregation folds them back to one sum per point per task.
+Newton step runs one aggregate over it, evaluating the per-customer terms at
+every stencil point: the rows are multiplied by the stencil with ``explode``
+and the partial aggregation folds them back to one sum per point per task.
+
+The log-gamma terms of either likelihood depend on the purchase count alone.
+They are summed over the histogram of distinct counts, which is collected
+once per fit: its size is bounded by the largest purchase count, not by the
+number of customers.
 """
 
 from __future__ import annotations
@@ -19,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvspark.functions import bgnbd, gamma_gamma
+from clvspark.functions.special import log_gamma_array
 from clvspark.models.newton import minimise
 from clvspark.models.records import PurchaseModel, SpendModel
 
 
 def _point_values(weighted: DataFrame, total: float, loglik, point_type: str):
-    """Return ``evaluate(rows, penalties)``: the objective at each parameter row.
+    """Return ``evaluate(rows, offsets)``: ``-sum(w * loglik) / total + offset`` per point.
 
     The log-likelihood expression is built once; each call only ships the
     parameter rows, as one JSON literal that Spark parses once and folds.
@@ -32,7 +38,7 @@ def _point_values(weighted: DataFrame, total: float, loglik, point_type: str):
     pt = F.col("pt")
     summed = F.sum(F.col("w") * loglik(pt)).alias("s")
 
-    def evaluate(rows: list[dict], penalties: list[float]) -> list[float]:
+    def evaluate(rows: list[dict], offsets: list[float]) -> list[float]:
         points = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{point_type}>>")
         sums = (
             weighted.select("*", F.explode(points).alias("pt"))
@@ -42,14 +48,23 @@ def _point_values(weighted: DataFrame, total: float, loglik, point_type: str):
         )
         by_id = {r["id"]: r["s"] for r in sums}
         out = []
-        for i, pen in enumerate(penalties):
+        for i, offset in enumerate(offsets):
             s = by_id.get(i)
-            out.append(math.inf if s is None or not math.isfinite(s) else -s / total + pen)
+            value = math.inf if s is None or not math.isfinite(s) else -s / total + offset
+            out.append(value if math.isfinite(value) else math.inf)
         return out
 
     return evaluate
 
 
+def _count_histogram(weighted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct purchase counts and their total weights."""
+    rows = weighted.groupBy("x").agg(F.sum("w").alias("w")).collect()
+    xs = np.array([r["x"] for r in rows], dtype=float)
+    ws = np.array([r["w"] for r in rows], dtype=float)
+    return xs, ws
+
+
 def fit_bgnbd(
     summary: DataFrame,
     penalizer: float = 0.001,
@@ -80,28 +95,25 @@ def fit_bgnbd(
     try:
         total = float(stats["n"])
 
+        xs, ws = _count_histogram(weighted)
+
         def loglik(pt):
-            return bgnbd.log_likelihood(
-                pt["r"], pt["alpha"], pt["a"], pt["b"],
-                F.col("x"), F.col("tx"), F.col("T"),
-                lg_r=pt["lg_r"], lg_b=pt["lg_b"], lg_ab=pt["lg_ab"],
+            return bgnbd.log_likelihood_time_part(
+                pt["r"], pt["alpha"], pt["a"], pt["b"], F.col("x"), F.col("tx"), F.col("T")
             )
 
-        batch = _point_values(
-            weighted, total, loglik,
-            "id:int,r:double,alpha:double,a:double,b:double,lg_r:double,lg_b:double,lg_ab:double",
-        )
+        batch = _point_values(weighted, total, loglik, "id:int,r:double,alpha:double,a:double,b:double")
 
         def evaluate(points):
-            rows, penalties = [], []
+            rows, offsets = [], []
             for i, th in enumerate(points):
                 r, al, a, b = (math.exp(t) for t in th)
-                rows.append(
-                    {"id": i, "r": r, "alpha": al, "a": a, "b": b,
-                     "lg_r": math.lgamma(r), "lg_b": math.lgamma(b), "lg_ab": math.lgamma(a + b)}
-                )
-                penalties.append(penalizer * (r * r + al * al + a * a + b * b))
-            return batch(rows, penalties)
+                rows.append({"id": i, "r": r, "alpha": al, "a": a, "b": b})
+                count_part = float(
+                    np.dot(ws, log_gamma_array(r + xs) + log_gamma_array(b + xs) - log_gamma_array(a + b + xs))
+                ) + total * (-math.lgamma(r) - math.lgamma(b) + math.lgamma(a + b))
+                offsets.append(-count_part / total + penalizer * (r * r + al * al + a * a + b * b))
+            return batch(rows, offsets)
 
         res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
     finally:
@@ -138,26 +150,26 @@ def fit_gamma_gamma(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        total = weighted.agg(F.sum("w")).first()[0]
+        xs, ws = _count_histogram(weighted)
+        total = float(ws.sum())
         if not total:
             raise ValueError("cannot fit a model to an empty summary")
 
         def loglik(pt):
-            return gamma_gamma.log_likelihood(
-                pt["p"], pt["q"], pt["v"], F.col("x"), F.col("m"), lg_q=pt["lg_q"]
-            )
+            return gamma_gamma.log_likelihood_value_part(pt["p"], pt["q"], pt["v"], F.col("x"), F.col("m"))
 
-        batch = _point_values(
-            weighted, float(total), loglik, "id:int,p:double,q:double,v:double,lg_q:double"
-        )
+        batch = _point_values(weighted, total, loglik, "id:int,p:double,q:double,v:double")
 
         def evaluate(points):
-            rows, penalties = [], []
+            rows, offsets = [], []
             for i, th in enumerate(points):
                 p, q, v = (math.exp(t) for t in th)
-                rows.append({"id": i, "p": p, "q": q, "v": v, "lg_q": math.lgamma(q)})
-                penalties.append(penalizer * (p * p + q * q + v * v))
-            return batch(rows, penalties)
+                rows.append({"id": i, "p": p, "q": q, "v": v})
+                count_part = float(
+                    np.dot(ws, log_gamma_array(p * xs + q) - log_gamma_array(p * xs))
+                ) - total * math.lgamma(q)
+                offsets.append(-count_part / total + penalizer * (p * p + q * q + v * v))
+            return batch(rows, offsets)
 
         res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
     finally:

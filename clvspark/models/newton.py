@@ -67,6 +67,7 @@ def minimise(
     max_iter: int = 200,
     step_tol: float = 1e-9,
     max_step: float = 2.0,
+    decrement_tol: float = 1e-14,
 ) -> NewtonResult:
     theta = np.clip(np.asarray(theta0, dtype=float), lower, upper)
     n = len(theta)
@@ -85,6 +86,10 @@ def minimise(
             scale = max(np.abs(w).max(), 1e-12)
             w = np.maximum(np.abs(w), 1e-10 * scale) + lam * scale
             step[free] = -(v @ ((v.T @ g[free]) / w))
+        # Newton decrement: the improvement a full step would still bring.
+        if lam <= 1e-3 and -float(g @ step) < decrement_tol * max(1.0, abs(f0)):
+            converged = True
+            break
         size = np.abs(step).max()
         if size > max_step:
             step *= max_step / size
