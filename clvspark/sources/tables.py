@@ -7,16 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from clvspark.schema import INVOICE_LINE_COLUMNS, SUMMARY_COLUMNS, INVOICE_LINE_SCHEMA, SUMMARY_SCHEMA, conform
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields too few tasks.
+
+    A table stored as one large row group is read by a single task, and every
+    stage before the first shuffle would then run on one core. Large inputs
+    made of many files already scan in parallel and are returned unchanged.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Invoice lines with the declared column types, in declared order."""
-    df = spark.read.parquet(path)
-    return conform(df, INVOICE_LINE_SCHEMA).select(*INVOICE_LINE_COLUMNS)
+    df = conform(spark.read.parquet(path), INVOICE_LINE_SCHEMA).select(*INVOICE_LINE_COLUMNS)
+    return spread(df)
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     """Exported per-customer summaries (frequency counts repeat purchases)."""
-    df = spark.read.parquet(path)
-    return conform(df, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+    df = conform(spark.read.parquet(path), SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+    return spread(df)
 
 
 def read_workbook_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -26,11 +41,13 @@ def read_workbook_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
     table with the same columns (path, modified_at, length, content) also works.
     """
     if fmt == "binaryFile":
-        return (
+        df = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.xlsx")
             .option("recursiveFileLookup", "true")
             .load(path)
             .withColumnRenamed("modificationTime", "modified_at")
         )
-    return spark.read.parquet(path)
+    else:
+        df = spark.read.parquet(path)
+    return spread(df)
