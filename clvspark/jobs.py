@@ -215,6 +215,13 @@ def lifetime_summary(spark, data_dir):
     return predictive.build_lifetime_summary(_lines(spark, data_dir), ANALYSIS_DATE)
 
 
+def lifetime_summary_total_monetary(spark, data_dir):
+    """The summary with monetary as each customer's total revenue, not revenue per invoice."""
+    return predictive.build_lifetime_summary(
+        _lines(spark, data_dir), ANALYSIS_DATE, monetary="total", table="lifetime_summary_total"
+    )
+
+
 def expected_purchases(spark, data_dir):
     summary = lifetime_summary(spark, data_dir)
     return summary.select(

@@ -71,7 +71,7 @@ def fit_bgnbd(
     frequency: str = "frequency",
     recency: str = "recency",
     tenure: str = "tenure",
-    start=(1.0, 1.0, 1.0, 1.0),
+    start=(0.3, 0.3, 0.3, 0.3),
 ) -> PurchaseModel:
     """Fit ``(r, alpha, a, b)`` by minimising ``-mean(ln L) + penalizer * sum(theta^2)``.
 
