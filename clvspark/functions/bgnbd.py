@@ -134,3 +134,51 @@ def purchase_count_probability(r: float, alpha: float, a: float, b: float, n: in
             below = below + nb(j)
         prob = prob + F.lit(math.exp(log_beta(a + 1.0, b + n - 1.0) - lb)) * (F.lit(1.0) - below)
     return prob
+
+
+def time_part_derivatives(r, alpha, a, b, x: Column, tx: Column, T: Column) -> list[Column]:
+    """Value, gradient and Hessian of ``log_likelihood_time_part`` in (r, alpha, a, b).
+
+    Returns 15 columns: the value, the four first derivatives, then the upper
+    triangle of second derivatives in the order rr, r-alpha, ra, rb,
+    alpha-alpha, alpha-a, alpha-b, aa, ab, bb. With the log-odds of dropout
+    ``u`` and ``s = 1 / (1 + e^-u)`` the logistic of it, the dropout term
+    ``ln(1 + e^u)`` has gradient ``s du`` and Hessian ``s (1 - s) du du' + s d2u``.
+    """
+    x = x.cast("double")
+    rc, alc, ac, bc = map(_col, (r, alpha, a, b))
+    one = F.lit(1.0)
+    at, atx = alc + T, alc + tx
+    lt = F.log(at)
+    repeat = x > 0
+    # Only customers with repeat purchases have a dropout term; the others get
+    # a harmless stand-in so no expression divides by zero.
+    bx = F.when(repeat, bc + x - one).otherwise(one)
+    u = F.log(ac) - F.log(bx) + (rc + x) * (lt - F.log(atx))
+    s = F.when(repeat, one / (one + F.exp(-u))).otherwise(F.lit(0.0))
+    s1 = s * (one - s)
+    u_r = lt - F.log(atx)
+    d = one / at - one / atx
+    u_al = (rc + x) * d
+    u_a = one / ac
+    u_b = -one / bx
+    u_r_al = d
+    u_al_al = (rc + x) * (one / (atx * atx) - one / (at * at))
+    u_aa = -one / (ac * ac)
+    u_bb = one / (bx * bx)
+    value = rc * F.log(alc) - (rc + x) * lt + F.when(repeat, _log1p_exp(u)).otherwise(F.lit(0.0))
+    g_r = F.log(alc) - lt + s * u_r
+    g_al = rc / alc - (rc + x) / at + s * u_al
+    g_a = s * u_a
+    g_b = s * u_b
+    h_rr = s1 * u_r * u_r
+    h_ral = one / alc - one / at + s1 * u_r * u_al + s * u_r_al
+    h_ra = s1 * u_r * u_a
+    h_rb = s1 * u_r * u_b
+    h_alal = -rc / (alc * alc) + (rc + x) / (at * at) + s1 * u_al * u_al + s * u_al_al
+    h_ala = s1 * u_al * u_a
+    h_alb = s1 * u_al * u_b
+    h_aa = s1 * u_a * u_a + s * u_aa
+    h_ab = s1 * u_a * u_b
+    h_bb = s1 * u_b * u_b + s * u_bb
+    return [value, g_r, g_al, g_a, g_b, h_rr, h_ral, h_ra, h_rb, h_alal, h_ala, h_alb, h_aa, h_ab, h_bb]

@@ -59,4 +59,25 @@ def expected_spend(p: float, q: float, v: float, x, m) -> Column:
     m = _col(m)
     xm = F.when(x == 0, F.lit(0.0)).otherwise(x * m)
     denom = F.lit(p) * x + F.lit(q - 1.0)
-    return F.when(denom > 0, F.lit(p) * (F.lit(v) + xm) / denom)
+    return F.when(denom > 0, F.try_divide(F.lit(p) * (F.lit(v) + xm), denom))
+
+
+def value_part_derivatives(p, q, v, x: Column, m: Column) -> list[Column]:
+    """Value, gradient and Hessian of ``log_likelihood_value_part`` in (p, q, v).
+
+    Returns 10 columns: the value, three first derivatives, then the upper
+    triangle of second derivatives in the order pp, pq, pv, qq, qv, vv.
+    """
+    x = x.cast("double")
+    pc, qc, vc = map(_col, (p, q, v))
+    one, zero = F.lit(1.0), F.lit(0.0)
+    vxm = vc + x * m
+    lvxm = F.log(vxm)
+    value = qc * F.log(vc) + (pc * x - one) * F.log(m) + pc * x * F.log(x) - (pc * x + qc) * lvxm
+    g_p = x * (F.log(m) + F.log(x) - lvxm)
+    g_q = F.log(vc) - lvxm
+    g_v = qc / vc - (pc * x + qc) / vxm
+    h_pv = -x / vxm
+    h_qv = one / vc - one / vxm
+    h_vv = -qc / (vc * vc) + (pc * x + qc) / (vxm * vxm)
+    return [value, g_p, g_q, g_v, zero, zero, h_pv, zero, h_qv, h_vv]

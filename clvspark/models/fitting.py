@@ -3,14 +3,15 @@
 The customer summary is first collapsed to its distinct input tuples with a
 weight (an exact, lossless reduction: summaries at scale repeat the same
 whole-day times and counts many times). That weighted table is cached and each
-Newton step runs one aggregate over it, evaluating the per-customer terms at
-every stencil point: the rows are multiplied by the stencil with ``explode``
-and the partial aggregation folds them back to one sum per point per task.
+Newton step runs one aggregate over it: the weighted sums of the per-customer
+log-likelihood terms and of their analytic first and second derivatives.
+Fifteen numbers reach the driver per step.
 
 The log-gamma terms of either likelihood depend on the purchase count alone.
-They are summed over the histogram of distinct counts, which is collected
-once per fit: its size is bounded by the largest purchase count, not by the
-number of customers.
+They are summed over the histogram of distinct counts, which is collected once
+per fit; its size is bounded by the largest purchase count, not by the number
+of customers. Their derivatives are taken by central differences on the
+driver, where they cost no Spark job.
 """
 
 from __future__ import annotations
@@ -25,36 +26,9 @@ from pyspark.sql import functions as F
 
 from clvspark.functions import bgnbd, gamma_gamma
 from clvspark.functions.special import log_gamma_array
-from clvspark.models.newton import minimise
+from clvspark.models.newton import finite_differences, minimise
 from clvspark.models.records import PurchaseModel, SpendModel
-
-
-def _point_values(weighted: DataFrame, total: float, loglik, point_type: str):
-    """Return ``evaluate(rows, offsets)``: ``-sum(w * loglik) / total + offset`` per point.
-
-    The log-likelihood expression is built once; each call only ships the
-    parameter rows, as one JSON literal that Spark parses once and folds.
-    """
-    pt = F.col("pt")
-    summed = F.sum(F.col("w") * loglik(pt)).alias("s")
-
-    def evaluate(rows: list[dict], offsets: list[float]) -> list[float]:
-        points = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{point_type}>>")
-        sums = (
-            weighted.select("*", F.explode(points).alias("pt"))
-            .groupBy(F.col("pt.id").alias("id"))
-            .agg(summed)
-            .collect()
-        )
-        by_id = {r["id"]: r["s"] for r in sums}
-        out = []
-        for i, offset in enumerate(offsets):
-            s = by_id.get(i)
-            value = math.inf if s is None or not math.isfinite(s) else -s / total + offset
-            out.append(value if math.isfinite(value) else math.inf)
-        return out
-
-    return evaluate
+from clvspark.operators.partitioning import parallel
 
 
 def _count_histogram(weighted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +39,62 @@ def _count_histogram(weighted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return xs, ws
 
 
+def _distributed_terms(weighted: DataFrame, names: list[str], terms):
+    """Return ``evaluate(params) -> (value, gradient, Hessian)`` of the weighted sums.
+
+    ``terms(point)`` builds the per-row value/derivative columns from a struct
+    column holding the parameters; the expressions are built once and each call
+    only ships the parameters, as one JSON literal that Spark folds.
+    """
+    n = len(names)
+    point = F.col("pt")
+    cols = terms(*[point[name] for name in names])
+    sums = [F.sum(F.col("w") * c).alias(f"s{i}") for i, c in enumerate(cols)]
+    point_type = "struct<" + ",".join(f"{name}:double" for name in names) + ">"
+
+    def evaluate(params: np.ndarray):
+        literal = F.from_json(F.lit(json.dumps(dict(zip(names, map(float, params))))), point_type)
+        row = weighted.select("*", literal.alias("pt")).agg(*sums).first()
+        values = [row[f"s{i}"] for i in range(len(cols))]
+        if any(v is None or not math.isfinite(v) for v in values):
+            return math.inf, np.zeros(n), np.eye(n)
+        grad = np.array(values[1 : 1 + n])
+        hess = np.zeros((n, n))
+        k = 1 + n
+        for i in range(n):
+            for j in range(i, n):
+                hess[i, j] = hess[j, i] = values[k]
+                k += 1
+        return values[0], grad, hess
+
+    return evaluate
+
+
+def _log_space(value: float, grad: np.ndarray, hess: np.ndarray, params: np.ndarray):
+    """Derivatives in natural parameters -> derivatives in their logarithms."""
+    g = params * grad
+    h = np.outer(params, params) * hess + np.diag(g)
+    return value, g, h
+
+
+def _objective(time_terms, count_value, total: float, penalizer: float):
+    """``-(time terms + count terms) / total + penalizer * sum(params^2)`` over log-params."""
+
+    def evaluate(theta: np.ndarray):
+        params = np.exp(theta)
+        tv, tg, th = _log_space(*time_terms(params), params)
+        if not math.isfinite(tv):
+            return math.inf, tg, th
+        cv, cg, ch = finite_differences(count_value, theta)
+        pen = penalizer * float(np.sum(params**2))
+        value = -(tv + cv) / total + pen
+        grad = -(tg + cg) / total + 2.0 * penalizer * params**2
+        hess = -(th + ch) / total + np.diag(4.0 * penalizer * params**2)
+        return value, grad, hess
+
+    return evaluate
+
+
 def fit_bgnbd(
     summary: DataFrame,
     penalizer: float = 0.001,
@@ -90,32 +120,29 @@ def fit_bgnbd(
             (F.col(tenure) / F.lit(s)).alias("T"),
         )
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .transform(parallel)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         total = float(stats["n"])
-
         xs, ws = _count_histogram(weighted)
+        time_terms = _distributed_terms(
+            weighted,
+            ["r", "alpha", "a", "b"],
+            lambda r, al, a, b: bgnbd.time_part_derivatives(r, al, a, b, F.col("x"), F.col("tx"), F.col("T")),
+        )
 
-        def loglik(pt):
-            return bgnbd.log_likelihood_time_part(
-                pt["r"], pt["alpha"], pt["a"], pt["b"], F.col("x"), F.col("tx"), F.col("T")
+        def count_value(theta):
+            r, _, a, b = np.exp(theta)
+            per_count = log_gamma_array(r + xs) + log_gamma_array(b + xs) - log_gamma_array(a + b + xs)
+            return float(np.dot(ws, per_count)) + total * (
+                -math.lgamma(r) - math.lgamma(b) + math.lgamma(a + b)
             )
 
-        batch = _point_values(weighted, total, loglik, "id:int,r:double,alpha:double,a:double,b:double")
-
-        def evaluate(points):
-            rows, offsets = [], []
-            for i, th in enumerate(points):
-                r, al, a, b = (math.exp(t) for t in th)
-                rows.append({"id": i, "r": r, "alpha": al, "a": a, "b": b})
-                count_part = float(
-                    np.dot(ws, log_gamma_array(r + xs) + log_gamma_array(b + xs) - log_gamma_array(a + b + xs))
-                ) + total * (-math.lgamma(r) - math.lgamma(b) + math.lgamma(a + b))
-                offsets.append(-count_part / total + penalizer * (r * r + al * al + a * a + b * b))
-            return batch(rows, offsets)
-
-        res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
+        res = minimise(
+            _objective(time_terms, count_value, total, penalizer),
+            np.log(np.asarray(start, dtype=float)),
+        )
     finally:
         weighted.unpersist()
     r, al, a, b = (float(math.exp(t)) for t in res.theta)
@@ -147,6 +174,7 @@ def fit_gamma_gamma(
             F.col(frequency).cast("double").alias("x"), F.col(monetary).cast("double").alias("m")
         )
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .transform(parallel)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -154,24 +182,21 @@ def fit_gamma_gamma(
         total = float(ws.sum())
         if not total:
             raise ValueError("cannot fit a model to an empty summary")
+        time_terms = _distributed_terms(
+            weighted,
+            ["p", "q", "v"],
+            lambda p, q, v: gamma_gamma.value_part_derivatives(p, q, v, F.col("x"), F.col("m")),
+        )
 
-        def loglik(pt):
-            return gamma_gamma.log_likelihood_value_part(pt["p"], pt["q"], pt["v"], F.col("x"), F.col("m"))
-
-        batch = _point_values(weighted, total, loglik, "id:int,p:double,q:double,v:double")
-
-        def evaluate(points):
-            rows, offsets = [], []
-            for i, th in enumerate(points):
-                p, q, v = (math.exp(t) for t in th)
-                rows.append({"id": i, "p": p, "q": q, "v": v})
-                count_part = float(
-                    np.dot(ws, log_gamma_array(p * xs + q) - log_gamma_array(p * xs))
-                ) - total * math.lgamma(q)
-                offsets.append(-count_part / total + penalizer * (p * p + q * q + v * v))
-            return batch(rows, offsets)
+        def count_value(theta):
+            p, q, _ = np.exp(theta)
+            per_count = log_gamma_array(p * xs + q) - log_gamma_array(p * xs)
+            return float(np.dot(ws, per_count)) - total * math.lgamma(q)
 
-        res = minimise(evaluate, np.log(np.asarray(start, dtype=float)))
+        res = minimise(
+            _objective(time_terms, count_value, total, penalizer),
+            np.log(np.asarray(start, dtype=float)),
+        )
     finally:
         weighted.unpersist()
     p, q, v = (float(math.exp(t)) for t in res.theta)

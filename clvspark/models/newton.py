@@ -1,11 +1,9 @@
-"""Damped Newton minimisation over log-parameters with batched evaluations.
+"""Damped Newton minimisation over log-parameters.
 
-The caller supplies ``evaluate(points) -> values``, which computes the
-objective at many parameter points in a single distributed pass. Each Newton
-step evaluates a central-difference stencil around the current point (the
-centre, +-h along each axis and the four diagonal corners of each pair), from
-which the gradient and Hessian follow. The driver only ever sees one number
-per stencil point.
+The caller supplies ``evaluate(theta) -> (value, gradient, hessian)``; in the
+fits this is one distributed aggregate per call. ``stencil`` and
+``derivatives`` give the same triple by central differences for terms cheap
+enough to evaluate many times on the driver.
 """
 
 from __future__ import annotations
@@ -58,23 +56,34 @@ def derivatives(values: list[float], n: int, h: float):
     return f0, g, hess
 
 
+def finite_differences(func, theta: np.ndarray, h: float = 1e-4):
+    """(value, gradient, Hessian) of a cheap driver-side function by central differences."""
+    return derivatives([func(p) for p in stencil(theta, h)], len(theta), h)
+
+
 def minimise(
     evaluate,
     theta0,
     lower: float = -18.0,
     upper: float = 18.0,
-    h: float = 1e-4,
     max_iter: int = 200,
-    step_tol: float = 1e-9,
+    step_tol: float = 1e-10,
     max_step: float = 2.0,
-    decrement_tol: float = 1e-14,
+    decrement_tol: float = 1e-15,
 ) -> NewtonResult:
+    """Minimise from ``theta0`` within ``[lower, upper]`` per coordinate.
+
+    Steps solve a Levenberg-damped Newton system on the eigenvalues of the
+    Hessian (made positive), are capped at ``max_step``, and are accepted only
+    when the value does not rise. Coordinates at a bound with the gradient
+    pointing outwards are held.
+    """
     theta = np.clip(np.asarray(theta0, dtype=float), lower, upper)
     n = len(theta)
-    f0, g, hess = derivatives(evaluate(stencil(theta, h)), n, h)
+    f0, g, hess = evaluate(theta)
     if not np.isfinite(f0):
         raise ValueError("objective is not finite at the starting point")
-    lam = 1e-4
+    lam = 1e-6
     converged = False
     it = 0
     for it in range(1, max_iter + 1):
@@ -98,16 +107,10 @@ def minimise(
         if moved < step_tol:
             converged = True
             break
-        values = evaluate(stencil(new, h))
-        f_new = values[0]
+        f_new, g_new, h_new = evaluate(new)
         if np.isfinite(f_new) and f_new <= f0:
-            improvement = f0 - f_new
-            theta = new
-            f0, g, hess = derivatives(values, n, h)
+            theta, f0, g, hess = new, f_new, g_new, h_new
             lam = max(lam / 10.0, 1e-12)
-            if moved < 1e-7 or improvement <= 1e-15 * max(1.0, abs(f0)):
-                converged = True
-                break
         else:
             lam *= 10.0
             if lam > 1e12:

@@ -4,34 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clvspark.operators.partitioning import spread
 from clvspark.schema import INVOICE_LINE_COLUMNS, SUMMARY_COLUMNS, INVOICE_LINE_SCHEMA, SUMMARY_SCHEMA, conform
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields too few tasks.
-
-    A table stored as one large row group is read by a single task, and every
-    stage before the first shuffle would then run on one core. Large inputs
-    made of many files already scan in parallel and are returned unchanged.
-    Filters and column pruning still reach the scan below the exchange.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Invoice lines with the declared column types, in declared order."""
-    df = conform(spark.read.parquet(path), INVOICE_LINE_SCHEMA).select(*INVOICE_LINE_COLUMNS)
-    return spread(df)
+    return conform(spark.read.parquet(path), INVOICE_LINE_SCHEMA).select(*INVOICE_LINE_COLUMNS)
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     """Exported per-customer summaries (frequency counts repeat purchases)."""
-    df = conform(spark.read.parquet(path), SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-    return spread(df)
+    return conform(spark.read.parquet(path), SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
 
 
 def read_workbook_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -50,4 +34,6 @@ def read_workbook_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
         )
     else:
         df = spark.read.parquet(path)
+    # Decoding a workbook is CPU-heavy and files are few, so spread them over
+    # every core even when the listing comes as one partition.
     return spread(df)
