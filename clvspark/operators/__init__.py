@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps that the pipelines compose."""
+"""DataFrame-to-DataFrame steps that the jobs compose."""

@@ -8,7 +8,11 @@ unless the caller names another one.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
@@ -27,11 +31,28 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     return configured.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Path of the named table under the shared folder."""
+def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder of the named table under the shared folder; each run adds one ``run=`` folder."""
     return f"{work_root(spark, root)}/clvspark/{name}"
 
 
+def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A new run folder of the named table.
+
+    Runs never overwrite each other, so a DataFrame read from an earlier run
+    stays valid while a later run writes. Run names sort by time.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_root(spark, name, root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """The most recent run of the named table."""
+    runs = spark.read.parquet(table_root(spark, name, root))
+    latest = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == latest).drop("run")
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None
 ) -> DataFrame:
