@@ -108,10 +108,15 @@ def lifetime_summary(
         value = F.col("revenue")
     else:
         raise ValueError(f"unknown monetary form {monetary!r}")
+    # An analysis date before a purchase would give negative ages; fail the job.
+    tenure = F.when(
+        F.col("last_ts") > as_of_col,
+        F.raise_error(F.lit(f"analysis date {as_of} precedes a purchase")),
+    ).otherwise(whole_days(F.col("first_ts"), as_of_col) / F.lit(7.0))
     return per_customer.select(
         "customer_id",
         (whole_days(F.col("first_ts"), F.col("last_ts")) / F.lit(7.0)).alias("recency"),
-        (whole_days(F.col("first_ts"), as_of_col) / F.lit(7.0)).alias("tenure"),
+        tenure.cast("double").alias("tenure"),
         "frequency",
         value.cast("double").alias("monetary"),
     )

@@ -116,3 +116,15 @@ def customer_activity_from_partials(spark: SparkSession, partials: str) -> DataF
             F.sum("amount").cast("double").alias("revenue"),
         )
     )
+
+
+def write_customer_totals(spark: SparkSession, partials: str, table: str) -> DataFrame:
+    """Write the current customer totals from the partial sums to ``table``; return it read back."""
+    customer_totals_from_partials(spark, partials).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def write_customer_activity(spark: SparkSession, partials: str, table: str) -> DataFrame:
+    """Write the current customer activity from the partial sums to ``table``; return it read back."""
+    customer_activity_from_partials(spark, partials).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)

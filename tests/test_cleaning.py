@@ -100,3 +100,18 @@ def test_same_result_after_repartition(hand_lines, out_dir):
     a = sorted(tuple(r) for r in historical_clv(hand_lines, output_dir=out_dir).collect())
     b = sorted(tuple(r) for r in historical_clv(hand_lines.repartition(7), output_dir=out_dir).collect())
     assert a == b
+
+
+def test_analysis_date_before_a_purchase_fails(hand_lines):
+    summary = lifetime_summary(clean_predictive(hand_lines), dt.datetime(2011, 6, 1))
+    with pytest.raises(Exception, match="precedes a purchase"):
+        summary.collect()
+
+
+def test_describe_empty_column(spark):
+    from clvspark.operators.profiling import describe_numeric
+
+    df = spark.createDataFrame([(None, 1.0), (float("nan"), 2.0)], "a double, b double")
+    rows = {r["column"]: r for r in describe_numeric(df, ["a", "b"]).collect()}
+    assert tuple(rows["a"])[1:] == (0, None, None, None, None, None, None, None)
+    assert rows["b"]["count"] == 2 and rows["b"]["p50"] == 1.5 and rows["b"]["std"] == pytest.approx(0.5**0.5)
