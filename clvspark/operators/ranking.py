@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 
 def rank_all(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
-    """Add ``out`` = position 1..N in ``order``; ``order`` must be a total order."""
+    """Add ``out`` = position 1..N in ``order``; ``order`` must be a total order.
+
+    The result is checkpointed to the session's checkpoint folder.
+    """
     spark = df.sparkSession
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_df = (
@@ -45,6 +48,9 @@ def rank_all(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame
             + F.lit(1)
         ).cast("bigint"),
     ).drop("_part", "_row")
+    # Materialise in the checkpoint folder so the sorted copy can be released.
+    ranked = ranked.checkpoint(eager=True)
+    sorted_df.unpersist()
     return ranked
 
 

@@ -73,10 +73,12 @@ def historical_clv(
     percentiles.
     """
     spark = lines.sparkSession
-    totals = customer_totals(clean_historical(lines))
-    values = historical_values(totals, profit).persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass over the lines: the population counts, the values and the
+    # segment edges all read the cached per-customer totals.
+    totals = customer_totals(clean_historical(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        values = historical_values(totals, profit)
         segmented = quantile_segments(values, "cltv", method=segments)
         return write_table(segmented, table_path(spark, table, output_dir))
     finally:
-        values.unpersist()
+        totals.unpersist()
