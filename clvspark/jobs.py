@@ -401,12 +401,12 @@ def _workbook_ingest(spark, data_dir, sheets, name):
     from clvspark.sources.workbooks import ingest_workbooks
 
     files = read_workbook_files(spark, f"{data_dir}/workbook_files.parquet")
-    lines, rejects, raw = ingest_workbooks(files, sheets)
+    lines, rejects, release = ingest_workbooks(files, sheets)
     try:
         lines = write_table(lines, table_path(spark, name))
         rejects = write_table(rejects, table_path(spark, f"{name}_quarantine"))
     finally:
-        raw.unpersist()
+        release()
     return lines, rejects
 
 

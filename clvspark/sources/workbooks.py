@@ -94,13 +94,12 @@ def raw_cells(files: DataFrame, sheets: list[str] | None, batch_rows: int = 8192
     return files.select("path", "content").mapInArrow(decode, RAW_SCHEMA)
 
 
-def duplicate_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first copies, duplicates): per content hash the smallest path is kept.
+def duplicate_files(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(first copies, duplicates) from (path, digest): per digest the smallest path is kept.
 
     Only paths and hashes are shuffled; the duplicates come with reason
     ``duplicate_file``.
     """
-    hashed = files.select("path", F.sha2(F.col("content"), 256).alias("digest"))
     first = hashed.groupBy("digest").agg(F.min("path").alias("path"))
     dupes = (
         hashed.join(first.withColumnRenamed("path", "first_path"), "digest")
@@ -178,14 +177,19 @@ def typed_lines(rows: DataFrame) -> DataFrame:
 
 
 def ingest_workbooks(files: DataFrame, sheets: list[str] | None):
-    """Return ``(lines, rejects)`` for the given sheets (``None``: every sheet).
+    """Return ``(lines, rejects, release)`` for the given sheets (``None``: every sheet).
 
     ``lines``: path, sheet, sheet_row and the eight typed line columns.
     ``rejects``: path, sheet, sheet_row (null for a whole file) and reason:
     ``duplicate_file``, ``unreadable``, ``missing_sheet`` (single-sheet reads),
-    or the first failing cell check of a row.
+    or the first failing cell check of a row. Call ``release()`` once both are
+    written: each file is hashed and decoded once and the results are cached
+    until then.
     """
-    first, dupes = duplicate_files(files)
+    hashed = files.select("path", F.sha2(F.col("content"), 256).alias("digest")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    first, dupes = duplicate_files(hashed)
     to_read = files.join(first, "path", "left_semi")
     raw = raw_cells(to_read, sheets).persist(StorageLevel.MEMORY_AND_DISK)
     file_rows = raw.where(F.col("kind") == "file")
@@ -208,4 +212,9 @@ def ingest_workbooks(files: DataFrame, sheets: list[str] | None):
         F.lit(None).cast("int").alias("sheet_row"),
         "reason",
     ).unionByName(file_rejects).unionByName(row_rejects)
-    return lines, rejects, raw
+
+    def release() -> None:
+        raw.unpersist()
+        hashed.unpersist()
+
+    return lines, rejects, release

@@ -67,7 +67,7 @@ def start_workbook_ingest(
                 seen = spark.createDataFrame([], "digest string")
             repeats = digests.join(seen, "digest", "left_semi")
             fresh = files.join(repeats.select("path"), "path", "left_anti")
-            typed, rejects, raw = ingest_workbooks(fresh, [sheet])
+            typed, rejects, release = ingest_workbooks(fresh, [sheet])
             try:
                 typed.drop("sheet").write.mode("overwrite").parquet(f"{lines}/batch_id={batch_id}")
                 seen_rejects = repeats.select(
@@ -84,7 +84,7 @@ def start_workbook_ingest(
                     f"{registry}/batch_id={batch_id}"
                 )
             finally:
-                raw.unpersist()
+                release()
         finally:
             files.unpersist()
 

@@ -93,7 +93,7 @@ def files(spark):
 
 
 def test_sheet_ingest_and_rejects(files):
-    lines, rejects, raw = ingest_workbooks(files, ["Year 2009-2010"])
+    lines, rejects, release = ingest_workbooks(files, ["Year 2009-2010"])
     got = {r["sheet_row"]: r for r in lines.collect()}
     assert set(got) == {2, 3, 4}
     first = got[2]
@@ -113,11 +113,11 @@ def test_sheet_ingest_and_rejects(files):
         ("/up/a.xlsx", 7): "bad_price",
         ("/up/a.xlsx", 8): "bad_customer",
     }
-    raw.unpersist()
+    release()
 
 
 def test_all_sheets_ingest(files):
-    lines, rejects, raw = ingest_workbooks(files, None)
+    lines, rejects, release = ingest_workbooks(files, None)
     got = sorted((r["path"], r["sheet"], r["sheet_row"]) for r in lines.collect())
     assert got == [
         ("/up/a.xlsx", "Year 2009-2010", 2),
@@ -126,4 +126,4 @@ def test_all_sheets_ingest(files):
         ("/up/a.xlsx", "Year 2010-2011", 2),
         ("/up/c.xlsx", "Year 2010-2011", 2),
     ]
-    raw.unpersist()
+    release()
