@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvspark.functions.predicates import is_missing
-from clvspark.operators.quantiles import approx_quantiles, exact_quantiles
+from clvspark.operators.quantiles import moments_from_counts, quantiles_from_counts, value_counts
 
 DESCRIBE_SCHEMA = (
     "column string, count bigint, mean double, std double, min double, "
@@ -36,35 +36,46 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str], quartiles: str = "exact", accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column.
 
-    NaN counts as missing. The moments and extremes come from one aggregate;
-    the quartiles are exact (interpolated) or approximate.
+    NaN counts as missing. With exact quartiles the data is scanned once: the
+    per-value counts that give the percentiles also give the moments. With
+    approximate quartiles one aggregate gives everything.
     """
-    clean = df.select(
-        *[
-            F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
-            for c in columns
-        ]
-    )
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count(c).alias(f"{c}__count"),
-            F.avg(c).alias(f"{c}__mean"),
-            F.stddev_samp(c).alias(f"{c}__std"),
-            F.min(c).alias(f"{c}__min"),
-            F.max(c).alias(f"{c}__max"),
-        ]
-    stats = clean.agg(*aggs).first()
     probs = [0.25, 0.5, 0.75]
     if quartiles == "exact":
-        q = exact_quantiles(clean, columns, probs)
+        counts = value_counts(df, columns)
+        try:
+            stats = moments_from_counts(counts)
+            q = quantiles_from_counts(counts, columns, probs)
+        finally:
+            counts.unpersist()
     else:
-        q = approx_quantiles(clean, columns, probs, accuracy)
+        clean = df.select(
+            *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in columns]
+        )
+        aggs = []
+        for c in columns:
+            aggs += [
+                F.count(c).alias(f"{c}__count"),
+                F.avg(c).alias(f"{c}__mean"),
+                F.stddev_samp(c).alias(f"{c}__std"),
+                F.min(c).alias(f"{c}__min"),
+                F.max(c).alias(f"{c}__max"),
+                F.percentile_approx(c, probs, accuracy).alias(f"{c}__q"),
+            ]
+        row = clean.agg(*aggs).first()
+        stats, q = {}, {}
+        for c in columns:
+            n = int(row[f"{c}__count"])
+            stats[c] = {
+                "count": n,
+                "mean": row[f"{c}__mean"],
+                "std": row[f"{c}__std"] if n >= 2 else None,
+                "min": row[f"{c}__min"],
+                "max": row[f"{c}__max"],
+            }
+            q[c] = list(row[f"{c}__q"]) if row[f"{c}__q"] is not None else [None] * len(probs)
     rows = []
     for c in columns:
-        n = int(stats[f"{c}__count"])
-        std = stats[f"{c}__std"] if n >= 2 else None
-        rows.append(
-            (c, n, stats[f"{c}__mean"], std, stats[f"{c}__min"], *q[c], stats[f"{c}__max"])
-        )
+        st = stats.get(c, {"count": 0, "mean": None, "std": None, "min": None, "max": None})
+        rows.append((c, st["count"], st["mean"], st["std"], st["min"], *q[c], st["max"]))
     return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)

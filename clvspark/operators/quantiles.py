@@ -35,16 +35,15 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_quantiles(
-    df: DataFrame, columns: list[str], probs: list[float]
-) -> dict[str, list[float | None]]:
-    """Interpolated percentiles ``probs`` of each column, as driver-side floats.
+def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cached (key, value, cnt, part): distinct values per column, range-partitioned.
 
-    A column without values maps to a list of ``None``.
+    Map-side partial aggregation means each task sends one row per distinct
+    value it saw; ``part`` is the range partition holding the value. The caller
+    unpersists the result.
     """
-    spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = (
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
         _long_values(df, columns)
         .groupBy("key", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -52,69 +51,121 @@ def exact_quantiles(
         .withColumn("part", F.spark_partition_id())
         .persist()
     )
-    try:
-        totals = counts.groupBy("key", "part").agg(F.sum("cnt").alias("cnt")).collect()
-        offsets: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
-        for row in sorted(totals, key=lambda r: (r["key"], r["part"])):
-            parts = offsets[row["key"]]
-            start = parts[-1][1] + parts[-1][2] if parts else 0
-            parts.append((row["part"], start, int(row["cnt"])))
-
-        wanted: dict[tuple[str, int], int] = {}
-        ranks: dict[str, list[tuple[int, int, float]]] = {}
-        for key in columns:
-            parts = offsets[key]
-            n = parts[-1][1] + parts[-1][2] if parts else 0
-            ranks[key] = []
-            if n == 0:
-                continue
-            for p in probs:
-                h = p * (n - 1)
-                lo, hi = math.floor(h), math.ceil(h)
-                ranks[key].append((lo, hi, h - lo))
+
+
+def quantiles_from_counts(
+    counts: DataFrame, columns: list[str], probs: list[float]
+) -> dict[str, list[float | None]]:
+    """Interpolated percentiles from ``value_counts`` output, as driver-side floats."""
+    totals = counts.groupBy("key", "part").agg(F.sum("cnt").alias("cnt")).collect()
+    offsets: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
+    for row in sorted(totals, key=lambda r: (r["key"], r["part"])):
+        parts = offsets[row["key"]]
+        start = parts[-1][1] + parts[-1][2] if parts else 0
+        parts.append((row["part"], start, int(row["cnt"])))
+
+    wanted: dict[tuple[str, int], int] = {}
+    ranks: dict[str, list[tuple[int, int, float]]] = {}
+    for key in columns:
+        parts = offsets[key]
+        n = parts[-1][1] + parts[-1][2] if parts else 0
+        ranks[key] = []
+        if n == 0:
+            continue
+        for p in probs:
+            h = p * (n - 1)
+            lo, hi = math.floor(h), math.ceil(h)
+            ranks[key].append((lo, hi, h - lo))
+            for k in (lo, hi):
+                for part, start, cnt in parts:
+                    if start <= k < start + cnt:
+                        wanted[(key, part)] = start
+    picked: dict[tuple[str, int], float] = {}
+    if wanted:
+        cond = F.lit(False)
+        offset = F.lit(None).cast("bigint")
+        for (key, part), start in wanted.items():
+            match = (F.col("key") == key) & (F.col("part") == part)
+            cond = cond | match
+            offset = F.when(match, F.lit(start)).otherwise(offset)
+        w = Window.partitionBy("key", "part").orderBy("value").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        ranked = (
+            counts.where(cond)
+            .withColumn("upto", F.sum("cnt").over(w) + offset)
+            .withColumn("from", F.col("upto") - F.col("cnt"))
+        )
+        target = F.lit(False)
+        for key, items in ranks.items():
+            for lo, hi, _ in items:
                 for k in (lo, hi):
-                    for part, start, cnt in parts:
-                        if start <= k < start + cnt:
-                            wanted[(key, part)] = start
-        picked: dict[tuple[str, int], float] = {}
-        if wanted:
-            cond = F.lit(False)
-            offset = F.lit(None).cast("bigint")
-            for (key, part), start in wanted.items():
-                match = (F.col("key") == key) & (F.col("part") == part)
-                cond = cond | match
-                offset = F.when(match, F.lit(start)).otherwise(offset)
-            w = Window.partitionBy("key", "part").orderBy("value").rowsBetween(
-                Window.unboundedPreceding, Window.currentRow
-            )
-            ranked = (
-                counts.where(cond)
-                .withColumn("upto", F.sum("cnt").over(w) + offset)
-                .withColumn("from", F.col("upto") - F.col("cnt"))
-            )
-            target = F.lit(False)
-            for key, items in ranks.items():
-                for lo, hi, _ in items:
-                    for k in (lo, hi):
-                        target = target | (
-                            (F.col("key") == key) & (F.col("from") <= k) & (F.col("upto") > k)
-                        )
-            for row in ranked.where(target).select("key", "value", "from", "upto").collect():
-                for lo, hi, _ in ranks[row["key"]]:
-                    for k in (lo, hi):
-                        if row["from"] <= k < row["upto"]:
-                            picked[(row["key"], k)] = row["value"]
-        result: dict[str, list[float | None]] = {}
-        for key in columns:
-            if not ranks[key]:
-                result[key] = [None] * len(probs)
-                continue
-            values = []
-            for lo, hi, frac in ranks[key]:
-                v_lo, v_hi = picked[(key, lo)], picked[(key, hi)]
-                values.append(v_lo + frac * (v_hi - v_lo))
-            result[key] = values
-        return result
+                    target = target | (
+                        (F.col("key") == key) & (F.col("from") <= k) & (F.col("upto") > k)
+                    )
+        for row in ranked.where(target).select("key", "value", "from", "upto").collect():
+            for lo, hi, _ in ranks[row["key"]]:
+                for k in (lo, hi):
+                    if row["from"] <= k < row["upto"]:
+                        picked[(row["key"], k)] = row["value"]
+    result: dict[str, list[float | None]] = {}
+    for key in columns:
+        if not ranks[key]:
+            result[key] = [None] * len(probs)
+            continue
+        values = []
+        for lo, hi, frac in ranks[key]:
+            v_lo, v_hi = picked[(key, lo)], picked[(key, hi)]
+            values.append(v_lo + frac * (v_hi - v_lo))
+        result[key] = values
+    return result
+
+
+def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]:
+    """Count, mean, sample std, min and max per column from ``value_counts`` output.
+
+    Two passes over the (small) table of distinct values: the mean first, then
+    the squared deviations from it, which keeps the variance accurate.
+    """
+    first = {
+        r["key"]: r
+        for r in counts.groupBy("key")
+        .agg(
+            F.sum("cnt").alias("n"),
+            F.sum(F.col("value") * F.col("cnt")).alias("total"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        .collect()
+    }
+    means = {k: r["total"] / r["n"] for k, r in first.items()}
+    mean_col = F.lit(None).cast("double")
+    for key, mean in means.items():
+        mean_col = F.when(F.col("key") == key, F.lit(mean)).otherwise(mean_col)
+    squares = {
+        r["key"]: r["ss"]
+        for r in counts.groupBy("key")
+        .agg(F.sum(F.col("cnt") * F.pow(F.col("value") - mean_col, 2)).alias("ss"))
+        .collect()
+    }
+    out = {}
+    for key, r in first.items():
+        n = int(r["n"])
+        std = math.sqrt(squares[key] / (n - 1)) if n >= 2 else None
+        out[key] = {"count": n, "mean": means[key], "std": std, "min": r["min"], "max": r["max"]}
+    return out
+
+
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probs: list[float]
+) -> dict[str, list[float | None]]:
+    """Interpolated percentiles ``probs`` of each column, as driver-side floats.
+
+    A column without values maps to a list of ``None``.
+    """
+    counts = value_counts(df, columns)
+    try:
+        return quantiles_from_counts(counts, columns, probs)
     finally:
         counts.unpersist()
 
