@@ -8,6 +8,8 @@ one partial row per task, not its lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,13 @@ def repeat_rates(totals: DataFrame) -> DataFrame:
     )
 
 
+def _timestamp_literal(value):
+    """A timestamp without zone from a datetime or text, independent of any time zone."""
+    if isinstance(value, (dt.datetime, dt.date)):
+        value = value.strftime("%Y-%m-%d %H:%M:%S") if isinstance(value, dt.datetime) else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def lifetime_summary(
     clean_lines: DataFrame, as_of, min_frequency: int = 2, monetary: str = "mean"
 ) -> DataFrame:
@@ -90,7 +99,7 @@ def lifetime_summary(
     invoices are left out. ``monetary`` is revenue per invoice (``"mean"``) or
     total revenue (``"total"``).
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = _timestamp_literal(as_of)
     per_customer = (
         invoice_totals(clean_lines)
         .groupBy("customer_id")
@@ -127,6 +136,4 @@ def default_as_of(clean_lines: DataFrame):
     latest = clean_lines.agg(F.max("invoice_ts").alias("m")).first()["m"]
     if latest is None:
         raise ValueError("no purchases to date the analysis from")
-    import datetime as _dt
-
-    return _dt.datetime.combine(latest.date() + _dt.timedelta(days=2), _dt.time())
+    return dt.datetime.combine(latest.date() + dt.timedelta(days=2), dt.time())
