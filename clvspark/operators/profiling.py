@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvspark.functions.predicates import is_missing
-from clvspark.operators.quantiles import moments_from_counts, quantiles_from_counts, value_counts
+from clvspark.operators.quantiles import ValueCounts
 
 DESCRIBE_SCHEMA = (
     "column string, count bigint, mean double, std double, min double, "
@@ -42,12 +42,12 @@ def describe_numeric(df: DataFrame, columns: list[str], quartiles: str = "exact"
     """
     probs = [0.25, 0.5, 0.75]
     if quartiles == "exact":
-        counts = value_counts(df, columns)
+        counts = ValueCounts(df, columns)
         try:
-            stats = moments_from_counts(counts)
-            q = quantiles_from_counts(counts, columns, probs)
+            stats = counts.moments()
+            q = counts.quantiles(probs)
         finally:
-            counts.unpersist()
+            counts.release()
     else:
         clean = df.select(
             *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in columns]

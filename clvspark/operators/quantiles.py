@@ -4,21 +4,29 @@ Exact percentiles use linear interpolation between order statistics: with
 ``n`` values sorted as ``v0..v(n-1)`` and ``h = p (n - 1)``, the percentile is
 ``v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
 
-The exact method never holds all values in one task. Values are counted per
-distinct value, range-partitioned and the per-partition totals (a few numbers
-per partition) give each partition's rank offset; only the partitions holding
-a wanted rank are then scanned in order. Spark's own ``percentile`` aggregate
-keeps every distinct value in a single buffer, which does not survive a column
-with one value per customer at scale.
+The exact method starts from the count of every distinct value. When there
+are at most ``DRIVER_LIMIT`` distinct values (prices, quantities, moderate
+customer bases) those counts are small and are finished on the driver. Beyond
+that bound nothing is collected: the counts are range-partitioned, the
+per-partition totals (a few numbers per partition) give each partition's rank
+offset, and only the partitions holding a wanted rank are scanned in order.
+Spark's own ``percentile`` aggregate keeps every distinct value in a single
+buffer in one task, which does not survive a column with one value per
+customer at scale.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest number of distinct (column, value) pairs finished on the driver.
+DRIVER_LIMIT = 100_000
+
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Stack the columns into (key, value) rows, dropping null and NaN."""
@@ -35,28 +43,85 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cached (key, value, cnt, part): distinct values per column, range-partitioned.
+class ValueCounts:
+    """Counts of every distinct value of some columns, local when small.
 
-    Map-side partial aggregation means each task sends one row per distinct
-    value it saw; ``part`` is the range partition holding the value. The caller
-    unpersists the result.
+    ``local`` maps a column to its sorted values and their counts when the
+    counts fit under ``driver_limit``; otherwise ``ranged`` is the cached,
+    range-partitioned (key, value, cnt, part) table. Call ``release()`` when done.
     """
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        _long_values(df, columns)
-        .groupBy("key", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .repartitionByRange(n_parts, "key", "value")
-        .withColumn("part", F.spark_partition_id())
-        .persist()
-    )
+
+    def __init__(self, df: DataFrame, columns: list[str], driver_limit: int = DRIVER_LIMIT):
+        self.columns = list(columns)
+        grouped = (
+            _long_values(df, columns)
+            .groupBy("key", "value")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        sample = grouped.limit(driver_limit + 1).collect()
+        self.local: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
+        self.ranged: DataFrame | None = None
+        if len(sample) <= driver_limit:
+            grouped.unpersist()
+            self.local = {}
+            for key in columns:
+                pairs = sorted((r["value"], r["cnt"]) for r in sample if r["key"] == key)
+                values = np.array([v for v, _ in pairs], dtype=float)
+                counts = np.array([c for _, c in pairs], dtype=np.int64)
+                self.local[key] = (values, counts)
+        else:
+            n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            self.ranged = (
+                grouped.repartitionByRange(n_parts, "key", "value")
+                .withColumn("part", F.spark_partition_id())
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            self.ranged.count()
+            grouped.unpersist()
+
+    def quantiles(self, probs: list[float]) -> dict[str, list[float | None]]:
+        if self.local is None:
+            return quantiles_from_counts(self.ranged, self.columns, probs)
+        out = {}
+        for key, (values, counts) in self.local.items():
+            n = int(counts.sum())
+            if n == 0:
+                out[key] = [None] * len(probs)
+                continue
+            upto = np.cumsum(counts)
+            result = []
+            for p in probs:
+                h = p * (n - 1)
+                lo, hi = math.floor(h), math.ceil(h)
+                v_lo = float(values[np.searchsorted(upto, lo, side="right")])
+                v_hi = float(values[np.searchsorted(upto, hi, side="right")])
+                result.append(v_lo + (h - lo) * (v_hi - v_lo))
+            out[key] = result
+        return out
+
+    def moments(self) -> dict[str, dict[str, float | None]]:
+        if self.local is None:
+            return moments_from_counts(self.ranged)
+        out = {}
+        for key, (values, counts) in self.local.items():
+            n = int(counts.sum())
+            if n == 0:
+                continue
+            mean = float(np.dot(values, counts) / n)
+            std = math.sqrt(float(np.dot(counts, (values - mean) ** 2)) / (n - 1)) if n >= 2 else None
+            out[key] = {"count": n, "mean": mean, "std": std, "min": float(values[0]), "max": float(values[-1])}
+        return out
+
+    def release(self) -> None:
+        if self.ranged is not None:
+            self.ranged.unpersist()
 
 
 def quantiles_from_counts(
     counts: DataFrame, columns: list[str], probs: list[float]
 ) -> dict[str, list[float | None]]:
-    """Interpolated percentiles from ``value_counts`` output, as driver-side floats."""
+    """Interpolated percentiles from range-partitioned (key, value, cnt, part) counts."""
     totals = counts.groupBy("key", "part").agg(F.sum("cnt").alias("cnt")).collect()
     offsets: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
     for row in sorted(totals, key=lambda r: (r["key"], r["part"])):
@@ -122,7 +187,7 @@ def quantiles_from_counts(
 
 
 def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]:
-    """Count, mean, sample std, min and max per column from ``value_counts`` output.
+    """Count, mean, sample std, min and max per column from (key, value, cnt) counts.
 
     Two passes over the (small) table of distinct values: the mean first, then
     the squared deviations from it, which keeps the variance accurate.
@@ -157,17 +222,17 @@ def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]
 
 
 def exact_quantiles(
-    df: DataFrame, columns: list[str], probs: list[float]
+    df: DataFrame, columns: list[str], probs: list[float], driver_limit: int = DRIVER_LIMIT
 ) -> dict[str, list[float | None]]:
     """Interpolated percentiles ``probs`` of each column, as driver-side floats.
 
     A column without values maps to a list of ``None``.
     """
-    counts = value_counts(df, columns)
+    counts = ValueCounts(df, columns, driver_limit)
     try:
-        return quantiles_from_counts(counts, columns, probs)
+        return counts.quantiles(probs)
     finally:
-        counts.unpersist()
+        counts.release()
 
 
 def approx_quantiles(

@@ -1,3 +1,5 @@
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def test_cap_keeps_nulls_and_rows(spark):
     assert [(r["x"], r["x_capped"]) for r in capped] == [(1.0, False), (None, False), (100.0, True)]
 
 
-def test_exact_quantiles_match_numpy_across_partitions(spark):
+@pytest.mark.parametrize("driver_limit", [100_000, 10])
+def test_exact_quantiles_match_numpy_across_partitions(spark, driver_limit):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -67,11 +70,26 @@ def test_exact_quantiles_match_numpy_across_partitions(spark):
     values[::13] = 3.0  # many repeats of one value
     df = spark.createDataFrame([(float(v), float(-v)) for v in values], "a double, b double").repartition(11)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs)
+    got = exact_quantiles(df, ["a", "b"], probs, driver_limit=driver_limit)
     assert got["a"] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
     assert got["b"] == pytest.approx(list(np.quantile(-values, probs)), rel=1e-12)
 
 
+@pytest.mark.parametrize("driver_limit", [100_000, 3])
+def test_moments_local_and_distributed_agree(spark, driver_limit):
+    from clvspark.operators.quantiles import ValueCounts
+
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 7, 7, 7, 10]], "a double")
+    counts = ValueCounts(df, ["a"], driver_limit)
+    try:
+        m = counts.moments()["a"]
+    finally:
+        counts.release()
+    assert (m["count"], m["min"], m["max"]) == (8, 1.0, 10.0)
+    assert m["mean"] == pytest.approx(39 / 8)
+    assert m["std"] == pytest.approx(statistics.stdev([1, 2, 2, 3, 7, 7, 7, 10]), rel=1e-12)
+
+
 def test_exact_quantiles_ignore_null_and_nan(spark):
     df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (3.0,)], "a double")
     assert exact_quantiles(df, ["a"], [0.5])["a"] == [2.0]
