@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of distinct (column, value) pairs finished on the driver.
-DRIVER_LIMIT = 100_000
+DRIVER_LIMIT = 50_000
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,10 +59,11 @@ class ValueCounts:
             .agg(F.count(F.lit(1)).alias("cnt"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        sample = grouped.limit(driver_limit + 1).collect()
         self.local: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
         self.ranged: DataFrame | None = None
-        if len(sample) <= driver_limit:
+        self._grouped: DataFrame | None = None
+        if grouped.count() <= driver_limit:
+            sample = grouped.collect()
             grouped.unpersist()
             self.local = {}
             for key in columns:
@@ -72,13 +73,12 @@ class ValueCounts:
                 self.local[key] = (values, counts)
         else:
             n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            self._grouped = grouped
             self.ranged = (
                 grouped.repartitionByRange(n_parts, "key", "value")
                 .withColumn("part", F.spark_partition_id())
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            self.ranged.count()
-            grouped.unpersist()
 
     def quantiles(self, probs: list[float]) -> dict[str, list[float | None]]:
         if self.local is None:
@@ -114,8 +114,9 @@ class ValueCounts:
         return out
 
     def release(self) -> None:
-        if self.ranged is not None:
-            self.ranged.unpersist()
+        for cached in (self.ranged, self._grouped):
+            if cached is not None:
+                cached.unpersist()
 
 
 def quantiles_from_counts(

@@ -61,7 +61,7 @@ def test_cap_keeps_nulls_and_rows(spark):
     assert [(r["x"], r["x_capped"]) for r in capped] == [(1.0, False), (None, False), (100.0, True)]
 
 
-@pytest.mark.parametrize("driver_limit", [100_000, 10])
+@pytest.mark.parametrize("driver_limit", [50_000, 10])
 def test_exact_quantiles_match_numpy_across_partitions(spark, driver_limit):
     import numpy as np
 
@@ -75,7 +75,7 @@ def test_exact_quantiles_match_numpy_across_partitions(spark, driver_limit):
     assert got["b"] == pytest.approx(list(np.quantile(-values, probs)), rel=1e-12)
 
 
-@pytest.mark.parametrize("driver_limit", [100_000, 3])
+@pytest.mark.parametrize("driver_limit", [50_000, 3])
 def test_moments_local_and_distributed_agree(spark, driver_limit):
     from clvspark.operators.quantiles import ValueCounts
 
