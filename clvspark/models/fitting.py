@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -209,3 +210,20 @@ def fit_gamma_gamma(
         converged=res.converged,
         at_bound=res.at_bound,
     )
+
+
+def fit_both(
+    purchases_summary: DataFrame,
+    spend_summary: DataFrame,
+    purchase_penalizer: float = 0.001,
+    spend_penalizer: float = 0.01,
+) -> tuple[PurchaseModel, SpendModel]:
+    """Fit the purchase and the spend model at the same time.
+
+    The fits share no data, so their Newton steps are submitted from two
+    driver threads and their small jobs interleave on the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        purchases = pool.submit(fit_bgnbd, purchases_summary, purchase_penalizer)
+        spend = pool.submit(fit_gamma_gamma, spend_summary, spend_penalizer)
+        return purchases.result(), spend.result()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvspark.models.fitting import fit_bgnbd, fit_gamma_gamma
+from clvspark.models.fitting import fit_bgnbd, fit_both, fit_gamma_gamma
 from clvspark.models.records import PurchaseModel, SpendModel
 from clvspark.operators.validation import validate_summaries
 from clvspark.plans.predictive import HORIZONS, record_models, score_and_segment
@@ -72,8 +72,11 @@ def clv_given_summaries(
     spark = summaries.sparkSession
     valid = split_valid(summaries, output_dir, f"{table}_quarantine")
     valid = write_table(valid, table_path(spark, f"{table}_valid", output_dir))
-    purchases = purchase_model or fit_purchases(valid)
-    spend = spend_model or fit_spend(valid)
+    if purchase_model is None and spend_model is None:
+        purchases, spend = fit_both(valid, valid.where(F.col("frequency") > 0))
+    else:
+        purchases = purchase_model or fit_purchases(valid)
+        spend = spend_model or fit_spend(valid)
     record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
     scored = score_and_segment(
         valid, purchases, spend, months, discount_rate,

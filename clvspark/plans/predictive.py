@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvspark.functions.clv import WEEKS_PER_MONTH
-from clvspark.models.fitting import fit_bgnbd, fit_gamma_gamma
+from clvspark.models.fitting import fit_bgnbd, fit_both, fit_gamma_gamma
 from clvspark.models.records import PurchaseModel, SpendModel
 from clvspark.operators.cleaning import predictive_base, with_line_total
 from clvspark.operators.customers import default_as_of, lifetime_summary
@@ -123,8 +123,11 @@ def predictive_clv(
     """
     spark = lines.sparkSession
     summary = build_lifetime_summary(lines, as_of, output_dir, table=f"{table}_summary")
-    purchases = purchase_model or fit_bgnbd(summary)
-    spend = spend_model or fit_gamma_gamma(summary)
+    if purchase_model is None and spend_model is None:
+        purchases, spend = fit_both(summary, summary)
+    else:
+        purchases = purchase_model or fit_bgnbd(summary)
+        spend = spend_model or fit_gamma_gamma(summary)
     record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
     return score_and_segment(
         summary, purchases, spend, months, discount_rate,
