@@ -78,8 +78,10 @@ def clv_given_summaries(
         purchases = purchase_model or fit_purchases(valid)
         spend = spend_model or fit_spend(valid)
     record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
+    # Many partner customers can share one score (same counts and whole-day
+    # times), so repeated edges just leave a segment empty here.
     scored = score_and_segment(
         valid, purchases, spend, months, discount_rate,
-        table_path(spark, table, output_dir), strict=True,
+        table_path(spark, table, output_dir), strict=False,
     )
     return scored.select(*SCORE_COLUMNS, "segment")
