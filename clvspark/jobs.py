@@ -46,40 +46,49 @@ def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_cancelled(spark, data_dir):
+    """Lines not belonging to a cancellation invoice (no upper-case C in the invoice)."""
     return cleaning.drop_cancelled(_lines(spark, data_dir))
 
 
 def cancelled_lines(spark, data_dir):
+    """Only the lines of cancellation invoices, for return analysis."""
     return cleaning.cancelled_lines(_lines(spark, data_dir))
 
 
 def positive_quantity(spark, data_dir):
+    """Lines with a quantity above zero."""
     return cleaning.positive_quantity(_lines(spark, data_dir))
 
 
 def positive_price(spark, data_dir):
+    """Lines with a unit price above zero."""
     return cleaning.positive_price(_lines(spark, data_dir))
 
 
 def drop_incomplete(spark, data_dir):
+    """Lines with no missing value in any column."""
     return cleaning.drop_incomplete(_lines(spark, data_dir))
 
 
 def line_totals(spark, data_dir):
+    """Every line with its amount, quantity times unit price."""
     return cleaning.with_line_total(_lines(spark, data_dir))
 
 
 def clean_historical(spark, data_dir):
+    """Lines cleaned for the historical formula, written as a table."""
     clean = cleaning.clean_historical(_lines(spark, data_dir))
     return write_table(clean, table_path(spark, "clean_historical"))
 
 
 def clean_predictive(spark, data_dir):
+    """Lines cleaned and capped for the purchase models, written as a table."""
     clean = predictive.clean_predictive(_lines(spark, data_dir))
     return write_table(clean, table_path(spark, "clean_predictive"))
 
 
 def cleaning_row_counts(spark, data_dir):
+    """Rows left after each cleaning step of both paths, for data-quality monitoring."""
     return cleaning.cleaning_row_counts(_lines(spark, data_dir))
 
 
@@ -87,26 +96,32 @@ def cleaning_row_counts(spark, data_dir):
 
 
 def describe_numeric_raw(spark, data_dir):
+    """Count, mean, spread, extremes and quartiles of the raw numeric columns."""
     return profiling.describe_numeric(_lines(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def approx_describe_numeric(spark, data_dir):
+    """Raw numeric profile with exact moments and approximate quartiles."""
     return profiling.describe_numeric(_lines(spark, data_dir), NUMERIC_COLUMNS, quartiles="approx")
 
 
 def null_counts_raw(spark, data_dir):
+    """Missing values per column of the raw lines."""
     return profiling.null_counts(_lines(spark, data_dir))
 
 
 def describe_after_cancel_filter(spark, data_dir):
+    """Numeric profile after cancelled invoices are removed."""
     return profiling.describe_numeric(cleaning.drop_cancelled(_lines(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 def describe_lifetime_summary(spark, data_dir):
+    """Profile of the per-customer summary the models read."""
     return profiling.describe_numeric(lifetime_summary(spark, data_dir), SUMMARY_MEASURES)
 
 
 def preview_rows(spark, data_dir):
+    """First five raw lines in a fixed order of all columns."""
     return ranking.preview_rows(_lines(spark, data_dir))
 
 
@@ -119,31 +134,37 @@ def _fences(spark, data_dir, upper="additive", method="exact"):
 
 
 def column_quantiles(spark, data_dir):
+    """1st and 99th percentiles of quantity and price on the model rows."""
     _, fences = _fences(spark, data_dir)
     return outliers.fences_frame(spark, fences, ["lo", "hi"])
 
 
 def outlier_fences(spark, data_dir):
+    """Low and up fences of quantity and price from their 1st and 99th percentiles."""
     _, fences = _fences(spark, data_dir)
     return outliers.fences_frame(spark, fences, ["low", "up"])
 
 
 def outlier_fences_product(spark, data_dir):
+    """Fences with the upper one in its literal product form."""
     _, fences = _fences(spark, data_dir, upper="product")
     return outliers.fences_frame(spark, fences, ["low", "up"])
 
 
 def approx_outlier_fences(spark, data_dir):
+    """Fences from approximate 1st and 99th percentiles."""
     _, fences = _fences(spark, data_dir, method="approx")
     return outliers.fences_frame(spark, fences, ["lo", "hi", "low", "up"])
 
 
 def cap_outliers(spark, data_dir):
+    """Model rows with quantity and price capped at their up fences, flagged where capped."""
     base, fences = _fences(spark, data_dir)
     return outliers.cap_upper(base, fences, flag_suffix="_capped")
 
 
 def outlier_cap_report(spark, data_dir):
+    """Per capped column: fence, values capped and largest value before capping."""
     base, fences = _fences(spark, data_dir)
     return outliers.cap_report(base, fences)
 
@@ -156,26 +177,32 @@ def _clean_totals(spark, data_dir):
 
 
 def customer_totals(spark, data_dir):
+    """Distinct invoices, units and revenue per customer from the cleaned lines."""
     return _clean_totals(spark, data_dir)
 
 
 def customer_count(spark, data_dir):
+    """Customers left after historical cleaning."""
     return _clean_totals(spark, data_dir).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
 def repeat_churn_rates(spark, data_dir):
+    """Share of repeat customers and its complement, the churn rate."""
     return repeat_rates(_clean_totals(spark, data_dir))
 
 
 def repeat_customers(spark, data_dir):
+    """Customers with more than one invoice, with their totals."""
     return _clean_totals(spark, data_dir).where(F.col("total_transaction") > 1)
 
 
 def historical_clv(spark, data_dir):
+    """Historical CLV per customer with quartile segments, written as a table."""
     return historical.historical_clv(_lines(spark, data_dir))
 
 
 def approx_historical_segments(spark, data_dir):
+    """Historical CLV segments from approximate quartile edges."""
     table = historical.historical_clv(
         _lines(spark, data_dir), segments="approx", table="historical_clv_approx"
     )
@@ -183,6 +210,7 @@ def approx_historical_segments(spark, data_dir):
 
 
 def historical_clv_segment_report(spark, data_dir):
+    """Customers, mean and total of every measure per historical segment."""
     return segments.segment_report(historical_clv(spark, data_dir), historical.HISTORICAL_MEASURES)
 
 
@@ -195,15 +223,18 @@ def _cltv_reverse():
 
 
 def rank_customers_by_cltv(spark, data_dir):
+    """Every customer ranked by historical CLV, highest first."""
     return ranking.rank_all(historical_clv(spark, data_dir).select("customer_id", "cltv"), _cltv_order())
 
 
 def top_customers_by_cltv(spark, data_dir):
+    """The five customers with the highest historical CLV."""
     table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
     return ranking.top_k(table, _cltv_order(), 5)
 
 
 def bottom_customers_by_cltv(spark, data_dir):
+    """The five customers at the bottom of the historical CLV ranking."""
     table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
     return ranking.bottom_k(table, _cltv_order(), _cltv_reverse(), 5)
 
@@ -212,6 +243,7 @@ def bottom_customers_by_cltv(spark, data_dir):
 
 
 def lifetime_summary(spark, data_dir):
+    """Recency, tenure, purchase count and mean order value per repeat customer, written as a table."""
     return predictive.build_lifetime_summary(_lines(spark, data_dir), ANALYSIS_DATE)
 
 
@@ -223,6 +255,7 @@ def lifetime_summary_total_monetary(spark, data_dir):
 
 
 def expected_purchases(spark, data_dir):
+    """Expected purchases next week per customer under the stored purchase model."""
     summary = lifetime_summary(spark, data_dir)
     return summary.select(
         "customer_id", STORED_PURCHASE_MODEL.expected_purchases(1.0).alias("expected_purchases")
@@ -230,6 +263,7 @@ def expected_purchases(spark, data_dir):
 
 
 def purchase_horizons(spark, data_dir):
+    """Summary customers with expected purchases over one week, one month and three months."""
     summary = lifetime_summary(spark, data_dir)
     return summary.withColumns(
         {name: STORED_PURCHASE_MODEL.expected_purchases(float(t)) for name, t in predictive.HORIZONS.items()}
@@ -237,20 +271,24 @@ def purchase_horizons(spark, data_dir):
 
 
 def total_expected_purchases(spark, data_dir):
+    """Purchases expected from all customers over the next month and three months."""
     return predictive.purchase_totals(lifetime_summary(spark, data_dir), STORED_PURCHASE_MODEL, [4, 12])
 
 
 def purchase_forecast_curve(spark, data_dir):
+    """Weekly curve of total expected purchases over the coming year."""
     return predictive.purchase_totals(
         lifetime_summary(spark, data_dir), STORED_PURCHASE_MODEL, list(range(1, 53))
     )
 
 
 def frequency_calibration(spark, data_dir):
+    """Observed against model-expected customers per purchase count."""
     return predictive.frequency_calibration(lifetime_summary(spark, data_dir), STORED_PURCHASE_MODEL)
 
 
 def expected_average_profit(spark, data_dir):
+    """Expected spend per future purchase under the stored spend model."""
     summary = lifetime_summary(spark, data_dir)
     return summary.select(
         "customer_id", STORED_SPEND_MODEL.expected_spend().alias("expected_average_profit")
@@ -258,6 +296,7 @@ def expected_average_profit(spark, data_dir):
 
 
 def discounted_clv(spark, data_dir):
+    """Three-month discounted CLV per customer under the stored models."""
     summary = lifetime_summary(spark, data_dir)
     return summary.select(
         "customer_id", STORED_SPEND_MODEL.discounted_value(STORED_PURCHASE_MODEL).alias("clv")
@@ -265,6 +304,7 @@ def discounted_clv(spark, data_dir):
 
 
 def attach_clv(spark, data_dir):
+    """The customer summary with its discounted CLV joined on."""
     summary = lifetime_summary(spark, data_dir)
     scores = summary.select(
         "customer_id", STORED_SPEND_MODEL.discounted_value(STORED_PURCHASE_MODEL).alias("clv")
@@ -273,6 +313,7 @@ def attach_clv(spark, data_dir):
 
 
 def predictive_clv_fixed_models(spark, data_dir):
+    """Predictive CLV table with segments from the stored models, written as a table."""
     return predictive.predictive_clv(
         _lines(spark, data_dir),
         as_of=ANALYSIS_DATE,
@@ -283,6 +324,7 @@ def predictive_clv_fixed_models(spark, data_dir):
 
 
 def approx_predictive_segments(spark, data_dir):
+    """Predictive CLV segments from approximate quartile edges."""
     table = predictive.predictive_clv(
         _lines(spark, data_dir),
         as_of=ANALYSIS_DATE,
@@ -299,6 +341,7 @@ def _clv_order():
 
 
 def top_expected_buyers_week(spark, data_dir):
+    """The ten customers expected to buy most often next week."""
     table = predictive_clv_fixed_models(spark, data_dir)
     order = [F.col("expected_purc_1_week").desc_nulls_last(), F.col("customer_id").asc()]
     return ranking.top_k(
@@ -307,6 +350,7 @@ def top_expected_buyers_week(spark, data_dir):
 
 
 def top_expected_spenders(spark, data_dir):
+    """The ten customers with the highest expected spend per purchase."""
     table = predictive_clv_fixed_models(spark, data_dir)
     order = [F.col("expected_average_profit").desc_nulls_last(), F.col("customer_id").asc()]
     return ranking.top_k(
@@ -315,11 +359,13 @@ def top_expected_spenders(spark, data_dir):
 
 
 def top_customers_by_clv(spark, data_dir):
+    """The fifty customers with the highest three-month discounted CLV."""
     table = predictive_clv_fixed_models(spark, data_dir)
     return ranking.top_k(table.select("customer_id", "clv", "segment"), _clv_order(), 50)
 
 
 def historical_vs_predictive_segments(spark, data_dir):
+    """Customers per pair of historical and predictive segment."""
     hist = historical_clv(spark, data_dir)
     pred = predictive_clv_fixed_models(spark, data_dir)
     return segments.segment_crosstab(
@@ -336,6 +382,7 @@ def _params_frame(spark, row: dict, names: list[str]) -> DataFrame:
 
 
 def bgnbd_fit(spark, data_dir):
+    """Fitted BG/NBD parameters and objective on the customer summary; parameters are recorded."""
     summary = lifetime_summary(spark, data_dir)
     model = fit_bgnbd(summary)
     predictive.record_models(spark, model, None, table_path(spark, "bgnbd_fit"))
@@ -343,6 +390,7 @@ def bgnbd_fit(spark, data_dir):
 
 
 def gamma_gamma_fit(spark, data_dir):
+    """Fitted Gamma-Gamma parameters and objective on the customer summary; parameters are recorded."""
     summary = lifetime_summary(spark, data_dir)
     model = fit_gamma_gamma(summary)
     predictive.record_models(spark, None, model, table_path(spark, "gamma_gamma_fit"))
@@ -350,10 +398,12 @@ def gamma_gamma_fit(spark, data_dir):
 
 
 def predictive_clv(spark, data_dir):
+    """End-to-end predictive CLV with both models fitted, written as a table."""
     return predictive.predictive_clv(_lines(spark, data_dir), as_of=ANALYSIS_DATE)
 
 
 def predictive_clv_segment_report(spark, data_dir):
+    """Customers, mean and total of every measure per predictive segment."""
     return segments.segment_report(predictive_clv(spark, data_dir), predictive.PREDICTIVE_MEASURES)
 
 
@@ -361,12 +411,14 @@ def predictive_clv_segment_report(spark, data_dir):
 
 
 def summary_validation(spark, data_dir):
+    """Every partner summary row marked valid or with the first rule it breaks."""
     summaries = _summaries(spark, data_dir)
     partner.split_valid(summaries)
     return validate_summaries(summaries).select("customer_id", "valid", "reason")
 
 
 def bgnbd_fit_given_summaries(spark, data_dir):
+    """BG/NBD fitted to the valid partner summaries."""
     valid = partner.split_valid(_summaries(spark, data_dir))
     model = partner.fit_purchases(valid)
     predictive.record_models(spark, model, None, table_path(spark, "partner_bgnbd_fit"))
@@ -374,6 +426,7 @@ def bgnbd_fit_given_summaries(spark, data_dir):
 
 
 def gamma_gamma_fit_given_summaries(spark, data_dir):
+    """Gamma-Gamma fitted to the valid partner summaries with repeat purchases."""
     valid = partner.split_valid(_summaries(spark, data_dir))
     model = partner.fit_spend(valid)
     predictive.record_models(spark, None, model, table_path(spark, "partner_gamma_gamma_fit"))
@@ -381,12 +434,14 @@ def gamma_gamma_fit_given_summaries(spark, data_dir):
 
 
 def score_given_summaries(spark, data_dir):
+    """Forecasts, expected spend and discounted CLV for valid partner summaries, stored models."""
     valid = partner.split_valid(_summaries(spark, data_dir))
     scored = partner.score_summaries(valid, STORED_PURCHASE_MODEL, STORED_SPEND_MODEL)
     return write_table(scored, table_path(spark, "partner_scores"))
 
 
 def clv_given_summaries(spark, data_dir):
+    """Both models fitted to the partner summaries, then every valid customer scored and segmented."""
     return partner.clv_given_summaries(_summaries(spark, data_dir))
 
 
@@ -411,15 +466,18 @@ def _workbook_ingest(spark, data_dir, sheets, name):
 
 
 def workbook_sheet_ingest(spark, data_dir):
+    """Typed lines from the analysis sheet of every readable, first-copy upload."""
     lines, _ = _workbook_ingest(spark, data_dir, [ANALYSIS_SHEET], "workbook_lines")
     return lines.drop("sheet")
 
 
 def workbook_all_sheets_ingest(spark, data_dir):
+    """Typed lines from every sheet of every readable, first-copy upload."""
     lines, _ = _workbook_ingest(spark, data_dir, None, "workbook_lines_all_sheets")
     return lines
 
 
 def workbook_ingest_errors(spark, data_dir):
+    """Every upload and sheet row the sheet ingest leaves out, with the reason."""
     _, rejects = _workbook_ingest(spark, data_dir, [ANALYSIS_SHEET], "workbook_lines")
     return rejects.select("path", "sheet_row", "reason")
