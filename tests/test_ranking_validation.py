@@ -82,3 +82,27 @@ def test_summary_rules(spark):
     got = {r["customer_id"]: (r["valid"], r["reason"]) for r in validate_summaries(df).collect()}
     for cid, *_, reason in SUMMARY_ROWS:
         assert got[cid] == (reason is None, reason)
+
+
+def test_partner_scores_without_population_mean(spark, out_dir):
+    from clvspark.models.records import PurchaseModel, SpendModel
+    from clvspark.plans.partner import clv_given_summaries
+
+    # Made-up partner summaries: one-time buyers (frequency 0) and repeat buyers.
+    rows = [(i, 0, 0.0, 5.0 + i, None) for i in range(4)] + [
+        (10 + i, 1 + i % 3, 2.0 + i, 20.0 + i, 10.0 + 3 * i) for i in range(8)
+    ]
+    df = spark.createDataFrame(rows, "customer_id long, frequency long, recency double, tenure double, monetary double")
+    table = clv_given_summaries(
+        df,
+        purchase_model=PurchaseModel(0.243, 4.414, 0.793, 2.426),
+        spend_model=SpendModel(6.25, 0.9, 15.44),
+        output_dir=out_dir,
+    ).collect()
+    assert len(table) == 12
+    for r in table:
+        if r["customer_id"] < 10:
+            assert r["expected_average_profit"] is None and r["clv"] is None and r["segment"] is None
+            assert r["expected_purc_1_week"] > 0
+        else:
+            assert r["clv"] > 0 and r["segment"] in "ABCD"
