@@ -143,7 +143,7 @@ def linked_vectors(
         F.ceil(F.count_if("home") / BLOCK).cast("int").alias("own_blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("probe_blocks")
     )
     dealt = placed.join(blocks, key).where("own_blocks > 0").withColumn("mix", F.xxhash64("node"))
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))  # noqa
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own_block, probe_block = F.pmod("mix", F.col("own_blocks")).cast("int"), F.pmod("mix", F.col("probe_blocks")).cast("int")
     own = dealt.where("home").select(*key, "node", "vector", F.lit(False).alias("probe"), own_block.alias("i"), everywhere("probe_blocks").alias("j"))
     probes = dealt.select(*key, "node", "vector", F.lit(True).alias("probe"), everywhere("own_blocks").alias("i"), probe_block.alias("j"))

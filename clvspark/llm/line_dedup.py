@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,17 +100,6 @@ def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
     return ids.astype(np.int64) * 1_000_003 + number
 
 
-def _without(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    """Each text without the lines of the listed numbers."""
-    out = []
-    for text, gone in zip(texts, lines):
-        if gone is not None and len(gone):
-            gone = set(gone)
-            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pd.Series(out, dtype=object)
-
-
 def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """``doc_id, line`` of those lines that are similar to an earlier one.
 
@@ -203,5 +191,10 @@ def without_repeated_lines(
         .groupBy(F.col("doc_id").alias("_gone_doc")).agg(F.collect_set("line").alias("_gone_lines"))
     )
     joined = docs.join(gone, F.col(id_col).cast("long") == F.col("_gone_doc"), "left")
-    removed = F.coalesce(F.size("_gone_lines"), F.lit(0))
-    return joined.withColumns({text_col: F.pandas_udf(_without, "string")(text_col, "_gone_lines"), "removed_lines": removed}).drop("_gone_doc", "_gone_lines")
+    joined = joined.withColumn("_lines", F.when(F.col("_gone_lines").isNotNull(), F.split(text_col, "\n", -1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone_lines")
+    shorter = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    return joined.withColumns({
+        text_col: F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(shorter),
+        "removed_lines": F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_gone_lines")),
+    }).drop("_gone_doc", "_gone_lines", "_lines")

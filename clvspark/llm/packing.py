@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clvspark.llm.text import decode, record
+from clvspark.llm.text import record
 from clvspark.llm.tokens import encoder
 from clvspark.workspace import table_path, write_table
 
@@ -102,7 +102,7 @@ def _pieces(path: str, end_id: int, length: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(decode(text.as_py())).astype("<u4")
+                ids = encode(text.as_py()).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids)))

@@ -72,8 +72,8 @@ WORDS, SHAPES = 1 << 16, 1 << 10
 SHAPE_SCALE = 30.0
 SIZE = WORDS + SHAPES + 1  #: of the scorer; the last weight is the constant
 _FLAGS = {name: 1 << (26 + i) for i, name in enumerate(("common", "insult", "marks", "capitals", "bar", "shout"))}
-_MEMO_WORDS = 500_000
-_memo: dict[str, int] = {}
+_MEMO_WORDS = 400_000
+_memo: dict[bytes, int] = {}
 _RUN = re.compile(r"(.)\1+")
 _MARK = re.compile(r"[*&%$#@^~=<>{}\\_+]")
 
@@ -90,12 +90,12 @@ def _code(word: str) -> int:
     return flags | xxhash.xxh32_intdigest(shape) % SHAPES << 16 | xxhash.xxh32_intdigest(bare) % WORDS
 
 
-def _codes(text: str) -> np.ndarray:
-    words = text.split()
+def _codes(text: bytes | None) -> np.ndarray:
+    words = text.split() if text else []
     if len(_memo) > _MEMO_WORDS:
         _memo.clear()
     for word in set(words).difference(_memo):
-        _memo[word] = _code(word)
+        _memo[word] = _code(word.decode("utf-8", "replace"))
     return np.fromiter(map(_memo.__getitem__, words), np.int64, len(words))
 
 
@@ -153,7 +153,7 @@ def _train(epochs: int, rate: float = 1.0, sparse: float = 6.0):
         pull, energy = np.zeros(SIZE), np.zeros(SIZE)
         at_rest = np.full(SIZE, sparse)
         at_rest[WORDS:] = 0.0
-        weigh = lambda i: np.where(np.abs(pull[i]) <= at_rest[i], 0.0, (np.sign(pull[i]) * at_rest[i] - pull[i]) * rate / (1 + np.sqrt(energy[i])))  # noqa
+        weigh = lambda i: np.where(np.abs(pull[i]) <= at_rest[i], 0.0, (np.sign(pull[i]) * at_rest[i] - pull[i]) * rate / (1 + np.sqrt(energy[i])))
         texts = [_features(np.frombuffer(c, np.int64)) for c in rows["codes"]]
         for _ in range(epochs):
             for (index, values), target in zip(texts, rows["target"]):
@@ -171,11 +171,12 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch], size: int = 1 << 9) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _rows(batches: Iterator[pa.RecordBatch], size: int = 1 << 7) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             part = batch.slice(start, size)
-            yield part, [_codes((t.as_py() or b"").decode("utf-8", "replace")) for t in part.column(1)]
+            yield part, [_codes(t.as_py()) for t in part.column(1)]
+    _memo.clear()  # the worker's next task may need the memory
 
 
 def learn_quality(
@@ -228,15 +229,15 @@ def quality_score(spark: SparkSession, weights: np.ndarray, text: Column | str)
     """The chance, from 0 to 1, that a text has no defect; 0 for null and texts without words."""
     shared = spark.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for i, raw in enumerate(texts):
-            codes = _codes((raw or b"").decode("utf-8", "replace"))
+            codes = _codes(raw.as_py())
             if len(codes):
                 index, values = _features(codes)
                 out[i] = 1 / (1 + np.exp(np.clip(shared.value[index] @ values, -30, 30)))
-        return pd.Series(out)
+        return pa.array(out)
 
     return score((F.col(text) if isinstance(text, str) else text).cast("binary"))
 

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are hashed at once; a longer text is taken alone.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -93,16 +94,14 @@ def shingles(hashes: np.ndarray, groups: np.ndarray, size: int, short: bool = Tr
 def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut batches into parts of about ``SLICE`` bytes of text; each comes with the texts of column ``text``."""
     for batch in batches:
-        texts = batch.column(text).to_pylist()
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         start = size = 0
-        for i, value in enumerate(texts):
-            grown = size + len(value or b"")
-            if i > start and grown > SLICE:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, grown = i, len(value or b"")
-            size = grown
-        if texts:
-            yield batch.slice(start), texts[start:]
+        for i, more in enumerate([*sizes, SLICE + 1]):
+            if i > start and (size + more > SLICE or i == len(sizes)):
+                part = batch.slice(start, i - start)
+                yield part, part.column(text).to_pylist()
+                start, size = i, 0
+            size += more
 
 
 def record(schema: pa.Schema, *columns) -> pa.RecordBatch:

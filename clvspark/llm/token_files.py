@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvspark.llm.text import decode, record
+from clvspark.llm.text import record
 from clvspark.llm.tokens import encoder
 from clvspark.workspace import table_path, write_table
 
@@ -75,7 +75,7 @@ def _write(path: str, end_id: int, length: int, folder: str):
             starts, sizes = [], []
             for text in batch.column(1):
                 starts.append(writer.written)
-                writer.add(encode(decode(text.as_py())))
+                writer.add(encode(text.as_py()))
                 sizes.append(writer.written - starts[-1])
             index.write_batch(record(_DOCUMENTS, batch.column(0), starts, sizes))
             documents += batch.num_rows

@@ -8,11 +8,16 @@ from functools import lru_cache
 
 import numpy as np
 
+from clvspark.llm.text import decode
+
 #: Words whose ids a worker keeps; beyond that it starts anew.
-MEMO_WORDS = 700_000
+MEMO_WORDS = 600_000
 
-_CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_BLANK = re.compile(r"[^\S \n][ \n]")
+_CHUNK = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
+#: Tabs, returns and the blanks beyond ASCII, in UTF-8, before a space or line feed.
+_OTHER_BLANK = re.compile(
+    rb"(?:[\t\r\v\f\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[ \n]"
+)
 
 
 class Encoder:
@@ -32,13 +37,15 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._memo: dict[str, bytes] = {}
+        self._memo: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        texts = [decode(t) for t in texts]
         return [np.array(e.ids, self.dtype).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> np.ndarray:
-        """All ids of a text and the end id."""
+    def __call__(self, text: bytes | None) -> np.ndarray:
+        """All ids of a text in UTF-8 and the end id; null counts as empty."""
+        text = text or b""
         if _OTHER_BLANK.search(text):
             return np.frombuffer(self._encode([text])[0] + self._end, self.dtype)
         parts = _CHUNK.findall(text)
