@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clvspark.operators.partitioning import spread
 from clvspark.schema import INVOICE_LINE_COLUMNS, SUMMARY_COLUMNS, INVOICE_LINE_SCHEMA, SUMMARY_SCHEMA, conform
 
 
@@ -25,15 +24,11 @@ def read_workbook_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
     table with the same columns (path, modified_at, length, content) also works.
     """
     if fmt == "binaryFile":
-        df = (
+        return (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.xlsx")
             .option("recursiveFileLookup", "true")
             .load(path)
             .withColumnRenamed("modificationTime", "modified_at")
         )
-    else:
-        df = spark.read.parquet(path)
-    # Decoding a workbook is CPU-heavy and files are few, so spread them over
-    # every core even when the listing comes as one partition.
-    return spread(df)
+    return spark.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clvspark.operators.partitioning import parallel
 from clvspark.schema import WORKBOOK_HEADERS
 from clvspark.sources import xlsx
 from clvspark.sources.xlsx import UnreadableWorkbook, parse_workbook
@@ -94,13 +95,13 @@ def raw_cells(files: DataFrame, sheets: list[str] | None, batch_rows: int = 8192
     return files.select("path", "content").mapInArrow(decode, RAW_SCHEMA)
 
 
-def duplicate_files(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(first copies, duplicates) from (path, digest): per digest the smallest path is kept.
+def duplicate_files(hashed: DataFrame, order: tuple[str, ...] = ("path",)) -> tuple[DataFrame, DataFrame]:
+    """(first copies, duplicates) from paths and digests: per digest the first file by ``order`` is kept.
 
     Only paths and hashes are shuffled; the duplicates come with reason
     ``duplicate_file``.
     """
-    first = hashed.groupBy("digest").agg(F.min("path").alias("path"))
+    first = hashed.groupBy("digest").agg(F.min_by("path", F.struct(*order, "path")).alias("path"))
     dupes = (
         hashed.join(first.withColumnRenamed("path", "first_path"), "digest")
         .where(F.col("path") != F.col("first_path"))
@@ -121,7 +122,7 @@ def _number(name: str) -> Column:
 def _digits(name: str) -> Column:
     """Text as written, or a numeric cell as its integer digits."""
     num = _number(name)
-    as_text = F.when(num == F.floor(num), num.cast("bigint").cast("string")).otherwise(num.cast("string"))
+    as_text = F.when((F.abs(num) < 1e18) & (num == F.floor(num)), num.cast("bigint").cast("string")).otherwise(num.cast("string"))
     return F.coalesce(_text(name), as_text)
 
 
@@ -134,8 +135,11 @@ def _timestamp_from_text(text: Column) -> Column:
 
 
 def _timestamp_from_serial(num: Column) -> Column:
-    """Date serial number: days since 1899-12-30, fraction = time of day, to the second."""
-    seconds = F.round(num * F.lit(86400.0)).cast("bigint")
+    """Date serial number: days since 1899-12-30, fraction = time of day, to the second.
+
+    Null outside the years 1 to 9999.
+    """
+    seconds = F.when(num.between(-693593, 2958465.9), F.round(num * F.lit(86400.0))).cast("bigint")
     return F.timestamp_add("SECOND", seconds, F.lit("1899-12-30 00:00:00").cast("timestamp_ntz"))
 
 
@@ -149,6 +153,7 @@ def typed_lines(rows: DataFrame) -> DataFrame:
     ts_text = _text("invoice_ts")
     ts_num = _number("invoice_ts")
     cust = _number("customer_id")
+    whole = (F.abs(cust) < 9e18) & (cust == F.floor(cust))
     typed = rows.select(
         "path",
         "sheet",
@@ -162,35 +167,37 @@ def typed_lines(rows: DataFrame) -> DataFrame:
             _timestamp_from_text(ts_text),
         ).alias("invoice_ts"),
         _number("price").alias("price"),
-        F.when(cust == F.floor(cust), cust.cast("bigint")).alias("customer_id"),
+        F.when(whole, cust.cast("bigint")).alias("customer_id"),
         _digits("country").alias("country"),
         F.when(_text("quantity").isNotNull(), "bad_quantity")
         .when(
-            (ts_text.isNotNull() & _timestamp_from_text(ts_text).isNull()),
+            (ts_text.isNotNull() & _timestamp_from_text(ts_text).isNull())
+            | (ts_num.isNotNull() & _timestamp_from_serial(ts_num).isNull()),
             "bad_date",
         )
         .when(_text("price").isNotNull(), "bad_price")
-        .when(_text("customer_id").isNotNull() | (cust.isNotNull() & (cust != F.floor(cust))), "bad_customer")
+        .when(_text("customer_id").isNotNull() | (cust.isNotNull() & ~whole), "bad_customer")
         .alias("reason"),
     )
     return typed
 
 
-def ingest_workbooks(files: DataFrame, sheets: list[str] | None):
+def ingest_workbooks(files: DataFrame, sheets: list[str] | None, order: tuple[str, ...] = ("path",)):
     """Return ``(lines, rejects, release)`` for the given sheets (``None``: every sheet).
 
     ``lines``: path, sheet, sheet_row and the eight typed line columns.
     ``rejects``: path, sheet, sheet_row (null for a whole file) and reason:
     ``duplicate_file``, ``unreadable``, ``missing_sheet`` (single-sheet reads),
-    or the first failing cell check of a row. Call ``release()`` once both are
+    or the first failing cell check of a row. Of equal files the first by
+    ``order`` counts. Call ``release()`` once both are
     written: each file is hashed and decoded once and the results are cached
     until then.
     """
-    hashed = files.select("path", F.sha2(F.col("content"), 256).alias("digest")).persist(
+    hashed = files.select("path", *(c for c in order if c != "path"), F.sha2(F.col("content"), 256).alias("digest")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    first, dupes = duplicate_files(hashed)
-    to_read = files.join(first, "path", "left_semi")
+    first, dupes = duplicate_files(hashed, order)
+    to_read = parallel(files.join(first, "path", "left_semi"), "path")
     raw = raw_cells(to_read, sheets).persist(StorageLevel.MEMORY_AND_DISK)
     file_rows = raw.where(F.col("kind") == "file")
     file_reason = F.when(F.col("error").isNotNull(), F.col("error"))

@@ -10,6 +10,7 @@ Spark expressions, so this module only decodes the file format.
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
 import xml.etree.ElementTree as ET
@@ -84,9 +85,13 @@ def _cell_value(cell, shared: list[str]):
         return None, None
     if kind == "s":
         return shared[int(raw)], None
-    if kind in ("str", "e"):
+    if kind in ("str", "e", "d"):
         return raw, None
-    return None, float(raw)
+    try:
+        number = float(raw)
+    except ValueError:
+        return raw, None
+    return (None, number) if math.isfinite(number) else (raw, None)
 
 
 def read_sheet(zf: zipfile.ZipFile, part: str, shared: list[str], headers: dict[str, str]):
@@ -134,5 +139,5 @@ def parse_workbook(content: bytes, headers: dict[str, str], sheets: list[str] |
                 for row_no, cells in read_sheet(zf, part, shared, headers):
                     rows.append((name, row_no, cells))
             return list(parts), rows
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OSError) as exc:
+    except Exception as exc:  # uploads can be damaged in any way, and one must not stop the others
         raise UnreadableWorkbook(str(exc)) from exc

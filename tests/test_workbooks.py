@@ -127,3 +127,43 @@ def test_all_sheets_ingest(files):
         ("/up/c.xlsx", "Year 2010-2011", 2),
     ]
     release()
+
+
+def test_damaged_uploads_are_rejected_one_by_one(spark):
+    """Files broken on purpose for the test don't stop the good one."""
+    rows = [["1", "S", "mug", 2.0, 40000.5, 3.0, 7.0, "France"]]
+    good = make_workbook({"Y": rows})
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as source, zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name))
+    packed = packed.getvalue()
+    at = packed.index(b"xl/worksheets/sheet1.xml") + len("xl/worksheets/sheet1.xml")
+    corrupt = packed[:at] + b"\xff\xff\xff\xff" + packed[at + 4 :]
+    version = bytearray(good)
+    version[good.index(b"PK\x01\x02") + 6] = 99
+    late = make_workbook({"Y": [*rows, ["2", "S", "mug", 2.0, 1e13, 3.0, 7.0, "France"], ["3", "S", "mug", 2.0, 40000.5, 3.0, 1e30, "France"]]})
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as source, zipfile.ZipFile(buffer, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name).replace(b'<c r="E2"><v>40000.5', b'<c r="E2" t="d"><v>2009-07-06T12:00:00'))
+    iso = buffer.getvalue()
+    uploads = {"/a": good, "/b": corrupt, "/c": bytes(version), "/d": late, "/e": iso}
+    now = dt.datetime(2011, 1, 1)
+    files = spark.createDataFrame([(p, now, len(c), bytearray(c)) for p, c in uploads.items()], "path string, modified_at timestamp_ntz, length long, content binary")
+    lines, rejects, release = ingest_workbooks(files, ["Y"])
+    assert sorted(r.path for r in lines.collect()) == ["/a", "/d"]
+    assert {(r.path, r.sheet_row, r.reason) for r in rejects.collect()} == {
+        ("/b", None, "unreadable"), ("/c", None, "unreadable"), ("/d", 3, "bad_date"), ("/d", 4, "bad_customer"), ("/e", 2, "bad_date"),
+    }
+    release()
+
+
+def test_of_equal_uploads_the_earliest_counts_in_a_stream(spark):
+    book = make_workbook({"Y": [["1", "S", "mug", 2.0, 40000.5, 3.0, 7.0, "France"]]})
+    rows = [(path, dt.datetime(2011, 1, day), len(book), bytearray(book)) for path, day in (("/a", 2), ("/b", 1))]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length long, content binary")
+    for order, kept in ((("path",), "/a"), (("modified_at", "path"), "/b")):
+        lines, _, release = ingest_workbooks(files, ["Y"], order=order)
+        assert [r.path for r in lines.collect()] == [kept]
+        release()
