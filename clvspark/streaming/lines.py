@@ -49,16 +49,21 @@ def start_clean_lines(
     return _start(writer, checkpoint, available_now, processing_time).start(table)
 
 
-def start_invoice_partials(
-    lines: DataFrame, partials: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+def start_customer_state(
+    lines: DataFrame, folder: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Keep per-(customer, invoice) partial sums of clean lines, one folder per batch.
+    """Keep every customer's totals and activity up to date as lines arrive.
+
+    ``read_customer_totals`` and ``read_customer_activity`` read the present
+    state from ``folder`` at any time, also between two micro-batches.
 
     Each micro-batch aggregates its own clean lines per (customer, invoice) and
-    overwrites ``partials/batch_id=<id>``; a replayed batch rewrites the same
-    folder, so the folder set is exactly-once. The state grows with the number
-    of invoices, not with lines.
+    overwrites ``partials/batch_id=<id>``. Then it writes a new state of those
+    customers whose lines it holds, from their partial sums, to
+    ``customers/batch_id=<id>``. A replayed batch rewrites the same folders, so
+    no line counts twice. The folders grow with invoices, not with lines.
     """
+    partials, customers = f"{folder}/partials", f"{folder}/customers"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -72,59 +77,46 @@ def start_invoice_partials(
             .write.mode("overwrite")
             .parquet(f"{partials}/batch_id={batch_id}")
         )
+        spark = batch.sparkSession
+        known = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
+        touched = known.where(F.col("batch_id") == batch_id).select("customer_id").distinct()
+        state = _customer_state(known.join(touched, "customer_id", "left_semi"))
+        state.write.mode("overwrite").parquet(f"{customers}/batch_id={batch_id}")
 
     writer = clean_historical(lines).writeStream.foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def _per_invoice(spark: SparkSession, partials: str) -> DataFrame:
-    return (
-        spark.read.parquet(partials)
-        .groupBy("customer_id", "invoice")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("amount").alias("amount"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
-
-
-def customer_totals_from_partials(spark: SparkSession, partials: str) -> DataFrame:
-    """Distinct invoices, units and revenue per customer from the partial sums."""
-    return (
-        _per_invoice(spark, partials)
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.col("invoice")).cast("bigint").alias("total_transaction"),
-            F.sum("units").cast("double").alias("total_unit"),
-            F.sum("amount").cast("double").alias("total_price"),
-        )
-    )
-
-
-def customer_activity_from_partials(spark: SparkSession, partials: str) -> DataFrame:
+def _customer_state(partials: DataFrame) -> DataFrame:
     """First and last purchase, invoices, units and revenue per customer."""
-    return (
-        _per_invoice(spark, partials)
-        .groupBy("customer_id")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.count(F.col("invoice")).cast("bigint").alias("invoices"),
-            F.sum("units").cast("double").alias("units"),
-            F.sum("amount").cast("double").alias("revenue"),
-        )
+    per_invoice = partials.groupBy("customer_id", "invoice").agg(
+        F.sum("units").alias("units"),
+        F.sum("amount").alias("amount"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    return per_invoice.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count(F.col("invoice")).cast("bigint").alias("invoices"),
+        F.sum("units").cast("double").alias("units"),
+        F.sum("amount").cast("double").alias("revenue"),
     )
 
 
-def write_customer_totals(spark: SparkSession, partials: str, table: str) -> DataFrame:
-    """Write the current customer totals from the partial sums to ``table``; return it read back."""
-    customer_totals_from_partials(spark, partials).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+def read_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last purchase, invoices, units and revenue per customer, as of the last micro-batch."""
+    states = spark.read.parquet(f"{folder}/customers")
+    columns = [c for c in states.columns if c not in ("customer_id", "batch_id")]
+    newest = states.groupBy("customer_id").agg(F.max(F.struct("batch_id", *columns)).alias("state"))
+    return newest.select("customer_id", *(f"state.{c}" for c in columns))
 
 
-def write_customer_activity(spark: SparkSession, partials: str, table: str) -> DataFrame:
-    """Write the current customer activity from the partial sums to ``table``; return it read back."""
-    customer_activity_from_partials(spark, partials).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+def read_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct invoices, units and revenue per customer, as of the last micro-batch."""
+    return read_customer_activity(spark, folder).select(
+        "customer_id",
+        F.col("invoices").alias("total_transaction"),
+        F.col("units").alias("total_unit"),
+        F.col("revenue").alias("total_price"),
+    )

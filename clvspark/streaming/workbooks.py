@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clvspark.sources.workbooks import ingest_workbooks
+from clvspark.workspace import exists
 
 
 def read_upload_stream(
@@ -61,13 +62,13 @@ def start_workbook_ingest(
         files = batch.select("path", "modified_at", "length", "content").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             digests = files.select("path", F.sha2(F.col("content"), 256).alias("digest"))
-            try:
-                seen = spark.read.parquet(registry).where(F.col("batch_id") < batch_id).select("digest")
-            except Exception:  # no earlier batch has registered anything yet
+            if exists(spark, registry):
+                seen = spark.read.schema("digest string, batch_id long").parquet(registry).where(F.col("batch_id") < batch_id).select("digest")
+            else:  # the first batch
                 seen = spark.createDataFrame([], "digest string")
             repeats = digests.join(seen, "digest", "left_semi")
             fresh = files.join(repeats.select("path"), "path", "left_anti")
-            typed, rejects, release = ingest_workbooks(fresh, [sheet])
+            typed, rejects, release = ingest_workbooks(fresh, [sheet], order=("modified_at", "path"))
             try:
                 typed.drop("sheet").write.mode("overwrite").parquet(f"{lines}/batch_id={batch_id}")
                 seen_rejects = repeats.select(

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from clvspark.operators.cleaning import clean_historical
+from clvspark.operators.customers import customer_totals
 from clvspark.schema import INVOICE_LINE_SCHEMA
 from clvspark.streaming import lines as streams
 
@@ -24,13 +25,13 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, hand_lines):
     late = ("2001", "S1", "mug", 3.0, dt.datetime(2011, 1, 5, 9, 0), 5.0, 9, "France", dt.datetime(2011, 12, 20))
     _land(spark, rows[:9], f"{root}/landing/chunk_000")
     table, checkpoint = f"{root}/transactions", f"{root}/checkpoint"
-    partials, partial_checkpoint = f"{root}/partials", f"{root}/partial_checkpoint"
+    state, state_checkpoint = f"{root}/state", f"{root}/state_checkpoint"
 
     def run():
         source = streams.read_line_stream(spark, f"{root}/landing/*", max_files_per_trigger=1)
         streams.start_transactions_load(source, table, checkpoint).awaitTermination()
         source = streams.read_line_stream(spark, f"{root}/landing/*", max_files_per_trigger=1)
-        streams.start_invoice_partials(source, partials, partial_checkpoint).awaitTermination()
+        streams.start_customer_state(source, state, state_checkpoint).awaitTermination()
 
     run()
     _land(spark, rows[9:] + [late], f"{root}/landing/chunk_001")
@@ -43,9 +44,31 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, hand_lines):
     assert months["2001"] == "2011-01"
     assert os.path.isdir(f"{table}/invoice_month=2011-01")
 
-    totals = {r["customer_id"]: tuple(r)[1:] for r in streams.customer_totals_from_partials(spark, partials).collect()}
-    all_lines = spark.createDataFrame(rows + [late], INVOICE_LINE_SCHEMA)
-    from clvspark.operators.customers import customer_totals
+    assert _totals(spark, state) == _expected(spark, rows + [late])
 
-    expected = {r["customer_id"]: tuple(r)[1:] for r in customer_totals(clean_historical(all_lines)).collect()}
-    assert totals == expected
+
+def _totals(spark, state):
+    return {r["customer_id"]: tuple(r)[1:] for r in streams.read_customer_totals(spark, state).collect()}
+
+
+def _expected(spark, rows):
+    lines = clean_historical(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA))
+    return {r["customer_id"]: tuple(r)[1:] for r in customer_totals(lines).collect()}
+
+
+def test_customer_tables_are_current_between_batches_and_after_a_replay(spark, hand_lines):
+    root = tempfile.mkdtemp(prefix="clvspark-stream-")
+    rows = _rows(hand_lines)
+    state, checkpoint = f"{root}/state", f"{root}/checkpoint"
+    for k, upto in enumerate((6, 12, len(rows))):
+        _land(spark, rows[6 * k : upto], f"{root}/landing/chunk_{k}")
+        streams.start_customer_state(streams.read_line_stream(spark, f"{root}/landing/*"), state, checkpoint).awaitTermination()
+        assert _totals(spark, state) == _expected(spark, rows[:upto])
+    os.remove(f"{checkpoint}/commits/2")  # as if the last batch had stopped before it was marked as done
+    commit = f"{checkpoint}/commits/.2.crc"
+    if os.path.exists(commit):
+        os.remove(commit)
+    streams.start_customer_state(streams.read_line_stream(spark, f"{root}/landing/*"), state, checkpoint).awaitTermination()
+    assert _totals(spark, state) == _expected(spark, rows)
+    activity = {r["customer_id"]: r for r in streams.read_customer_activity(spark, state).collect()}
+    assert activity[3]["first_ts"] == dt.datetime(2011, 3, 1, 10) and activity[3]["last_ts"] == dt.datetime(2011, 11, 29, 10)
