@@ -17,9 +17,12 @@ def is_cancelled(invoice: Column | str) -> Column:
 
 
 def is_positive(value: Column | str) -> Column:
-    """True for a value above zero; null and NaN are not positive."""
+    """True for a value above zero, false for NaN and null for null, which a filter drops alike.
+
+    The plain comparison lets the scan skip rows by their statistics.
+    """
     col = F.col(value) if isinstance(value, str) else value
-    return F.coalesce((col > 0) & ~F.isnan(col), F.lit(False))
+    return (col > 0) & ~F.isnan(col)
 
 
 def is_missing(col_name: str, data_type: T.DataType) -> Column:

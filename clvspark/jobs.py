@@ -17,10 +17,12 @@ from clvspark.models.fitting import fit_bgnbd, fit_gamma_gamma
 from clvspark.models.records import PurchaseModel, SpendModel
 from clvspark.operators import cleaning, outliers, profiling, ranking, segments
 from clvspark.operators.customers import customer_totals as _customer_totals
-from clvspark.operators.customers import repeat_rates
+from clvspark.operators.customers import customer_cohorts, repeat_rates
+from clvspark.operators.customers import lifetime_summary as summarise_customers
 from clvspark.operators.validation import validate_summaries
 from clvspark.plans import historical, partner, predictive
-from clvspark.sources.tables import read_invoice_lines, read_summaries
+from clvspark.sources.tables import read_invoice_lines, read_summaries, read_workbook_files
+from clvspark.sources.workbooks import ingest_workbooks
 from clvspark.workspace import table_path, write_table
 
 # The shop's analysis date: two days after the last sale in the export.
@@ -452,9 +454,6 @@ ANALYSIS_SHEET = "Year 2009-2010"
 
 
 def _workbook_ingest(spark, data_dir, sheets, name):
-    from clvspark.sources.tables import read_workbook_files
-    from clvspark.sources.workbooks import ingest_workbooks
-
     files = read_workbook_files(spark, f"{data_dir}/workbook_files.parquet")
     lines, rejects, release = ingest_workbooks(files, sheets)
     try:
@@ -481,3 +480,56 @@ def workbook_ingest_errors(spark, data_dir):
     """Every upload and sheet row the sheet ingest leaves out, with the reason."""
     _, rejects = _workbook_ingest(spark, data_dir, [ANALYSIS_SHEET], "workbook_lines")
     return rejects.select("path", "sheet_row", "reason")
+
+
+def workbook_clv(spark, data_dir):
+    """From the shops' uploaded workbooks to one customer value table, with both analyses' segments."""
+    files = read_workbook_files(spark, f"{data_dir}/sales_workbooks.parquet")
+    lines, rejects, release = ingest_workbooks(files, [ANALYSIS_SHEET])
+    try:
+        lines = write_table(lines.drop("path", "sheet", "sheet_row"), table_path(spark, "shop_lines"))
+        write_table(rejects, table_path(spark, "shop_rejects"))
+    finally:
+        release()
+    past = historical.historical_clv(lines, table="shop_historical_clv")
+    ahead = predictive.predictive_clv(lines, table="shop_predictive_clv")
+    values = past.select(
+        "customer_id", "total_transaction", "total_price", "cltv", F.col("segment").alias("historical_segment")
+    ).join(ahead.select("customer_id", "clv", F.col("segment").alias("predictive_segment")), "customer_id", "left")
+    return write_table(values, table_path(spark, "shop_customer_values"))
+
+
+# Follow-up -------------------------------------------------------------------------
+
+
+def repeat_purchase_summary(spark, data_dir):
+    """The lifetime summary with frequency as repeat purchases, one-time buyers included."""
+    clean = predictive.clean_predictive(_lines(spark, data_dir))
+    summary = summarise_customers(clean, ANALYSIS_DATE, min_frequency=1)
+    return summary.withColumns(
+        {"frequency": F.col("frequency") - 1, "recency": F.when(F.col("frequency") > 1, F.col("recency")).otherwise(0.0)}
+    )
+
+
+def segment_migration(spark, data_dir, before=ANALYSIS_DATE.replace(year=2010), after=ANALYSIS_DATE):
+    """How many customers moved from which value segment to which between two dates."""
+    lines = _lines(spark, data_dir)
+    tables = [
+        historical.historical_clv(lines.where(F.col("invoice_ts") < F.lit(date).cast("timestamp_ntz")), table=f"historical_clv_{name}")
+        .select("customer_id", F.col("segment").alias(f"segment_{name}"))
+        for name, date in (("before", before), ("after", after))
+    ]
+    moved = tables[1].join(tables[0], "customer_id", "left")
+    return moved.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def cohort_retention(spark, data_dir):
+    """Per month of first purchase: who buys again in each later month, and for how much."""
+    return customer_cohorts(cleaning.clean_historical(_lines(spark, data_dir)))
+
+
+def cap_outliers_both_ends(spark, data_dir):
+    """All lines with extreme quantities and prices capped at either fence, so that no single return rules net figures."""
+    lines = _lines(spark, data_dir)
+    fences = outliers.outlier_fences(lines, predictive.CAPPED_COLUMNS)
+    return outliers.cap_upper(lines, fences, flag_suffix="_capped", lower=True)

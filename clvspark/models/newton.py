@@ -115,5 +115,11 @@ def minimise(
             lam *= 10.0
             if lam > 1e12:
                 break
+    if not converged:
+        # A rejected step of almost no length means that no better point can be told apart.
+        free = ~(((theta <= lower) & (g > 0)) | ((theta >= upper) & (g < 0)))
+        if np.abs(g[free]).max(initial=0.0) > 1e-6 * max(1.0, abs(f0)):
+            raise RuntimeError(f"the fit did not converge in {it} steps: parameters {np.exp(theta)}, gradient {g}")
+        converged = True
     at_bound = bool(((theta <= lower) | (theta >= upper)).any())
     return NewtonResult(theta, float(f0), it, converged, at_bound)

@@ -137,3 +137,24 @@ def default_as_of(clean_lines: DataFrame):
     if latest is None:
         raise ValueError("no purchases to date the analysis from")
     return dt.datetime.combine(latest.date() + dt.timedelta(days=2), dt.time())
+
+
+def customer_cohorts(clean_lines: DataFrame) -> DataFrame:
+    """Customers by month of first purchase, and how many of them buy in each month from then on.
+
+    One row per ``cohort_month`` and ``months_since`` with a purchase:
+    ``customers`` in the cohort, ``active`` ones in that month, their share
+    ``retention``, and ``revenue``. Lines are summed per customer and month
+    first, so a large account weighs no more than any other.
+    """
+    month = F.year("invoice_ts") * 12 + F.month("invoice_ts") - 1
+    monthly = clean_lines.groupBy("customer_id", month.alias("month")).agg(F.sum(money(F.col("line_total"))).alias("amount"))
+    firsts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("customers"))
+    active = monthly.join(firsts, "customer_id").groupBy("cohort", (F.col("month") - F.col("cohort")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("amount").cast("double").alias("revenue")
+    )
+    return active.join(sizes, "cohort").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"), "revenue",
+    )

@@ -68,10 +68,12 @@ def fences_frame(spark, fences: dict[str, dict[str, float | None]], fields: list
 
 
 def cap_upper(
-    df: DataFrame, fences: dict[str, dict[str, float | None]], flag_suffix: str | None = None
+    df: DataFrame, fences: dict[str, dict[str, float | None]], flag_suffix: str | None = None, lower: bool = False
 ) -> DataFrame:
     """Replace values above each column's up fence by the fence; drop no row.
 
+    With ``lower`` values below the low fence become that fence as well.
+
     With ``flag_suffix`` a boolean column ``<column><suffix>`` marks replaced values.
     Nulls stay null (a ``least`` would turn them into the fence).
     """
@@ -79,9 +81,13 @@ def cap_upper(
     for c, f in fences.items():
         up = f["up"]
         over = F.lit(False) if up is None else F.coalesce(F.col(c) > F.lit(up), F.lit(False))
+        capped = F.when(over, F.lit(up))
+        if lower and f["low"] is not None:
+            under = F.coalesce(F.col(c) < F.lit(f["low"]), F.lit(False))
+            capped, over = capped.when(under, F.lit(f["low"])), over | under
         if flag_suffix:
             cols[c + flag_suffix] = over
-        cols[c] = F.when(over, F.lit(up)).otherwise(F.col(c))
+        cols[c] = capped.otherwise(F.col(c))
     return df.withColumns(cols)
 
 

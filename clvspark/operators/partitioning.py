@@ -5,25 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the plan yields too few tasks.
+def parallel(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows out over ``spark.sql.shuffle.partitions`` partitions.
 
-    A table stored as one large row group, or a small shuffle output that
-    adaptive execution coalesced, is processed by a single task. Inputs that
-    already have enough partitions are returned unchanged. Filters and column
-    pruning still reach the scan below the exchange.
+    That setting is sized for the data. An explicit count is kept by adaptive
+    execution, so a small table with costly rows isn't coalesced into one task.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def parallel(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fix the partition count of a small, CPU-heavy table before caching it.
-
-    An explicit count is kept by adaptive execution, so every later pass over
-    the cached table uses all cores instead of one coalesced partition.
-    """
-    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -4,12 +4,10 @@ Exact percentiles use linear interpolation between order statistics: with
 ``n`` values sorted as ``v0..v(n-1)`` and ``h = p (n - 1)``, the percentile is
 ``v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
 
-The exact method starts from the count of every distinct value. When there
-are at most ``DRIVER_LIMIT`` distinct values (prices, quantities, moderate
-customer bases) those counts are small and are finished on the driver. Beyond
-that bound nothing is collected: the counts are range-partitioned, the
-per-partition totals (a few numbers per partition) give each partition's rank
-offset, and only the partitions holding a wanted rank are scanned in order.
+The exact method starts from the count of every distinct value. The counts are
+range-partitioned, the per-partition totals (a few numbers per partition) give
+each partition's rank offset, and only the partitions holding a wanted rank
+are scanned in order.
 Spark's own ``percentile`` aggregate keeps every distinct value in a single
 buffer in one task, which does not survive a column with one value per
 customer at scale.
@@ -19,15 +17,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct (column, value) pairs finished on the driver.
-DRIVER_LIMIT = 50_000
-
-
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Stack the columns into (key, value) rows, dropping null and NaN."""
     stacked = df.select(
@@ -44,79 +37,35 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class ValueCounts:
-    """Counts of every distinct value of some columns, local when small.
+    """Counts of every distinct value of some columns, range-partitioned and cached.
 
-    ``local`` maps a column to its sorted values and their counts when the
-    counts fit under ``driver_limit``; otherwise ``ranged`` is the cached,
-    range-partitioned (key, value, cnt, part) table. Call ``release()`` when done.
+    Call ``release()`` when done.
     """
 
-    def __init__(self, df: DataFrame, columns: list[str], driver_limit: int = DRIVER_LIMIT):
+    def __init__(self, df: DataFrame, columns: list[str]):
         self.columns = list(columns)
-        grouped = (
+        n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self._grouped = (
             _long_values(df, columns)
             .groupBy("key", "value")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.local: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
-        self.ranged: DataFrame | None = None
-        self._grouped: DataFrame | None = None
-        if grouped.count() <= driver_limit:
-            sample = grouped.collect()
-            grouped.unpersist()
-            self.local = {}
-            for key in columns:
-                pairs = sorted((r["value"], r["cnt"]) for r in sample if r["key"] == key)
-                values = np.array([v for v, _ in pairs], dtype=float)
-                counts = np.array([c for _, c in pairs], dtype=np.int64)
-                self.local[key] = (values, counts)
-        else:
-            n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            self._grouped = grouped
-            self.ranged = (
-                grouped.repartitionByRange(n_parts, "key", "value")
-                .withColumn("part", F.spark_partition_id())
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
+        self._ranged = (
+            self._grouped.repartitionByRange(n_parts, "key", "value")
+            .withColumn("part", F.spark_partition_id())
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     def quantiles(self, probs: list[float]) -> dict[str, list[float | None]]:
-        if self.local is None:
-            return quantiles_from_counts(self.ranged, self.columns, probs)
-        out = {}
-        for key, (values, counts) in self.local.items():
-            n = int(counts.sum())
-            if n == 0:
-                out[key] = [None] * len(probs)
-                continue
-            upto = np.cumsum(counts)
-            result = []
-            for p in probs:
-                h = p * (n - 1)
-                lo, hi = math.floor(h), math.ceil(h)
-                v_lo = float(values[np.searchsorted(upto, lo, side="right")])
-                v_hi = float(values[np.searchsorted(upto, hi, side="right")])
-                result.append(v_lo + (h - lo) * (v_hi - v_lo))
-            out[key] = result
-        return out
+        return quantiles_from_counts(self._ranged, self.columns, probs)
 
     def moments(self) -> dict[str, dict[str, float | None]]:
-        if self.local is None:
-            return moments_from_counts(self.ranged)
-        out = {}
-        for key, (values, counts) in self.local.items():
-            n = int(counts.sum())
-            if n == 0:
-                continue
-            mean = float(np.dot(values, counts) / n)
-            std = math.sqrt(float(np.dot(counts, (values - mean) ** 2)) / (n - 1)) if n >= 2 else None
-            out[key] = {"count": n, "mean": mean, "std": std, "min": float(values[0]), "max": float(values[-1])}
-        return out
+        return moments_from_counts(self._ranged)
 
     def release(self) -> None:
-        for cached in (self.ranged, self._grouped):
-            if cached is not None:
-                cached.unpersist()
+        self._ranged.unpersist()
+        self._grouped.unpersist()
 
 
 def quantiles_from_counts(
@@ -223,13 +172,13 @@ def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]
 
 
 def exact_quantiles(
-    df: DataFrame, columns: list[str], probs: list[float], driver_limit: int = DRIVER_LIMIT
+    df: DataFrame, columns: list[str], probs: list[float]
 ) -> dict[str, list[float | None]]:
     """Interpolated percentiles ``probs`` of each column, as driver-side floats.
 
     A column without values maps to a list of ``None``.
     """
-    counts = ValueCounts(df, columns, driver_limit)
+    counts = ValueCounts(df, columns)
     try:
         return counts.quantiles(probs)
     finally:

@@ -12,7 +12,7 @@ from clvspark.models.records import PurchaseModel, SpendModel
 from clvspark.operators.cleaning import predictive_base, with_line_total
 from clvspark.operators.customers import default_as_of, lifetime_summary
 from clvspark.operators.outliers import cap_upper, outlier_fences
-from clvspark.operators.partitioning import spread
+from clvspark.operators.partitioning import parallel
 from clvspark.operators.segments import quantile_segments
 from clvspark.schema import SUMMARY_COLUMNS
 from clvspark.workspace import table_path, write_rows, write_table
@@ -95,7 +95,7 @@ def score_and_segment(
     strict: bool = True,
 ) -> DataFrame:
     """Score every summary customer, add clv quartile segments, write the table."""
-    scored = with_forecasts(spread(summary), purchases, spend, months, discount_rate).persist(
+    scored = with_forecasts(parallel(summary), purchases, spend, months, discount_rate).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

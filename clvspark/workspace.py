@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
@@ -46,11 +45,30 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{table_root(spark, name, root)}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _store(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    store, place = _store(spark, path)
+    return store.exists(place)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    store, place = _store(spark, path)
+    return [s.getPath().getName() for s in store.listStatus(place)] if store.exists(place) else []
+
+
 def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """The most recent run of the named table."""
-    runs = spark.read.parquet(table_root(spark, name, root))
-    latest = runs.agg(F.max("run")).first()[0]
-    return runs.where(F.col("run") == latest).drop("run")
+    """The most recent finished run of the named table, even if it has no rows."""
+    folder = table_root(spark, name, root)
+    runs = [run for run in subfolders(spark, folder) if run.startswith("run=") and exists(spark, f"{folder}/{run}/_SUCCESS")]
+    if not runs:
+        raise FileNotFoundError(f"no finished run of {name} in {folder}")
+    return spark.read.parquet(f"{folder}/{max(runs)}")
 
 
 def write_table(

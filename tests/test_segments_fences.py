@@ -61,8 +61,7 @@ def test_cap_keeps_nulls_and_rows(spark):
     assert [(r["x"], r["x_capped"]) for r in capped] == [(1.0, False), (None, False), (100.0, True)]
 
 
-@pytest.mark.parametrize("driver_limit", [50_000, 10])
-def test_exact_quantiles_match_numpy_across_partitions(spark, driver_limit):
+def test_exact_quantiles_match_numpy_across_partitions(spark):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -70,17 +69,16 @@ def test_exact_quantiles_match_numpy_across_partitions(spark, driver_limit):
     values[::13] = 3.0  # many repeats of one value
     df = spark.createDataFrame([(float(v), float(-v)) for v in values], "a double, b double").repartition(11)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, ["a", "b"], probs, driver_limit=driver_limit)
+    got = exact_quantiles(df, ["a", "b"], probs)
     assert got["a"] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
     assert got["b"] == pytest.approx(list(np.quantile(-values, probs)), rel=1e-12)
 
 
-@pytest.mark.parametrize("driver_limit", [50_000, 3])
-def test_moments_local_and_distributed_agree(spark, driver_limit):
+def test_moments_of_distributed_counts(spark):
     from clvspark.operators.quantiles import ValueCounts
 
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 7, 7, 7, 10]], "a double")
-    counts = ValueCounts(df, ["a"], driver_limit)
+    counts = ValueCounts(df, ["a"])
     try:
         m = counts.moments()["a"]
     finally:
