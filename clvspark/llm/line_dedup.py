@@ -51,10 +51,21 @@ def _counts(size: int):
     return run
 
 
+def _parity(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """128 bits per line, each telling whether an odd number of its shingles falls on it.
+
+    Two lines differ in at least as many shingles as they do in bits.
+    """
+    bit = np.uint64(1) << (hashes & np.uint64(63))
+    upper = (hashes & np.uint64(64)) > 0
+    return [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (~upper, upper)]
+
+
 def _prefixes(size: int, similarity: float, rank):
     """Each line's identity, and the rarest shingles of which a similar line must share one."""
     schema = pa.schema([
-        ("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))
+        ("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()),
+        ("bits_a", pa.int64()), ("bits_b", pa.int64()), ("prefix", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +84,8 @@ def _prefixes(size: int, similarity: float, rank):
             prefix = hashes[rarest][place < np.repeat(taken, count)]
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(signed(prefix)))
             ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-            yield record(schema, signed(sums[0]), signed(sums[1]), ids, number.astype(np.int32), count.astype(np.int32), lists)
+            bits = [signed(b) for b in _parity(hashes, first)]
+            yield record(schema, signed(sums[0]), signed(sums[1]), ids, number.astype(np.int32), count.astype(np.int32), *bits, lists)
 
     return run
 
@@ -106,11 +118,12 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
     Lines meet where they share a prefix shingle. Each is compared with the
     first line it meets there, and only those still without a match with the
     next ones, eight times as many in every turn. So a large family of near
-    copies takes about one comparison per line, and no pair is left out that
-    could decide about a line.
+    copies takes about one comparison per line. Lines that differ in more
+    parity bits than similar ones can differ in shingles aren't compared. No
+    pair is left out that could decide about a line.
     """
     spark = firsts.sparkSession
-    entries = firsts.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "shingle"))
+    entries = firsts.select("doc_id", "line", "size", "bits_a", "bits_b", F.posexplode("prefix").alias("place", "shingle"))
     by_shingle = Window.partitionBy("shingle")
     entries = entries.withColumns({
         "met": F.row_number().over(by_shingle.orderBy("doc_id", "line")), "last": F.max(F.struct("doc_id", "line")).over(by_shingle)
@@ -121,7 +134,8 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
     sets = write_table(sets, table_path(spark, "llm_line_sets"))
     longest = entries.agg(F.max("met")).first()[0] or 0
     open_lines, found, low, high = entries, [], 1, 1
-    earlier = entries.select("shingle", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "place", "met")))
+    earlier = entries.select("shingle", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "bits_a", "bits_b", "place", "met")))
+    apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("e_bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("e_bits_b")))
     while low < longest:
         # The shared shingles can't be more than this one and what follows it in either order.
         most = F.least(F.col("size") - F.col("place"), F.col("e_size") - F.col("e_place"))
@@ -130,6 +144,7 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
             .where("e_met < met")
             .where(F.least("size", "e_size") >= similarity * F.greatest("size", "e_size") - 1e-9)
             .where(most + F.least("place", "e_place") >= similarity / (1 + similarity) * (F.col("size") + F.col("e_size")) - 1e-9)
+            .where(apart <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("e_size")) + 1e-9)
             .select("doc_id", "line", "e_doc_id", "e_line").distinct()
         )
         both = (
@@ -174,10 +189,10 @@ def without_repeated_lines(
     rank[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
     rank = spark.sparkContext.broadcast(rank)
     lines = texts.mapInArrow(
-        _prefixes(shingle_words, similarity, rank), "set_a long, set_b long, doc_id long, line int, size int, prefix array<long>"
+        _prefixes(shingle_words, similarity, rank), "set_a long, set_b long, doc_id long, line int, size int, bits_a long, bits_b long, prefix array<long>"
     )
     lines = write_table(lines, table_path(spark, "llm_lines"))
-    firsts = lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")).select("set_a", "set_b", "first.*")
+    firsts = lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line", "size", "bits_a", "bits_b", "prefix")).alias("first")).select("set_a", "set_b", "first.*")
     firsts = write_table(firsts, table_path(spark, "llm_distinct_lines"))
     similar = _similar_lines(firsts, texts, shingle_words, similarity).distinct().withColumn("similar", F.lit(True))
     known = (
