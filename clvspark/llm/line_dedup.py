@@ -15,17 +15,28 @@ from clvspark.llm.text import group_of, mix, record, shingles, signed, slices, w
 from clvspark.workspace import table_path, write_table
 
 #: Hashed counters that order shingles by rarity; the order only has to be the same everywhere.
-COUNTERS = 1 << 18
-_COUNTER_SHIFT = np.uint64(64 - 18)
+COUNTER_BITS = 18
+COUNTERS = 1 << COUNTER_BITS
+_COUNTER_SHIFT = np.uint64(64 - COUNTER_BITS)
 
 
-def _lines(texts: list[bytes | None], size: int):
-    """Distinct shingles of every line that has a word: hashes and line, lines' text and number."""
+def _order(line: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order by line, then by value, as one sort of one number: the line's bits, then the value's upper ones."""
+    bits = np.uint64(max(1, int(line.max(initial=0)).bit_length()))
+    return np.argsort(line.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits)
+
+
+def _all_shingles(texts: list[bytes | None], size: int):
+    """Shingles of every line, repeats included: words, line breaks, hashes and line."""
     words = words_of(texts)
     breaks = np.flatnonzero(words.data == 10)
-    line = np.searchsorted(breaks, words.starts)
-    hashes, line = shingles(words.hashes, line, size)
-    order = np.lexsort((hashes, line))
+    return words, breaks, *shingles(words.hashes, np.searchsorted(breaks, words.starts), size)
+
+
+def _lines(texts: list[bytes | None], size: int):
+    """Distinct shingles of every line that has a word: hashes and line, lines' text and number."""
+    words, breaks, hashes, line = _all_shingles(texts, size)
+    order = _order(line, hashes)
     hashes, line = hashes[order], line[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -43,7 +54,7 @@ def _counts(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for _, texts in slices(batches, 1):
-            hashes = _lines(texts, size)[0]
+            hashes = _all_shingles(texts, size)[2]
             total += np.bincount((hashes >> _COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield record(schema, used.astype(np.int32), total[used])
@@ -76,7 +87,9 @@ def _prefixes(size: int, similarity: float, rank):
             count = np.diff(first, append=len(hashes))
             sums = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), first) for salt in (1, 2)]
             line = np.repeat(np.arange(len(first)), count)
-            rarest = np.lexsort((hashes, rank.value[(hashes >> _COUNTER_SHIFT).astype(np.int64)], line))
+            # The counter's rank takes the place of the hash's upper bits, which only name the counter.
+            ranked = rank.value[(hashes >> _COUNTER_SHIFT).astype(np.int64)] << _COUNTER_SHIFT
+            rarest = _order(line, ranked | hashes << np.uint64(COUNTER_BITS) >> np.uint64(COUNTER_BITS))
             place = np.arange(len(hashes)) - np.repeat(first, count)
             taken = count - np.ceil(similarity * count - 1e-9).astype(np.int64) + 1
             # A line with too few shingles is only similar to one with the same set.
@@ -117,7 +130,7 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
 
     Lines meet where they share a prefix shingle. Each is compared with the
     first line it meets there, and only those still without a match with the
-    next ones, eight times as many in every turn. So a large family of near
+    next ones, 64 times as many in every turn. So a large family of near
     copies takes about one comparison per line. Lines that differ in more
     parity bits than similar ones can differ in shingles aren't compared. No
     pair is left out that could decide about a line.
@@ -155,7 +168,7 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
         match = both.where(shared >= similarity * (F.size("own") + F.size("other") - shared) - 1e-9).select("doc_id", "line").distinct()
         match = write_table(match, table_path(spark, "llm_similar_lines"))
         found.append(match)
-        low, high = high + 1, high * 8
+        low, high = high + 1, high * 64
         if low < longest:
             open_lines = write_table(open_lines.where(F.col("met") > low).join(match, ["doc_id", "line"], "left_anti"), table_path(spark, "llm_open_lines"))
             longest = open_lines.agg(F.max("met")).first()[0] or 0
@@ -185,8 +198,10 @@ def without_repeated_lines(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id is not null and text is not null")
     counters = texts.mapInArrow(_counts(shingle_words), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    rank = np.zeros(COUNTERS, np.int64)
-    rank[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
+    rank = np.empty(COUNTERS, np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
     rank = spark.sparkContext.broadcast(rank)
     lines = texts.mapInArrow(
         _prefixes(shingle_words, similarity, rank), "set_a long, set_b long, doc_id long, line int, size int, bits_a long, bits_b long, prefix array<long>"
