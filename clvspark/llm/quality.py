@@ -73,16 +73,22 @@ SHAPE_SCALE = 30.0
 SIZE = WORDS + SHAPES + 1  #: of the scorer; the last weight is the constant
 _FLAGS = {name: 1 << (26 + i) for i, name in enumerate(("common", "insult", "marks", "capitals", "bar", "shout"))}
 _MEMO_WORDS = 400_000
-_memo: dict[bytes, int] = {}
 _RUN = re.compile(r"(.)\1+")
 _MARK = re.compile(r"[*&%$#@^~=<>{}\\_+]")
 
 
+def _kind(c: str) -> str:
+    return "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+
+
+_ASCII_KINDS = {i: _kind(chr(i)) for i in range(128)}
+
+
 def _code(word: str) -> int:
     """A word's bucket, its shape's bucket and what the rules ask about it, in one number."""
     low = word.lower()
     bare = low.strip(".,;:!?\"'()[]*&%$#|-")
-    shape = _RUN.sub(r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word))
+    shape = _RUN.sub(r"\1", word.translate(_ASCII_KINDS) if word.isascii() else "".join(map(_kind, word)))
     flags = (
         _FLAGS["common"] * (bare in FUNCTION_WORDS) | _FLAGS["insult"] * (bare in INSULTS) | _FLAGS["marks"] * bool(_MARK.search(word))
         | _FLAGS["capitals"] * (word.isupper() and len(bare) > 1) | _FLAGS["bar"] * (not bare) | _FLAGS["shout"] * ("!" in word)
@@ -90,12 +96,21 @@ def _code(word: str) -> int:
     return flags | xxhash.xxh32_intdigest(shape) % SHAPES << 16 | xxhash.xxh32_intdigest(bare) % WORDS
 
 
+class _Memo(dict):
+    """Codes of the words seen so far; a new word's is worked out when it is asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = _code(word.decode("utf-8", "replace"))
+        return code
+
+
+_memo = _Memo()
+
+
 def _codes(text: bytes | None) -> np.ndarray:
     words = text.split() if text else []
     if len(_memo) > _MEMO_WORDS:
         _memo.clear()
-    for word in set(words).difference(_memo):
-        _memo[word] = _code(word.decode("utf-8", "replace"))
     return np.fromiter(map(_memo.__getitem__, words), np.int64, len(words))
 
 
@@ -140,8 +155,9 @@ def posteriors(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words occur, and how often each shape of word does."""
     words = np.unique(codes & WORDS - 1)
-    shapes, counts = np.unique(codes >> 16 & SHAPES - 1, return_counts=True)
-    values = np.concatenate([np.ones(len(words)), SHAPE_SCALE * counts / max(1, len(codes)), [1.0]])
+    counts = np.bincount(codes >> 16 & SHAPES - 1, minlength=SHAPES)
+    shapes = np.flatnonzero(counts)
+    values = np.concatenate([np.ones(len(words)), SHAPE_SCALE * counts[shapes] / max(1, len(codes)), [1.0]])
     return np.concatenate([words, shapes + WORDS, [SIZE - 1]]), values
 
 
