@@ -149,6 +149,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     ``files`` is what ``write_token_files`` returned. ``start`` counts the ids
     of all documents before; ``ids`` are little-endian unsigned 32-bit numbers.
+    Every file has a task of its own.
     """
-    spread = files.select("file", "start").repartition(F.col("file"))
+    spread = files.select("file", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
