@@ -73,6 +73,21 @@ def test_spans_remove_later_copies_only(spark):
         assert passage not in out[d].text and own[d] in out[d].text and out[d].removed_sentences == 7
 
 
+@pytest.mark.parametrize("sentence", [7, 17, 1000])
+def test_passages_from_the_middle_of_a_sentence_are_found(spark, sentence):
+    texts = []
+    for copy in range(40):
+        passage = words(3000 + copy // 2, 60 + copy // 2)
+        passage = [w + "." * (i % sentence == 4) for i, w in enumerate(passage)]
+        before, after = words(4000 + copy, 3 + copy), words(5000 + copy, 9)
+        texts.append((copy, " ".join([*before, *passage, *after])))
+    out = {r.doc_id: r.text for r in without_repeated_spans(table(spark, texts)).collect()}
+    for copy in range(0, 40, 2):
+        assert out[copy] == texts[copy][1]
+        own = 3 + copy + 1 + 9
+        assert own <= len(out[copy + 1].split()) <= own + 22
+
+
 def test_leaks_match_brute_force(spark):
     items = [(i, " ".join(words(i, 12 + 5 * i))) for i in range(8)] + [(8, "only three words"), (9, None), (10, "")]
     texts = []
