@@ -121,7 +121,7 @@ def _cut(least_words: int):
     return run
 
 
-def without_repeated_spans(docs: DataFrame, least_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_spans(docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove all text that lies in a repeated span, except where the span occurs first.
 
     A span is a run of ``least_words`` words or more, from the beginning of a

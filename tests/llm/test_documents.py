@@ -77,7 +77,7 @@ def test_spans_remove_later_copies_only(spark):
 def test_passages_from_the_middle_of_a_sentence_are_found(spark, sentence):
     texts = []
     for copy in range(40):
-        passage = words(3000 + copy // 2, 60 + copy // 2)
+        passage = words(3000 + copy // 2, 50 + copy // 2)
         passage = [w + "." * (i % sentence == 4) for i, w in enumerate(passage)]
         before, after = words(4000 + copy, 3 + copy), words(5000 + copy, 9)
         texts.append((copy, " ".join([*before, *passage, *after])))
@@ -85,7 +85,16 @@ def test_passages_from_the_middle_of_a_sentence_are_found(spark, sentence):
     for copy in range(0, 40, 2):
         assert out[copy] == texts[copy][1]
         own = 3 + copy + 1 + 9
-        assert own <= len(out[copy + 1].split()) <= own + 22
+        assert own <= len(out[copy + 1].split()) <= own + 18
+
+
+def test_short_whole_sentences_and_the_end_of_a_passage_go(spark):
+    passage = [" ".join(words(6000 + i, n)).capitalize() + "." for i, n in enumerate((6, 6, 6, 6, 14, 9, 3))]
+    for part in (passage[:4], passage):
+        texts = [(d, " ".join(["Own%d begin." % d, *part, "Own%d end." % d])) for d in range(3)]
+        out = {r.doc_id: r for r in without_repeated_spans(table(spark, texts)).collect()}
+        assert out[0].text == texts[0][1]
+        assert [(out[d].text, out[d].removed_sentences) for d in (1, 2)] == [(f"Own{d} begin. Own{d} end.", len(part)) for d in (1, 2)]
 
 
 def test_leaks_match_brute_force(spark):
