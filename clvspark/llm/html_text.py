@@ -17,7 +17,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is plain characters up to their end tag.
 RAW = frozenset("script style textarea title iframe xmp noembed noframes".split())
 #: Elements that a browser doesn't display.
-UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas svg".split())
+UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas".split())
+#: Parts of a drawing that are not displayed where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker metadata desc".split())
+#: Elements that end a drawing left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li listing menu meta nobr ol p pre ruby s small span "
+    "strong strike sub sup table tt u ul var".split()
+)
 #: Elements that begin on a new line.
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -45,22 +52,47 @@ _P_SCOPE = {"table", "td", "th", "button", "body"}
 DEEPEST = 120
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>|<[!?/][^>]*+>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)|type\s*=\s*[\"']?hidden", re.I)
-_OPEN = re.compile(r"(?:^|\s)open(?=[\s=/]|$)", re.I)
-_NUMBER = {name: re.compile(rf"(?:^|\s){name}\s*=\s*[\"']?\s*(\d{{1,4}})", re.I) for name in ("colspan", "start", "value")}
+_ATTRIBUTE = re.compile(r"([^\s/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']\S*+))?)?")
+_COMMENT = re.compile(r"/\*.*?\*/", re.S)
+_NUMBER = re.compile(r"\s*(\d{1,4})")
 _BLANKS = re.compile(r"[ \t\r\n\f]+")
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children")
+    """``space`` is "svg" within a drawing, "text" within a text of one, else empty."""
+
+    __slots__ = ("tag", "attributes", "children", "space")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: str = "", space: str = ""):
+        self.tag, self.attributes, self.children, self.space = tag, {}, [], space
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            self.attributes.setdefault(name.lower(), unescape("".join(values)))
 
     def number(self, name: str, default: int) -> int:
-        found = _NUMBER[name].search(self.attributes)
+        found = _NUMBER.match(self.attributes.get(name, ""))
         return int(found[1]) if found else default
 
+    def style(self) -> dict[str, str]:
+        """Inline properties; the last one of a name counts, unless an earlier one is important."""
+        found = {name: self.attributes[name].strip().lower() for name in ("display", "visibility") if self.space and name in self.attributes}
+        important = set()
+        for part in _COMMENT.sub("", self.attributes.get("style", "")).lower().split(";"):
+            name, _, value = part.partition(":")
+            name, (value, mark, _) = name.strip(), value.partition("!")
+            if value.strip() and (mark or name not in important):
+                found[name] = value.strip()
+                if mark:
+                    important.add(name)
+        return found
+
+
+def _space(parent: Element, tag: str) -> str:
+    if tag == "svg":
+        return "svg"
+    if not parent.space or tag == "foreignobject":
+        return ""
+    return "text" if tag == "text" else parent.space
+
 
 def parse(html: str) -> Element:
     """Build the tree of a page; missing end tags are implied as browsers do."""
@@ -93,20 +125,25 @@ def parse(html: str) -> Element:
             continue
         if tag in ("html", "body"):
             continue
+        while stack[-1].space and tag in ENDS_DRAWING:
+            stack.pop()
         if tag in ENDS:
             end(*ENDS[tag])
         if tag in _END_P:
             end({"p"}, _P_SCOPE)
         if stack[-1].tag == "head" and tag not in ("meta", "link", "base") and tag not in RAW | {"noscript", "template"}:
             stack.pop()
-        element = Element(tag, found[3])
-        stack[-1].children.append(element)
+        parent = stack[-1]
+        element = Element(tag, found[3], _space(parent, tag))
+        parent.children.append(element)
+        if (parent.space or tag == "svg") and found[3].endswith("/"):
+            continue
         if tag in RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
             text = html[at : close.start() if close else size]
             element.children.append(unescape(text) if tag in ("textarea", "title") else text)
             at = close.end() if close else size
-        elif tag not in VOID and len(stack) < DEEPEST:
+        elif tag not in VOID and (len(stack) < DEEPEST or tag == "text" and parent.space == "svg"):
             stack.append(element)
     return root
 
@@ -140,17 +177,21 @@ class _Page:
 
 
 def _visible(element: Element) -> bool:
-    if element.tag in UNSEEN or element.tag == "dialog" and not _OPEN.search(element.attributes):
+    if element.tag in UNSEEN or element.space and element.tag in UNDRAWN or element.tag == "dialog" and "open" not in element.attributes:
         return False
-    return not (element.attributes and _HIDDEN.search(element.attributes))
+    if not element.attributes:
+        return True
+    style = element.style()
+    display = style.get("display", "none" if "hidden" in element.attributes else "")
+    return display != "none" and style.get("visibility") not in ("hidden", "collapse")
 
 
 def _render(element: Element, page: _Page) -> None:
-    closed = element.tag == "details" and not _OPEN.search(element.attributes)
+    closed = element.tag == "details" and "open" not in element.attributes
     number = element.number("start", 1)
     for child in element.children:
         if isinstance(child, str):
-            if not closed:
+            if not closed and element.space != "svg":
                 page.write(child)
             continue
         tag = child.tag
@@ -160,9 +201,12 @@ def _render(element: Element, page: _Page) -> None:
             page.end_line(forced=True)
             continue
         if tag not in BLOCK:
-            if tag in ("td", "th"):
+            apart = tag in ("td", "th") or tag == "text" and child.space
+            if apart:
                 page.write(" ")
             _render(child, page)
+            if apart:
+                page.write(" ")
             continue
         page.gap() if tag in SPACED and element.tag != "li" else page.end_line()
         if tag == "li":
@@ -190,7 +234,8 @@ def _lines(element: Element) -> list[str]:
 
 
 def _characters(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _characters(c) if _visible(c) else "" for c in element.children)
+    children = (c for c in element.children if element.space != "svg" or not isinstance(c, str))
+    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _characters(c) if _visible(c) else "" for c in children)
 
 
 def _table(table: Element) -> list[str]:
@@ -247,8 +292,9 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
 
     Blocks begin on new lines, paragraphs and headings have an empty line
     around them, list items a dash or number, nested lists an indent, and table
-    cells stand in aligned columns. Scripts, styles, comments and elements
-    hidden by attribute or inline style are left out; nothing else is.
+    cells stand in aligned columns. Drawings give their texts. Scripts, styles,
+    comments and elements hidden by attribute or inline style are left out;
+    nothing else is.
 
     Returns one row per input row: ``page_id, text``. Null pages give null,
     empty ones an empty text; broken markup is read as browsers repair it.

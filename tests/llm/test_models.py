@@ -88,6 +88,23 @@ def test_page_layout():
     assert visible_text("<div>" * 5000 + "deep" + "</div>" * 10 + "<a href='x>y'>link</a>").replace("\n", "") == "deeplink"
 
 
+@pytest.mark.parametrize("attributes", ['title="The hidden cost of debt"', "data-tip='a hidden gem'", 'class="menu hidden md:block"', 'title="display:none"', 'data-type="hidden"', 'hidden style="display: flex"', 'style="display:none;display:block"'])
+def test_words_in_attribute_values_hide_nothing(attributes):
+    assert visible_text(f"<div {attributes}>seen</div>") == "seen"
+
+
+@pytest.mark.parametrize("attributes", ["hidden", "HIDDEN=''", "id=a hidden", 'style="color:red; DISPLAY : none"', "style=display:none", 'style="visibility:hidden!important;visibility:visible"'])
+def test_hidden_elements_are_left_out(attributes):
+    assert visible_text(f"<div {attributes}>no</div>seen") == "seen"
+
+
+def test_drawings_give_their_texts():
+    drawing = "<svg><title/><title>no</title><defs><text>no</text></defs>no<path d='M0'/><g><text x=1>Sales <tspan>2020</tspan></text><text>Costs</text></g></svg>"
+    assert visible_text(f"<p>See {drawing} here") == "See Sales 2020 Costs here"
+    assert visible_text("<svg><foreignObject><div>inside</div></foreignObject><path><p>after") == "inside\n\nafter"
+
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "", "u"), (3, "<p", "u"), (3, "plain", "u")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text or str(r.text)) for r in page_texts(pages).collect()) == [(1, "None"), (2, ""), (3, "<p"), (3, "plain")]
