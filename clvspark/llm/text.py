@@ -1,12 +1,16 @@
 """Hashes of words and word runs for whole batches of texts; they run inside tasks.
 
 A word is a run of ASCII letters, digits, underscores and non-ASCII
-characters, with A-Z in lower case. All hashes have 64 bits.
+characters other than punctuation and blanks, with A-Z in lower case. In
+scripts that put no blanks between words, each character is a word, together
+with the marks on it. All hashes have 64 bits.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +30,14 @@ _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _VALUE[_UPPER] = _VALUE[97:123]
 _powers = {}
 
+_OUTSIDE, _LETTER, _ALONE, _MARK = range(4)
+#: Scripts without blanks between words: Thai to Myanmar, Khmer, Tai, Balinese, Javanese, Han, kana, Bopomofo, Yi.
+_UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x2FDF), (0x3005, 0x3007),
+    (0x3021, 0x3029), (0x3031, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF),
+)
+
 
 def _power(base: np.uint64, count: int) -> np.ndarray:
     """The first ``count`` powers of an odd number modulo 2**64, kept for the next batch."""
@@ -61,11 +73,56 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """What each code point is to a word."""
+    kinds = np.full(0x110000, _LETTER, np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] = _ALONE
+    for code in range(128, 0x20000):
+        kind = unicodedata.category(chr(code))
+        if kind[0] in "PZ" or kind == "Cc" or code in (0x200B, 0x2060, 0xFEFF):
+            kinds[code] = _OUTSIDE
+        elif kind[0] == "M":
+            kinds[code] = _MARK
+    return kinds
+
+
+def _word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are in words, and where a word begins right after another."""
+    inside = _IN_WORD[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if not len(leads):
+        return inside, leads
+    lead = data[leads].astype(np.int64)
+    length = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code, valid = lead & (0x7F >> length), lead < 0xF8
+    for i in (1, 2, 3):
+        more = length > i
+        byte = data[np.minimum(leads + i, len(data) - 1)]
+        valid &= ~more | (byte & 0xC0 == 0x80)
+        code = np.where(more, code << 6 | byte & 0x3F, code)
+    valid &= code < 0x110000
+    kinds = np.where(valid, _kinds()[np.where(valid, code, 0)], _LETTER)
+    for i in range(4):
+        inside[leads[(kinds == _OUTSIDE) & (length > i)] + i] = False
+    if not (kinds == _ALONE).any():
+        return inside, leads[:0]
+    kind = np.full(len(data), _LETTER, np.uint8)
+    kind[leads] = kinds
+    whole = np.flatnonzero((data & 0xC0 != 0x80) & (kind != _MARK))
+    alone = kind[whole] == _ALONE
+    begins = whole[alone | np.append(False, alone[:-1])]
+    return inside, begins[inside[begins] & (begins > 0) & inside[begins - 1]]
+
+
 def words_of(texts: list[bytes | None]) -> Words:
     data = np.frombuffer(b"\n".join([*(t or b"" for t in texts), b""]), np.uint8)
     sizes = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
-    inside = _IN_WORD[data].view(np.int8)
-    edges = np.flatnonzero(np.diff(inside, prepend=np.int8(0), append=np.int8(0)))
+    inside, begins = _word_bytes(data)
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
+    if len(begins):
+        edges = np.sort(np.concatenate([edges, begins, begins]))
     starts, ends = edges[::2], edges[1::2]
     return Words(data, np.cumsum(sizes) - sizes, starts, spans_hash(_VALUE[data], starts, ends))
 

@@ -14,6 +14,7 @@ from clvspark.llm.line_dedup import without_repeated_lines
 from clvspark.llm.packing import cutting_patterns, pack_documents
 from clvspark.llm.simhash_dedup import near_duplicates
 from clvspark.llm.span_dedup import without_repeated_spans
+from clvspark.llm.text import words_of
 from clvspark.llm.token_files import read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, size int, hash string"
@@ -118,6 +119,26 @@ def test_leaks_match_brute_force(spark):
     assert contained_items(table(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_words_end_at_any_punctuation_and_unspaced_characters_count_alone():
+    def hashes(text):
+        return words_of([text if isinstance(text, bytes) else text.encode()]).hashes.tolist()
+
+    assert hashes("«Qué»\u00a0dit—on… l’été") == hashes("Qué dit on l été") and len(hashes("Qué dit on l été")) == 5
+    assert hashes("中文abc。が𠀀x") == hashes("中 文 abc が 𠀀 x") and len(hashes("中文abc")) == 3
+    assert hashes("ที่นี่") == hashes("ที่ นี่") and len(hashes("한국어 말")) == 2
+    assert hashes("。—") == [] and len(hashes(b"a\xe4 b\xf0\x9f")) == 2
+
+
+def test_texts_without_blanks_are_found_inside_longer_ones(spark):
+    rng = np.random.default_rng(8)
+    made_up = ["".join(map(chr, rng.integers(first, last, 80))) for first, last in ((0x4E00, 0x9FFF), (0x3042, 0x3093), (0x0E01, 0x0E2E))]
+    texts = [(i, f"{made_up[i - 1][:30]}{made_up[i]}。{made_up[i - 2][:20]}") for i in range(3)]
+    bench = spark.createDataFrame(list(enumerate(made_up)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(table(spark, texts), bench).collect()} == {(i, i) for i in range(3)}
+    copies = table(spark, [*texts, (9, "前" * 3 + made_up[0] + "後" * 3)])
+    assert len({r.doc_id: r.text for r in without_repeated_spans(copies).collect()}[9]) <= 6 + 18
+
+
 def reference_fingerprint(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not w:
