@@ -16,12 +16,14 @@ from clvspark.llm.decontamination import contained_items
 from clvspark.llm.embedding_dedup import linked_vectors
 from clvspark.llm.html_text import page_texts
 from clvspark.llm.language import label_languages, learn_languages
+from clvspark.llm.license_scan import license_notices
 from clvspark.llm.line_dedup import without_repeated_lines
 from clvspark.llm.packing import pack_documents
 from clvspark.llm.quality import learn_quality, score_quality
 from clvspark.llm.simhash_dedup import near_duplicates
 from clvspark.llm.span_dedup import without_repeated_spans
 from clvspark.llm.token_files import read_token_files, write_token_files
+from clvspark.llm.whitening import whitened_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that visitors of each page see."""
     return page_texts(_table(spark, data_dir, "pages"))
+
+
+#: Notices that the corpus audit counts one by one, and their labels.
+AUDITED_NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names, where its audited notices stand, and how much of it is licence text."""
+    found = license_notices(_table(spark, data_dir, "documents"), AUDITED_NOTICES)
+    base = F.filter("finds", lambda f: f.kind == "phrase")
+    listed = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.flatten(F.transform(finds, lambda f: f.labels)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda f: f.word)).alias("first_word"), F.array_max(F.transform(base, lambda f: f.word)).alias("last_word"),
+        listed(base).alias("base_labels"), listed(F.col("finds")).alias("labels"), F.col("share").alias("score"), "finds",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 16 principal components, each scaled to a variance of 1."""
+    whitened = whitened_vectors(_table(spark, data_dir, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
