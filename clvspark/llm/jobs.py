@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clvspark.llm.decontamination import contained_items
 from clvspark.llm.embedding_dedup import linked_vectors
+from clvspark.llm.hard_negatives import hard_negatives
 from clvspark.llm.html_text import page_texts
 from clvspark.llm.language import label_languages, learn_languages
 from clvspark.llm.license_scan import license_notices
@@ -110,3 +111,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on its 16 principal components, each scaled to a variance of 1."""
     whitened = whitened_vectors(_table(spark, data_dir, "embeddings"), components=16)
     return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def contrastive_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five nearest same-label vectors of every hundredth id."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, least_percent=80, scale=256)
