@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clvspark.operators.partitioning import parallel
 from clvspark.schema import WORKBOOK_HEADERS
 from clvspark.sources import xlsx
-from clvspark.sources.xlsx import UnreadableWorkbook, parse_workbook
+from clvspark.sources.xlsx import UnreadableWorkbook, open_workbook
 
 # The decoder depends only on the standard library; shipping it by value lets
 # executors run it without the package being installed there.
@@ -80,7 +80,7 @@ def raw_cells(files: DataFrame, sheets: list[str] | None, batch_rows: int = 8192
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 try:
-                    names, rows = parse_workbook(contents[i].as_py(), WORKBOOK_HEADERS, wanted)
+                    names, rows = open_workbook(contents[i].as_py(), WORKBOOK_HEADERS, wanted)
                 except UnreadableWorkbook:
                     emit(path, "file", "unreadable", None, None, None, {})
                     continue

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
 
+from clvspark.schema import WORKBOOK_HEADERS
 from clvspark.sources.workbooks import ingest_workbooks
+from clvspark.sources.xlsx import UnreadableWorkbook, open_workbook
 
 HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -167,3 +170,42 @@ def test_of_equal_uploads_the_earliest_counts_in_a_stream(spark):
         lines, _, release = ingest_workbooks(files, ["Y"], order=order)
         assert [r.path for r in lines.collect()] == [kept]
         release()
+
+
+def _rewritten(book: bytes, old: bytes, new: bytes, compression=zipfile.ZIP_STORED) -> bytes:
+    """The same workbook with some XML replaced in all parts."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as source, zipfile.ZipFile(out, "w", compression) as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name).replace(old, new))
+    return out.getvalue()
+
+
+def test_memory_does_not_grow_with_rows():
+    def peak(rows: int) -> int:
+        book = make_workbook({"Y": [[i, "S", "mug", 2.0, 40000.5, 3.0, 7.0, "France"] for i in range(rows)]})
+        book = _rewritten(book, b"", b"", zipfile.ZIP_DEFLATED)
+        tracemalloc.start()
+        _, found = open_workbook(book, WORKBOOK_HEADERS, None)
+        assert sum(1 for _ in found) == rows
+        size = tracemalloc.get_traced_memory()[1] - len(book)
+        tracemalloc.stop()
+        return size
+
+    assert peak(20_000) < 1.2 * peak(2_000)
+
+
+def test_damage_in_the_last_row_shows_before_the_first():
+    """Workbooks broken on purpose: a text that doesn't exist, and XML that breaks off."""
+    book = make_workbook({"Y": [[i, "S", "mug", 2.0, 40000.5, 3.0, 7.0, "France"] for i in range(5_000)]})
+    for old, new in ((b'<c r="B5001" t="s"><v>', b'<c r="B5001" t="s"><v>99'), (b"</sheetData>", b"")):
+        with pytest.raises(UnreadableWorkbook):
+            open_workbook(_rewritten(book, old, new), WORKBOOK_HEADERS, ["Y"])
+
+
+def test_texts_in_runs_without_phonetic_hints():
+    book = make_workbook({"Y": [[1, "S", "mug", 2.0, 40000.5, 3.0, 7.0, ("inline", "France")]]})
+    book = _rewritten(book, b"<t>mug</t>", b"<r><t>m</t></r><r><t>ug</t></r><rPh><t>mag</t></rPh>")
+    _, rows = open_workbook(_rewritten(book, b"<is><t>France</t></is>", b"<is/>"), WORKBOOK_HEADERS, None)
+    ((_, _, cells),) = rows
+    assert (cells["description"], cells["country"]) == (("mug", None), ("", None))
