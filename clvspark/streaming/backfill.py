@@ -27,8 +27,8 @@ def _folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/streams/{name}-{uuid.uuid4().hex[:10]}"
 
 
-def landed_halves(table: DataFrame, arrival: str, landing: str) -> Iterator[None]:
-    """Write ``table`` below ``landing`` by arrival time; pause when half of the time span is there."""
+def landed(table: DataFrame, arrival: str, landing: str, runs: int = 2) -> Iterator[None]:
+    """Write ``table`` below ``landing`` in slices of arrival time; pause ``runs`` times, at equal shares of the time span."""
     low, high = table.agg(F.min(arrival), F.max(arrival)).first()
     if low is None:
         table.write.parquet(f"{landing}/slice=0")
@@ -40,14 +40,14 @@ def landed_halves(table: DataFrame, arrival: str, landing: str) -> Iterator[None
         if k < SLICES - 1:
             rows = rows.where(F.col(arrival) < F.lit(edges[k + 1]))
         rows.write.parquet(f"{landing}/slice={k}")
-        if k in (SLICES // 2 - 1, SLICES - 1):
+        if (k + 1) * runs % SLICES == 0:
             yield
 
 
 def _backfill_lines(spark: SparkSession, data_dir: str, name: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     folder = _folder(spark, name)
     lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
-    for _ in landed_halves(lines, "loaded_at", f"{folder}/landing"):
+    for _ in landed(lines, "loaded_at", f"{folder}/landing"):
         stream = line_streams.read_line_stream(spark, f"{folder}/landing/*", FILES_PER_TRIGGER)
         start(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/table"
@@ -74,11 +74,15 @@ def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed lines of one sheet of every uploaded workbook, taken in as files arrive."""
+    """Typed lines of one sheet of every uploaded workbook, taken in as files arrive.
+
+    The stream takes all that is new as one batch, so that of equal files the first
+    uploaded counts, in whatever order the files were written.
+    """
     folder = _folder(spark, "uploads")
     files = spark.read.parquet(f"{data_dir}/workbook_files.parquet")
-    for _ in landed_halves(files, "modified_at", f"{folder}/landing"):
-        uploads = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(f"{folder}/landing/*")
+    for _ in landed(files, "modified_at", f"{folder}/landing", runs=SLICES // 2):
+        uploads = spark.readStream.schema(files.schema).parquet(f"{folder}/landing/*")
         upload_streams.start_workbook_ingest(
             uploads, "Year 2009-2010", f"{folder}/lines", f"{folder}/quarantine", f"{folder}/registry", f"{folder}/checkpoint"
         ).awaitTermination()

@@ -57,52 +57,37 @@ def start_customer_state(
     ``read_customer_totals`` and ``read_customer_activity`` read the present
     state from ``folder`` at any time, also between two micro-batches.
 
-    Each micro-batch aggregates its own clean lines per (customer, invoice) and
-    overwrites ``partials/batch_id=<id>``. Then it writes a new state of those
-    customers whose lines it holds, from their partial sums, to
-    ``customers/batch_id=<id>``. A replayed batch rewrites the same folders, so
-    no line counts twice. The folders grow with invoices, not with lines.
+    Spark's state store keeps the sums of each customer and the invoices seen,
+    by key, so a micro-batch reads and changes only the state of the customers
+    whose lines it holds. Their new sums go to ``customers/batch_id=<id>``. A
+    replayed batch starts from the state before it and rewrites the same
+    folder, so no line counts twice.
+
+    The state grows with customers and invoices. Beyond what executors hold in
+    memory, let the session keep it on disk: set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
     """
-    partials, customers = f"{folder}/partials", f"{folder}/customers"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("customer_id", "invoice")
-            .agg(
-                F.sum("quantity").alias("units"),
-                F.sum(money(F.col("line_total"))).alias("amount"),
-                F.min("invoice_ts").alias("first_ts"),
-                F.max("invoice_ts").alias("last_ts"),
-            )
-            .write.mode("overwrite")
-            .parquet(f"{partials}/batch_id={batch_id}")
-        )
-        spark = batch.sparkSession
-        known = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
-        touched = known.where(F.col("batch_id") == batch_id).select("customer_id").distinct()
-        state = _customer_state(known.join(touched, "customer_id", "left_semi"))
-        state.write.mode("overwrite").parquet(f"{customers}/batch_id={batch_id}")
-
-    writer = clean_historical(lines).writeStream.foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now, processing_time).start()
-
-
-def _customer_state(partials: DataFrame) -> DataFrame:
-    """First and last purchase, invoices, units and revenue per customer."""
-    per_invoice = partials.groupBy("customer_id", "invoice").agg(
-        F.sum("units").alias("units"),
-        F.sum("amount").alias("amount"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+    clean = clean_historical(lines)
+    sums = clean.select(
+        "customer_id", "quantity", money(F.col("line_total")).alias("amount"), "invoice_ts", F.lit(0).cast("long").alias("new_invoices")
     )
-    return per_invoice.groupBy("customer_id").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.count(F.col("invoice")).cast("bigint").alias("invoices"),
-        F.sum("units").cast("double").alias("units"),
+    invoices = clean.select("customer_id", "invoice").dropDuplicates().select(
+        "customer_id", *(F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in ("quantity", "amount", "invoice_ts")), F.lit(1).cast("long").alias("new_invoices")
+    )
+    state = sums.unionByName(invoices).groupBy("customer_id").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.sum("new_invoices").alias("invoices"),
+        F.sum("quantity").alias("units"),
         F.sum("amount").cast("double").alias("revenue"),
     )
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/customers/batch_id={batch_id}")
+
+    writer = state.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _start(writer, checkpoint, available_now, processing_time).start()
+
 
 def read_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """First and last purchase, invoices, units and revenue per customer, as of the last micro-batch."""

@@ -72,3 +72,19 @@ def test_customer_tables_are_current_between_batches_and_after_a_replay(spark, h
     assert _totals(spark, state) == _expected(spark, rows)
     activity = {r["customer_id"]: r for r in streams.read_customer_activity(spark, state).collect()}
     assert activity[3]["first_ts"] == dt.datetime(2011, 3, 1, 10) and activity[3]["last_ts"] == dt.datetime(2011, 11, 29, 10)
+
+
+def test_a_batch_touches_only_the_state_of_its_customers(spark):
+    root = tempfile.mkdtemp(prefix="clvspark-stream-")
+    bought = dt.datetime(2011, 1, 5, 9)
+    line = lambda invoice, customer: (invoice, "S1", "mug", 3.0, bought, 5.0, customer, "France", bought)
+    state, checkpoint = f"{root}/state", f"{root}/checkpoint"
+    changed = []
+    for k, rows in enumerate(([line(str(c), c) for c in range(500)], [line("0", 0), line("new", 0), line("new", 0)])):
+        _land(spark, rows, f"{root}/landing/chunk_{k}")
+        query = streams.start_customer_state(streams.read_line_stream(spark, f"{root}/landing/*"), state, checkpoint)
+        query.awaitTermination()
+        changed.append({o["operatorName"]: (o["numRowsUpdated"], o["numRowsTotal"]) for p in query.recentProgress if p["numInputRows"] for o in p["stateOperators"]})
+    assert changed == [{"stateStoreSave": (500, 500), "dedupe": (500, 500)}, {"stateStoreSave": (1, 500), "dedupe": (1, 501)}]
+    assert spark.read.parquet(f"{state}/customers/batch_id=1").count() == 1
+    assert _totals(spark, state)[0] == (2, 12.0, 60.0)
