@@ -46,6 +46,15 @@ def log_alive_odds(r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column:
     )
 
 
+def probability_alive(r, alpha, a, b, x, tx, T) -> Column:
+    """Probability that a customer hasn't dropped out yet; 1 without repeat purchases.
+
+    Written with the log-odds, so it stays between 0 and 1 for any number of purchases.
+    """
+    x, tx, T = _col(x).cast("double"), _col(tx), _col(T)
+    return F.when(x > 0, F.exp(-_log1p_exp(log_alive_odds(r, alpha, a, b, x, tx, T)))).otherwise(F.lit(1.0))
+
+
 def _log1p_exp(v: Column) -> Column:
     """ln(1 + e^v) without overflow."""
     return F.greatest(v, F.lit(0.0)) + F.log1p(F.exp(-F.abs(v)))

@@ -18,9 +18,11 @@ from clvspark.models.records import PurchaseModel, SpendModel
 from clvspark.operators import cleaning, outliers, profiling, ranking, segments
 from clvspark.operators.customers import customer_totals as _customer_totals
 from clvspark.operators.customers import customer_cohorts, repeat_rates
+from clvspark.operators.customers import entry_products as _entry_products
 from clvspark.operators.customers import lifetime_summary as summarise_customers
+from clvspark.operators.returns import net_of_returns
 from clvspark.operators.validation import validate_summaries
-from clvspark.plans import historical, partner, predictive
+from clvspark.plans import historical, holdout, partner, predictive
 from clvspark.sources.tables import read_invoice_lines, read_summaries, read_workbook_files
 from clvspark.sources.workbooks import ingest_workbooks
 from clvspark.workspace import table_path, write_table
@@ -28,6 +30,9 @@ from clvspark.workspace import table_path, write_table
 # The shop's analysis date: two days after the last sale in the export.
 ANALYSIS_DATE = dt.datetime(2011, 12, 11)
 
+# Twelve weeks before the analysis date: what was known then is judged by what customers did since.
+HOLDOUT_START = ANALYSIS_DATE - dt.timedelta(weeks=12)
+
 # Parameters of the purchase and spend models fitted earlier and kept for scoring.
 STORED_PURCHASE_MODEL = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
 STORED_SPEND_MODEL = SpendModel(p=6.25, q=3.74, v=15.44)
@@ -533,3 +538,31 @@ def cap_outliers_both_ends(spark, data_dir):
     lines = _lines(spark, data_dir)
     fences = outliers.outlier_fences(lines, predictive.CAPPED_COLUMNS)
     return outliers.cap_upper(lines, fences, flag_suffix="_capped", lower=True)
+
+
+def entry_products(spark, data_dir):
+    """Per product in first purchases: customers it brought, repeat buyers among them, and their later spending."""
+    return _entry_products(cleaning.clean_historical(_lines(spark, data_dir)))
+
+
+def sales_net_of_returns(spark, data_dir):
+    """Every cleaned sale with the units that came back and the amount the customer kept."""
+    return net_of_returns(_lines(spark, data_dir))
+
+
+def churn_risk(spark, data_dir):
+    """Every summary customer with the probability of still being one, under the model fitted to all of them."""
+    summary = lifetime_summary(spark, data_dir)
+    model = fit_bgnbd(summary)
+    predictive.record_models(spark, model, None, table_path(spark, "churn_models"))
+    return summary.withColumn("probability_alive", model.probability_alive())
+
+
+def model_holdout_check(spark, data_dir):
+    """Purchases forecast for the last twelve weeks from the lines before them, beside the real ones."""
+    return holdout.holdout_forecasts(_lines(spark, data_dir), HOLDOUT_START, weeks=12)
+
+
+def clv_backtest(spark, data_dir):
+    """What the segments of both value analyses, made twelve weeks ago, have bought since."""
+    return holdout.segment_backtest(_lines(spark, data_dir), HOLDOUT_START, weeks=12)

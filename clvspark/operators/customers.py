@@ -158,3 +158,28 @@ def customer_cohorts(clean_lines: DataFrame) -> DataFrame:
         F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
         "months_since", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"), "revenue",
     )
+
+
+def entry_products(clean_lines: DataFrame) -> DataFrame:
+    """Per product in customers' first purchases: the customers it brought and what became of them.
+
+    A first purchase is all of a customer's lines at their earliest time. Per
+    ``stock_code``: ``customers``, those with more than one invoice
+    (``repeat_customers``, ``repeat_rate``) and ``later_revenue``, what they
+    spent after the first purchase on any product. A customer counts in full
+    for each product of the first purchase, and once however often it is in it.
+    """
+    visits = clean_lines.groupBy("customer_id", "invoice_ts").agg(
+        F.min("invoice").alias("low"), F.max("invoice").alias("high"), F.sum(money(F.col("line_total"))).alias("amount"),
+        F.collect_set("stock_code").alias("products"),
+    )
+    customers = visits.groupBy("customer_id").agg(
+        (F.min("low") < F.max("high")).alias("repeat"), F.sum("amount").alias("total"), F.min_by(F.struct("products", "amount"), "invoice_ts").alias("first")
+    )
+    brought = customers.select(F.explode("first.products").alias("stock_code"), "repeat", (F.col("total") - F.col("first.amount")).alias("later"))
+    return brought.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if("repeat").alias("repeat_customers"),
+        (F.count_if("repeat") / F.count(F.lit(1))).alias("repeat_rate"),
+        F.sum("later").cast("double").alias("later_revenue"),
+    )
