@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clvspark.functions import series as _series
-from clvspark.functions.series import hyp2f1, power_series, terms_needed
+from clvspark.functions.series import hyp2f1, hyp2f1_over_time, power_series, terms_needed
 
 # The series UDF needs only numpy and pandas on the executors; shipping its
 # module by value spares installing this package there.
@@ -93,6 +93,21 @@ def log_likelihood(r: float, alpha: float, a: float, b: float, x: Column, tx: Co
     return count_part + log_likelihood_time_part(r, alpha, a, b, x, tx, T)
 
 
+def _purchases_if_alive(a: float, c: Column, z: Column, series: Column) -> Column:
+    return c / F.lit(a - 1.0) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * series)
+
+
+def expected_purchases_over_time(r: float, alpha: float, a: float, b: float, times: list[float], x, tx, T) -> Column:
+    """``expected_purchases`` for every one of ``times``, as an array; each above 0."""
+    if abs(a - 1.0) <= 1e-8:
+        return F.array(*(expected_purchases(r, alpha, a, b, t, x, tx, T) for t in times))
+    c, age = F.lit(a + b - 1.0) + _col(x).cast("double"), F.lit(alpha) + _col(T)
+    series = hyp2f1_over_time(a + b - 1.0 - r, a - 1.0, c, age, times, c_min=a + b - 1.0)
+    alive = probability_alive(r, alpha, a, b, x, tx, T)
+    each = F.arrays_zip(F.array(*(F.lit(float(t)) for t in times)).alias("t"), series.alias("s"))
+    return F.transform(each, lambda e: _purchases_if_alive(a, c, e["t"] / (age + e["t"]), e["s"]) * alive)
+
+
 def expected_purchases(r: float, alpha: float, a: float, b: float, t, x, tx, T) -> Column:
     """Expected purchases in (T, T + t] given the customer's history.
 
@@ -110,7 +125,7 @@ def expected_purchases(r: float, alpha: float, a: float, b: float, t, x, tx, T)
     ).otherwise(F.lit(0.0))
     if abs(a - 1.0) > 1e-8:
         series = hyp2f1(a + b - 1.0 - r, a - 1.0, c, z, c_min=a + b - 1.0)
-        core = c / F.lit(a - 1.0) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * series)
+        core = _purchases_if_alive(a, c, z, series)
     else:
         # Limit a -> 1: c * (-ln(1-z) - sum_k (A)_k z^k / ((c)_k k)), A = b - r.
         big_a = b - r

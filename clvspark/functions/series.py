@@ -87,3 +87,20 @@ def hyp2f1(a: float, b: float, c: Column, z: Column, c_min: float) -> Column:
         return pd.Series(hyp2f1_values(a, b, cs.to_numpy(), zs.to_numpy(), growth))
 
     return series(c, z)
+
+
+def hyp2f1_over_time(a: float, b: float, c: Column, age: Column, times: list[float], c_min: float) -> Column:
+    """2F1(a, b; c; t / (age + t)) for every one of ``times``, as one array per row.
+
+    All times of a row travel to Python and back as a single row.
+    """
+    growth = a + b - c_min - 1.0
+    steps = np.array(times, dtype=float)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def series(cs: pd.Series, ages: pd.Series) -> pd.Series:
+        z = steps / (ages.to_numpy()[:, None] + steps)
+        values = hyp2f1_values(a, b, np.repeat(cs.to_numpy(), len(steps)), z.ravel(), growth)
+        return pd.Series(list(values.reshape(z.shape)))
+
+    return series(c, age)

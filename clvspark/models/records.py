@@ -26,6 +26,9 @@ class PurchaseModel:
     def expected_purchases(self, t, x="frequency", tx="recency", T="tenure") -> Column:
         return bgnbd.expected_purchases(self.r, self.alpha, self.a, self.b, t, x, tx, T)
 
+    def expected_purchases_over_time(self, times: list[float], x="frequency", tx="recency", T="tenure") -> Column:
+        return bgnbd.expected_purchases_over_time(self.r, self.alpha, self.a, self.b, times, x, tx, T)
+
     def probability_alive(self, x="frequency", tx="recency", T="tenure") -> Column:
         return bgnbd.probability_alive(self.r, self.alpha, self.a, self.b, x, tx, T)
 

@@ -185,6 +185,42 @@ def exact_quantiles(
         counts.release()
 
 
+def selected_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10000) -> list[float | None]:
+    """The same values as ``exact_quantiles``, for a column with nearly as many distinct values as rows.
+
+    A sketch first tells between which values each percentile must lie. Then
+    only the values in these ranges are shuffled and ordered, about
+    ``4 / accuracy`` of the rows per percentile; all between two ranges are
+    only counted. ``df`` is read twice, so it should be cached or stored.
+    """
+    value = F.col(column).cast("double")
+    rows = df.select(value.alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    around = [min(max(p + side / accuracy, 0.0), 1.0) for p in probs for side in (-2, 2)]
+    bounds = approx_quantiles(rows, ["value"], around, accuracy)["value"]
+    if bounds[0] is None:
+        return [None] * len(probs)
+    ranges = sorted(zip(bounds[::2], bounds[1::2]))
+    near, below = F.lit(False), F.lit(0)
+    for low, high in ranges:
+        near = near | F.col("value").between(low, high)
+        below = below + (F.col("value") > high).cast("int")
+    held = rows.select("value", near.alias("near"), below.alias("below")).groupBy(
+        "near", "below", F.when(F.col("near"), F.col("value")).alias("own")
+    ).agg(F.min("value").alias("least"), F.max("value").alias("most"), F.count(F.lit(1)).alias("cnt"))
+    # All rows between two ranges stand at their least and greatest value, the neighbours of the ranges.
+    ends = F.array(F.struct(F.col("least").alias("value"), F.lit(1).cast("long").alias("cnt")), F.struct(F.col("most").alias("value"), (F.col("cnt") - 1).alias("cnt")))
+    counts = held.select(F.inline(ends)).where("cnt > 0")
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (
+        counts.select(F.lit(column).alias("key"), "value", "cnt").repartitionByRange(n_parts, "value")
+        .withColumn("part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        return quantiles_from_counts(ranged, [column], probs)[column]
+    finally:
+        ranged.unpersist()
+
+
 def approx_quantiles(
     df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10000
 ) -> dict[str, list[float | None]]:

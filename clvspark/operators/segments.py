@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvspark.operators.quantiles import approx_quantiles, exact_quantiles
+from clvspark.operators.quantiles import approx_quantiles, selected_quantiles
 
 LABELS = ("D", "C", "B", "A")  # lowest quartile first
 
@@ -14,7 +14,7 @@ def quartile_edges(df: DataFrame, value: str, method: str = "exact", accuracy: i
     """Edges at percentiles 0, 0.25, 0.5, 0.75 and 1 of the non-null values."""
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     if method == "exact":
-        return exact_quantiles(df, [value], probs)[value]
+        return selected_quantiles(df, value, probs)
     if method == "approx":
         return approx_quantiles(df, [value], probs, accuracy)[value]
     raise ValueError(f"unknown method {method!r}")

@@ -118,38 +118,39 @@ def predictive_clv(
 ) -> DataFrame:
     """Predictive CLV per repeat customer with quartile segments.
 
-    Fits both models on the written lifetime summary unless fitted models are
+    Fits both models on the written and cached lifetime summary unless fitted models are
     given, records the parameters used, scores, segments and writes the table.
     """
     spark = lines.sparkSession
-    summary = build_lifetime_summary(lines, as_of, output_dir, table=f"{table}_summary")
-    if purchase_model is None and spend_model is None:
-        purchases, spend = fit_both(summary, summary)
-    else:
-        purchases = purchase_model or fit_bgnbd(summary)
-        spend = spend_model or fit_gamma_gamma(summary)
-    record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
-    return score_and_segment(
-        summary, purchases, spend, months, discount_rate,
-        table_path(spark, table, output_dir), segments,
-    )
+    summary = build_lifetime_summary(lines, as_of, output_dir, table=f"{table}_summary").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if purchase_model is None and spend_model is None:
+            purchases, spend = fit_both(summary, summary)
+        else:
+            purchases = purchase_model or fit_bgnbd(summary)
+            spend = spend_model or fit_gamma_gamma(summary)
+        record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
+        return score_and_segment(
+            summary, purchases, spend, months, discount_rate,
+            table_path(spark, table, output_dir), segments,
+        )
+    finally:
+        summary.unpersist()
 
 
 def purchase_totals(summary: DataFrame, purchases: PurchaseModel, horizons: list[int]) -> DataFrame:
     """Total expected purchases over all customers, one row per horizon in weeks.
 
-    Each customer row is expanded to the horizons in-stream and folded back by
-    the partial aggregation, so only one row per horizon per task is shuffled.
+    Customers with equal purchase histories are forecast once, for all
+    horizons together. Only one row per horizon and task is shuffled after that.
     """
-    expanded = summary.select(
-        "frequency", "recency", "tenure",
-        F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_weeks"),
-    )
-    return (
-        expanded.groupBy("horizon_weeks")
-        .agg(F.sum(purchases.expected_purchases(F.col("horizon_weeks").cast("double"))).alias("expected_purchases"))
-        .select(F.col("horizon_weeks").cast("int"), "expected_purchases")
+    histories = summary.groupBy("frequency", "recency", "tenure").agg(F.count(F.lit(1)).alias("customers"))
+    forecast = purchases.expected_purchases_over_time([float(h) for h in horizons])
+    weeks = F.array(*(F.lit(h) for h in horizons))
+    each = histories.select("customers", forecast.alias("forecast")).select(
+        "customers", F.inline(F.arrays_zip(weeks.alias("horizon_weeks"), F.col("forecast").alias("purchases")))
     )
+    return each.groupBy("horizon_weeks").agg(F.sum(F.col("purchases") * F.col("customers")).alias("expected_purchases"))
 
 
 def frequency_calibration(summary: DataFrame, purchases: PurchaseModel, max_count: int = 6) -> DataFrame:

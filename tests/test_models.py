@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from clvspark.functions import bgnbd, gamma_gamma
 from clvspark.functions.clv import discounted_value
 from clvspark.models.records import PurchaseModel, SpendModel
+from clvspark.plans.predictive import purchase_totals
 
 R, ALPHA, A, B = 0.243, 4.414, 0.793, 2.426
 P, Q, V = 6.25, 3.74, 15.44
@@ -103,3 +104,30 @@ def test_spend_without_repeat_purchases_is_population_mean(spark):
     assert [r["s"] for r in rows] == pytest.approx([P * V / (Q - 1)] * 2)
     none = df.select(SpendModel(P, 0.9, V).expected_spend().alias("s")).collect()
     assert [r["s"] for r in none] == [None, None]
+
+
+@pytest.mark.parametrize("a", [0.793, 1.0, 1.4])
+def test_forecast_totals_equal_the_sum_over_customers(spark, a):
+    model = PurchaseModel(r=0.243, alpha=4.414, a=a, b=2.426)
+    rows = [(2, 3.0, 20.0)] * 50 + [(7, 11.0, 12.0), (900, 50.0, 51.0)]
+    summary = spark.createDataFrame(rows, "frequency long, recency double, tenure double")
+    totals = {r.horizon_weeks: r.expected_purchases for r in purchase_totals(summary, model, [1, 12, 52]).collect()}
+    one_by_one = summary.agg(*(F.sum(model.expected_purchases(float(t))).alias(str(t)) for t in totals)).first()
+    assert totals == pytest.approx({t: one_by_one[str(t)] for t in totals}, rel=1e-12)
+
+
+def test_equal_histories_are_forecast_once(spark, monkeypatch):
+    forecast = spark.sparkContext.accumulator(0)
+
+    def counted(self, times, **columns):
+        @F.udf("array<double>")
+        def count(x):
+            forecast.add(1)
+            return [float(x)] * len(times)
+
+        return count("frequency")
+
+    monkeypatch.setattr(PurchaseModel, "expected_purchases_over_time", counted)
+    summary = spark.createDataFrame([(2, 3.0, 20.0)] * 50 + [(7, 11.0, 12.0)], "frequency long, recency double, tenure double")
+    assert {tuple(r) for r in purchase_totals(summary, PurchaseModel(1, 1, 1, 1), [1, 2]).collect()} == {(1, 107.0), (2, 107.0)}
+    assert forecast.value == 2

@@ -1,10 +1,12 @@
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clvspark.operators import quantiles
 from clvspark.operators.outliers import cap_upper, outlier_fences
-from clvspark.operators.quantiles import exact_quantiles
+from clvspark.operators.quantiles import exact_quantiles, selected_quantiles
 from clvspark.operators.segments import quantile_segments
 
 
@@ -93,3 +95,21 @@ def test_exact_quantiles_ignore_null_and_nan(spark):
     assert exact_quantiles(df, ["a"], [0.5])["a"] == [2.0]
     empty = df.where(F.col("a") > 10)
     assert exact_quantiles(empty, ["a"], [0.5])["a"] == [None]
+
+
+@pytest.mark.parametrize("rows, accuracy", [(1, 10_000), (6, 10_000), (37, 10_000), (5_000, 100), (20_000, 1_000)])
+def test_selected_quantiles_equal_numpy(spark, rows, accuracy):
+    draw = np.random.default_rng(rows)
+    values = np.where(draw.random(rows) < 0.3, 7.0, draw.lognormal(2, 2, rows))  # a third of the rows tie
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double").repartition(13)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    assert np.allclose(selected_quantiles(df, "v", probs, accuracy), np.quantile(values, probs), rtol=1e-12)
+
+
+def test_only_values_near_an_edge_are_ordered(spark, monkeypatch):
+    seen = []
+    ordered = quantiles.quantiles_from_counts
+    monkeypatch.setattr(quantiles, "quantiles_from_counts", lambda counts, *rest: seen.append(counts.count()) or ordered(counts, *rest))
+    df = spark.range(200_000).select(F.col("id").cast("double").alias("v"))
+    assert selected_quantiles(df, "v", [0.25, 0.5]) == [49_999.75, 99_999.5]
+    assert seen[0] < 500
