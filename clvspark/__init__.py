@@ -6,6 +6,8 @@ Gamma-Gamma spend model with distributed aggregations, forecast purchases and
 discounted value, then rank and segment customers.
 """
 
+__version__ = "0.3.0"
+
 from clvspark.schema import INVOICE_LINE_COLUMNS, INVOICE_LINE_SCHEMA, SUMMARY_SCHEMA
 
 __all__ = ["INVOICE_LINE_COLUMNS", "INVOICE_LINE_SCHEMA", "SUMMARY_SCHEMA"]

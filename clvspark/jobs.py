@@ -25,7 +25,7 @@ from clvspark.operators.validation import validate_summaries
 from clvspark.plans import historical, holdout, partner, predictive
 from clvspark.sources.tables import read_invoice_lines, read_summaries, read_workbook_files
 from clvspark.sources.workbooks import ingest_workbooks
-from clvspark.workspace import table_path, write_table
+from clvspark.workspace import read_built_from, source_id, table_path, write_table
 
 # The shop's analysis date: two days after the last sale in the export.
 ANALYSIS_DATE = dt.datetime(2011, 12, 11)
@@ -49,6 +49,18 @@ def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summaries(spark, f"{data_dir}/lifetime_summaries.parquet")
 
 
+def _lines_id(spark: SparkSession, data_dir: str) -> str:
+    """Names the present lines and the settings of the jobs that make customer tables from them."""
+    stored = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
+    return source_id(stored, ANALYSIS_DATE, STORED_PURCHASE_MODEL, STORED_SPEND_MODEL)
+
+
+def _customers(spark: SparkSession, data_dir: str, table: str, job) -> DataFrame:
+    """The customer table that ``job`` made from the present lines before, or else makes now."""
+    known = read_built_from(spark, table, _lines_id(spark, data_dir))
+    return job(spark, data_dir) if known is None else known
+
+
 # Cleaning -------------------------------------------------------------------
 
 
@@ -205,7 +217,7 @@ def repeat_customers(spark, data_dir):
 
 def historical_clv(spark, data_dir):
     """Historical CLV per customer with quartile segments, written as a table."""
-    return historical.historical_clv(_lines(spark, data_dir))
+    return historical.historical_clv(_lines(spark, data_dir), source=_lines_id(spark, data_dir))
 
 
 def approx_historical_segments(spark, data_dir):
@@ -218,7 +230,7 @@ def approx_historical_segments(spark, data_dir):
 
 def historical_clv_segment_report(spark, data_dir):
     """Customers, mean and total of every measure per historical segment."""
-    return segments.segment_report(historical_clv(spark, data_dir), historical.HISTORICAL_MEASURES)
+    return segments.segment_report(_customers(spark, data_dir, "historical_clv", historical_clv), historical.HISTORICAL_MEASURES)
 
 
 def _cltv_order():
@@ -231,18 +243,18 @@ def _cltv_reverse():
 
 def rank_customers_by_cltv(spark, data_dir):
     """Every customer ranked by historical CLV, highest first."""
-    return ranking.rank_all(historical_clv(spark, data_dir).select("customer_id", "cltv"), _cltv_order())
+    return ranking.rank_all(_customers(spark, data_dir, "historical_clv", historical_clv).select("customer_id", "cltv"), _cltv_order())
 
 
 def top_customers_by_cltv(spark, data_dir):
     """The five customers with the highest historical CLV."""
-    table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
+    table = _customers(spark, data_dir, "historical_clv", historical_clv).select("customer_id", "cltv", "segment")
     return ranking.top_k(table, _cltv_order(), 5)
 
 
 def bottom_customers_by_cltv(spark, data_dir):
     """The five customers at the bottom of the historical CLV ranking."""
-    table = historical_clv(spark, data_dir).select("customer_id", "cltv", "segment")
+    table = _customers(spark, data_dir, "historical_clv", historical_clv).select("customer_id", "cltv", "segment")
     return ranking.bottom_k(table, _cltv_order(), _cltv_reverse(), 5)
 
 
@@ -327,6 +339,7 @@ def predictive_clv_fixed_models(spark, data_dir):
         purchase_model=STORED_PURCHASE_MODEL,
         spend_model=STORED_SPEND_MODEL,
         table="predictive_clv_fixed",
+        source=_lines_id(spark, data_dir),
     )
 
 
@@ -349,7 +362,7 @@ def _clv_order():
 
 def top_expected_buyers_week(spark, data_dir):
     """The ten customers expected to buy most often next week."""
-    table = predictive_clv_fixed_models(spark, data_dir)
+    table = _customers(spark, data_dir, "predictive_clv_fixed", predictive_clv_fixed_models)
     order = [F.col("expected_purc_1_week").desc_nulls_last(), F.col("customer_id").asc()]
     return ranking.top_k(
         table.select("customer_id", "expected_purc_1_week", "clv", "segment"), order, 10
@@ -358,7 +371,7 @@ def top_expected_buyers_week(spark, data_dir):
 
 def top_expected_spenders(spark, data_dir):
     """The ten customers with the highest expected spend per purchase."""
-    table = predictive_clv_fixed_models(spark, data_dir)
+    table = _customers(spark, data_dir, "predictive_clv_fixed", predictive_clv_fixed_models)
     order = [F.col("expected_average_profit").desc_nulls_last(), F.col("customer_id").asc()]
     return ranking.top_k(
         table.select("customer_id", "expected_average_profit", "clv", "segment"), order, 10
@@ -367,14 +380,14 @@ def top_expected_spenders(spark, data_dir):
 
 def top_customers_by_clv(spark, data_dir):
     """The fifty customers with the highest three-month discounted CLV."""
-    table = predictive_clv_fixed_models(spark, data_dir)
+    table = _customers(spark, data_dir, "predictive_clv_fixed", predictive_clv_fixed_models)
     return ranking.top_k(table.select("customer_id", "clv", "segment"), _clv_order(), 50)
 
 
 def historical_vs_predictive_segments(spark, data_dir):
     """Customers per pair of historical and predictive segment."""
-    hist = historical_clv(spark, data_dir)
-    pred = predictive_clv_fixed_models(spark, data_dir)
+    hist = _customers(spark, data_dir, "historical_clv", historical_clv)
+    pred = _customers(spark, data_dir, "predictive_clv_fixed", predictive_clv_fixed_models)
     return segments.segment_crosstab(
         hist, pred, "customer_id", "historical_segment", "predictive_segment"
     )
@@ -406,12 +419,12 @@ def gamma_gamma_fit(spark, data_dir):
 
 def predictive_clv(spark, data_dir):
     """End-to-end predictive CLV with both models fitted, written as a table."""
-    return predictive.predictive_clv(_lines(spark, data_dir), as_of=ANALYSIS_DATE)
+    return predictive.predictive_clv(_lines(spark, data_dir), as_of=ANALYSIS_DATE, source=_lines_id(spark, data_dir))
 
 
 def predictive_clv_segment_report(spark, data_dir):
     """Customers, mean and total of every measure per predictive segment."""
-    return segments.segment_report(predictive_clv(spark, data_dir), predictive.PREDICTIVE_MEASURES)
+    return segments.segment_report(_customers(spark, data_dir, "predictive_clv", predictive_clv), predictive.PREDICTIVE_MEASURES)
 
 
 # Partner summaries ------------------------------------------------------------------------

@@ -65,12 +65,14 @@ def historical_clv(
     segments: str = "exact",
     output_dir: str | None = None,
     table: str = "historical_clv",
+    source: str | None = None,
 ) -> DataFrame:
     """Per-customer historical CLV with quartile segments A (highest) to D.
 
     Writes the customer table and returns it read back. ``segments="approx"``
     uses approximate quartile edges for customer bases too large for exact
-    percentiles.
+    percentiles. ``source`` names what the lines are, for later readers of the
+    table.
     """
     spark = lines.sparkSession
     # One pass over the lines: the population counts, the values and the
@@ -79,6 +81,6 @@ def historical_clv(
     try:
         values = historical_values(totals, profit)
         segmented = quantile_segments(values, "cltv", method=segments)
-        return write_table(segmented, table_path(spark, table, output_dir))
+        return write_table(segmented, table_path(spark, table, output_dir), source=source)
     finally:
         totals.unpersist()

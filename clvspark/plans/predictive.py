@@ -93,6 +93,7 @@ def score_and_segment(
     path: str,
     segments: str = "exact",
     strict: bool = True,
+    source: str | None = None,
 ) -> DataFrame:
     """Score every summary customer, add clv quartile segments, write the table."""
     scored = with_forecasts(parallel(summary), purchases, spend, months, discount_rate).persist(
@@ -100,7 +101,7 @@ def score_and_segment(
     )
     try:
         segmented = quantile_segments(scored, "clv", method=segments, strict=strict)
-        return write_table(segmented, path)
+        return write_table(segmented, path, source=source)
     finally:
         scored.unpersist()
 
@@ -115,11 +116,13 @@ def predictive_clv(
     output_dir: str | None = None,
     segments: str = "exact",
     table: str = "predictive_clv",
+    source: str | None = None,
 ) -> DataFrame:
     """Predictive CLV per repeat customer with quartile segments.
 
     Fits both models on the written and cached lifetime summary unless fitted models are
     given, records the parameters used, scores, segments and writes the table.
+    ``source`` names what the lines are, for later readers of the table.
     """
     spark = lines.sparkSession
     summary = build_lifetime_summary(lines, as_of, output_dir, table=f"{table}_summary").persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,7 +135,7 @@ def predictive_clv(
         record_models(spark, purchases, spend, table_path(spark, f"{table}_models", output_dir))
         return score_and_segment(
             summary, purchases, spend, months, discount_rate,
-            table_path(spark, table, output_dir), segments,
+            table_path(spark, table, output_dir), segments, source=source,
         )
     finally:
         summary.unpersist()

@@ -9,9 +9,17 @@ unless the caller names another one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clvspark import __version__
+
+
+#: Prefix of the empty file in a run's folder that tells what the run was made from; readers skip it.
+_SOURCE_MARK = "_source-"
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
@@ -71,18 +79,39 @@ def read_latest(spark: SparkSession, name: str, root: str | None = None) -> Data
     return spark.read.parquet(f"{folder}/{max(runs)}")
 
 
+def source_id(table: DataFrame, *settings) -> str:
+    """A name for what a result is made from: the stored files of ``table``, the settings and this library's version.
+
+    Files count by path, size and time of change; their rows aren't read.
+    """
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()
+    return hashlib.sha256(repr((tuple(state), settings, __version__)).encode()).hexdigest()[:32]
+
+
+def read_built_from(spark: SparkSession, name: str, source: str, root: str | None = None) -> DataFrame | None:
+    """The newest run of the named table that was made from ``source``, if there is one."""
+    store, runs = _store(spark, f"{table_root(spark, name, root)}/run=*/{_SOURCE_MARK}{source}")
+    found = sorted(s.getPath().getParent().toString() for s in store.globStatus(runs) or [])
+    return spark.read.parquet(found[-1]) if found else None
+
+
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None
+    df: DataFrame, path: str, partition_by: list[str] | None = None, source: str | None = None
 ) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the table read back.
 
     Reading the written files back cuts the lineage: later stages and any
-    retried task start from these files instead of the upstream plan.
+    retried task start from these files instead of the upstream plan. With
+    ``source``, ``read_built_from`` finds the table again.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if source:
+        store, mark = _store(df.sparkSession, f"{path}/{_SOURCE_MARK}{source}")
+        store.create(mark).close()
     return df.sparkSession.read.parquet(path)
 
 
