@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clvspark.llm.text import record
+from clvspark.llm.text import record, slices
 from clvspark.llm.tokens import encoder
 from clvspark.workspace import table_path, write_table
 
@@ -99,10 +99,10 @@ def _pieces(path: str, end_id: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path, end_id)
-        for batch in batches:
+        for part, texts in slices(batches, 1):
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()).astype("<u4")
+            for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
+                ids = ids.astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids)))

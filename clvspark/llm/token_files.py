@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvspark.llm.text import record
+from clvspark.llm.text import record, slices
 from clvspark.llm.tokens import encoder
 from clvspark.workspace import table_path, write_table
 
@@ -62,9 +62,7 @@ def _write(path: str, end_id: int, length: int, folder: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, writer, documents = encoder(path, end_id), None, 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch, texts in slices(batches, 1):
             if writer is None:  # a name of its own for each attempt: only a finished task's name is listed
                 store, root = fs.FileSystem.from_uri(folder)
                 store.create_dir(root, recursive=True)
@@ -73,9 +71,9 @@ def _write(path: str, end_id: int, length: int, folder: str):
                 writer = _SequenceWriter(sinks[0], length, encode.dtype)
                 index = pa.ipc.new_file(sinks[1], _DOCUMENTS)
             starts, sizes = [], []
-            for text in batch.column(1):
+            for ids in encode(texts):
                 starts.append(writer.written)
-                writer.add(encode(text.as_py()))
+                writer.add(ids)
                 sizes.append(writer.written - starts[-1])
             index.write_batch(record(_DOCUMENTS, batch.column(0), starts, sizes))
             documents += batch.num_rows

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -27,6 +29,12 @@ class Encoder:
     split text into words first give the same ids for the parts as for the
     whole, so the ids of a part are looked up when it comes again. Where such
     a run follows another kind of blank, the text is encoded in one piece.
+
+    Some tokenizers drop blanks and lower the case. There the bare words in
+    lower case do, which come again more often.
+
+    Special tokens in a text get their special id, as in a plain call. A text
+    with one that could reach over a cut is encoded in one piece.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -34,30 +42,42 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._memo: dict[bytes, bytes] = {}
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [t.content.lower().encode() for t in special]
+        self._wide = [t.content.encode() for t in special if t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content)]
+        one, two, blank = self._encode([b"a", b" a \n\tA ", b" \t\n"])
+        self._bare_words = two == one + one and not blank
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
-        texts = [decode(t) for t in texts]
-        return [np.array(e.ids, self.dtype).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        """All ids of a text in UTF-8 and the end id; null counts as empty."""
-        text = text or b""
-        if _OTHER_BLANK.search(text):
-            return np.frombuffer(self._encode([text])[0] + self._end, self.dtype)
-        parts = _CHUNK.findall(text)
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, e.ids).tobytes() for e in self._tokenizer.encode_batch_fast([decode(t) for t in texts], add_special_tokens=False)]
+
+    def _parts(self, text: bytes) -> list[bytes] | None:
+        """The parts that can be encoded one by one; None if the text must stay whole."""
+        if any(token in text for token in self._wide):
+            return None
+        if self._bare_words:
+            lower = text.lower()
+            return (text if any(token in lower for token in self._special) else lower).split()
+        return None if _OTHER_BLANK.search(text) else _CHUNK.findall(text)
+
+    def __call__(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        """All ids of each text in UTF-8 and the end id; null counts as empty."""
+        parts = [self._parts(text or b"") for text in texts]
         memo = self._memo
-        new = list({p for p in parts if p not in memo})
+        words = set(chain.from_iterable(p for p in parts if p))
+        new = list(words.difference(memo))
         if len(memo) + len(new) > MEMO_WORDS:
             memo.clear()
-            new = list(set(parts))
+            new = list(words)
         for start in range(0, len(new), 4096):
             some = new[start : start + 4096]
             memo.update(zip(some, self._encode(some)))
-        return np.frombuffer(b"".join(map(memo.__getitem__, parts)) + self._end, self.dtype)
+        found = (self._encode([text])[0] if p is None else b"".join(map(memo.__getitem__, p)) for text, p in zip(texts, parts))
+        return [np.frombuffer(ids + self._end, self.dtype) for ids in found]
 
 
 @lru_cache(maxsize=2)

@@ -15,6 +15,7 @@ from clvspark.llm.packing import cutting_patterns, pack_documents
 from clvspark.llm.simhash_dedup import near_duplicates
 from clvspark.llm.span_dedup import without_repeated_spans
 from clvspark.llm.text import words_of
+from clvspark.llm.tokens import Encoder
 from clvspark.llm.token_files import read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, size int, hash string"
@@ -169,11 +170,22 @@ def test_simhash_groups_match_brute_force(spark, bits):
     assert len(set(group.values())) < len(group)
 
 
+def test_ids_equal_a_plain_call():
+    texts = [
+        "a<|endoftext|>b", "x  <|endoftext|>  y", "x <|ENDOFTEXT|> <|endoftext|>Y", "<|startoftext|> hi", "don't  DON'T\tA", " \n", "", None,
+        "\u0301a \u0301b E\u0301", "A\u00a0B\x1c c\x85 b", "\u0130stanbul \u0391\u03a3 \u0391\u03a3.", "1234 5,6 \u00bd\u3000\u4e2d",
+    ]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        plain = Tokenizer.from_file(path)
+        found = Encoder(path, end_id=1)([t if t is None else t.encode() for t in texts])
+        assert [f.tolist() for f in found] == [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_token_files_and_pieces_hold_the_tokenizers_ids(spark, odd):
     folder = os.environ["TOKENIZER_DIR"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         tokenizer = Tokenizer.from_file(f"{folder}/{name}")
-        tokenizer.encode_special_tokens = True
         ids = {r.doc_id: np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4") for r in odd.collect()}
         start = 0
         for r in read_token_files(write_token_files(odd, f"{folder}/{name}")).orderBy("start").collect():
