@@ -113,7 +113,8 @@ def linked_vectors(
     itself included) and ``kept`` (whether it is that one). Vectors that are
     null, zero, or hold null or non-finite values, and vectors with a null
     label or id, link with nothing; vectors of different length don't either.
-    Repeated ids count as separate vectors. Other columns are ignored.
+    Ids are whole numbers and should be unique: vectors that share one also
+    share their links. Other columns are ignored.
 
     Equal vectors are joined first and counted, so copies cost one comparison.
     Up to ``pivots`` vectors split the rest into cells; a cell is compared in

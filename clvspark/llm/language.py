@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,7 +38,6 @@ SCRIPT_STARTS = np.array([
 _SAME_SCRIPT = {11: 16, 13: 0}
 
 _GRAMS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 _CODES = np.arange(256)
 _IN_WORD = (_CODES >= 128) | ((_CODES >= 65) & (_CODES <= 90)) | ((_CODES >= 97) & (_CODES <= 122))
 _FOLD = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, np.where(_IN_WORD, _CODES, 0)).astype(np.uint32)
@@ -150,7 +148,7 @@ def _label(shared, penalty: float):
             edges = np.searchsorted(text, np.arange(len(texts) + 1))
             langs, shares, spans = [], [], []
             for raw, a, b in zip(texts, edges[:-1], edges[1:]):
-                if a == b or not len(scores) or not _LETTER.search(raw.decode("utf-8", "replace")):
+                if a == b or not len(scores) or not any(map(str.isalpha, raw.decode("utf-8", "replace"))):
                     langs.append(UNKNOWN)
                     shares.append(0.0)
                     spans.append([])

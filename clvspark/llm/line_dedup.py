@@ -121,8 +121,12 @@ def _sets(size: int, wanted):
     return run
 
 
+#: Bits of an id that name a line's place in the filter; more would overflow, and the filter may let others through.
+_ID_BITS = (1 << 31) - 1
+
+
 def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
-    return ids.astype(np.int64) * 1_000_003 + number
+    return (ids.astype(np.int64) & _ID_BITS) * 1_000_003 + number
 
 
 def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -142,7 +146,7 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: f
         "met": F.row_number().over(by_shingle.orderBy("doc_id", "line")), "last": F.max(F.struct("doc_id", "line")).over(by_shingle)
     }).where("met > 1 or last <> struct(doc_id, line)").drop("last")
     entries = write_table(entries, table_path(spark, "llm_line_entries"))
-    place = F.col("doc_id") * 1_000_003 + F.col("line")
+    place = F.col("doc_id").bitwiseAND(_ID_BITS) * 1_000_003 + F.col("line")
     sets = texts.mapInArrow(_sets(size, hash_filter(entries, place)), "doc_id long, line int, shingles array<long>")
     sets = write_table(sets, table_path(spark, "llm_line_sets"))
     longest = entries.agg(F.max("met")).first()[0] or 0

@@ -170,6 +170,14 @@ def test_simhash_groups_match_brute_force(spark, bits):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_copies_of_lines_in_documents_with_large_ids(spark):
+    words = [f"w{i}" for i in range(80)]
+    changed = [*words[:70], "other", *words[71:]]
+    docs = spark.createDataFrame([(1 << 61, " ".join(words)), ((1 << 62) + 5, " ".join(changed))], "doc_id long, text string")
+    out = without_repeated_lines(docs).collect()
+    assert {r.doc_id: r.removed_lines for r in out} == {1 << 61: 0, (1 << 62) + 5: 1}
+
+
 def test_ids_equal_a_plain_call():
     texts = [
         "a<|endoftext|>b", "x  <|endoftext|>  y", "x <|ENDOFTEXT|> <|endoftext|>Y", "<|startoftext|> hi", "don't  DON'T\tA", " \n", "", None,

@@ -108,3 +108,9 @@ def test_drawings_give_their_texts():
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "", "u"), (3, "<p", "u"), (3, "plain", "u")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text or str(r.text)) for r in page_texts(pages).collect()) == [(1, "None"), (2, ""), (3, "<p"), (3, "plain")]
+
+
+def test_fractions_and_powers_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(1, "\u00bd \u00b2 5"), (2, "\u00bd the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in label_languages(texts, learn_languages(docs)).collect()} == {1: "und", 2: "en"}
