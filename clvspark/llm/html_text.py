@@ -48,13 +48,16 @@ ENDS = {
 #: These end an open paragraph.
 _END_P = BLOCK - {"body", "html", "option", "legend", "summary"}
 _P_SCOPE = {"table", "td", "th", "button", "body"}
-#: Deeper elements join the text of this level, so that no nesting is too deep to lay out.
+#: Deeper elements add their text to this level, hidden ones none, so that no nesting is too deep to lay out.
 DEEPEST = 120
 
+#: Columns that one cell may span by the HTML standard.
+WIDEST_SPAN = 1000
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>|<[!?/][^>]*+>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']\S*+))?)?")
 _COMMENT = re.compile(r"/\*.*?\*/", re.S)
-_NUMBER = re.compile(r"\s*(\d{1,4})")
+_NUMBER = re.compile(r"\s*(\d{1,18})")
 _BLANKS = re.compile(r"[ \t\r\n\f]+")
 
 
@@ -143,7 +146,10 @@ def parse(html: str) -> Element:
             text = html[at : close.start() if close else size]
             element.children.append(unescape(text) if tag in ("textarea", "title") else text)
             at = close.end() if close else size
-        elif tag not in VOID and (len(stack) < DEEPEST or tag == "text" and parent.space == "svg"):
+        elif tag not in VOID:
+            if len(stack) >= DEEPEST and not (tag == "text" and parent.space == "svg"):
+                element = Element(tag, found[3], element.space)
+                element.children = parent.children if _visible(element) else []
             stack.append(element)
     return root
 
@@ -245,6 +251,7 @@ def _table(table: Element) -> list[str]:
 
     def walk(element: Element) -> None:
         loose = Element("div")
+        below: dict[int, int] = {}  # columns that a cell of an earlier row still fills, and for how many rows
         for child in element.children:
             if isinstance(child, str):
                 loose.children.append(child)
@@ -258,10 +265,16 @@ def _table(table: Element) -> list[str]:
                     if isinstance(cell, str):
                         loose.children.append(cell)
                     elif cell.tag in ("td", "th"):
+                        while below.get(len(cells)):
+                            below[len(cells)] -= 1
+                            cells.append([])
+                        first, spanned = len(cells), max(1, min(cell.number("colspan", 1), WIDEST_SPAN))
+                        below |= {first + i: cell.number("rowspan", 1) - 1 for i in range(spanned) if cell.number("rowspan", 1) > 1}
                         cells.append(_lines(cell) if _visible(cell) else [])
-                        cells.extend([] for _ in range(min(cell.number("colspan", 1), 100) - 1))
+                        cells.extend([] for _ in range(spanned - 1))
                     else:
                         loose.children.append(cell)
+                below = {column: left - (column >= len(cells)) for column, left in below.items() if left}
                 rows.append(cells)
             else:
                 loose.children.append(child)
@@ -269,8 +282,10 @@ def _table(table: Element) -> list[str]:
 
     walk(table)
     widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0) for i in range(max(map(len, rows), default=0))]
-    # Cells that hold whole paragraphs lay out a page, not a table; padding them would only add blanks.
-    widths = [w if w <= 60 else 0 for w in widths]
+    # Where padding would outweigh the text many times, the widest columns hold paragraphs and stay unpadded.
+    held, height = sum(len(line) for row in rows for cell in row for line in cell), sum(max(map(len, row), default=0) for row in rows)
+    while sum(widths) * height > 20_000 + 20 * held:
+        widths[widths.index(max(widths))] = 0
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             out.append(" | ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())

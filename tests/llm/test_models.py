@@ -114,3 +114,18 @@ def test_fractions_and_powers_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
     texts = spark.createDataFrame([(1, "\u00bd \u00b2 5"), (2, "\u00bd the cat")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in label_languages(texts, learn_languages(docs)).collect()} == {1: "und", 2: "en"}
+
+
+def test_page_layout_has_no_small_limits():
+    deep = "<div>" * 300
+    assert visible_text(f"{deep}a<p hidden>secret<b>too</b></p>b{'</div>' * 300}<p>c") == "ab\n\nc"
+    assert visible_text(f"{deep}<div style='display:none'><p>secret</p></div><i>seen</i>") == "seen"
+    assert visible_text("<ol start=12345><li>x<li>y</ol>") == "12345. x\n12346. y"
+    wide = "w" * 90
+    assert visible_text(f"<table><tr><td>{wide}<td>b<tr><td>a<td>c</table>") == f"{wide} | b\n{'a'.ljust(90)} | c"
+    assert visible_text(f"<table><tr><td colspan=150>a<td>b<tr>{'<td>x' * 151}</table>").split("\n")[0].endswith("| b")
+
+
+def test_cells_that_span_rows_keep_their_columns():
+    page = "<table><tr><td rowspan=2>a<td>b<td rowspan=3>c<tr><td>d<tr><td>e<td>f<tr><td>g<td>h<td>i</table>"
+    assert visible_text(page).split("\n") == ["a | b | c", "  | d", "e | f", "g | h | i"]
