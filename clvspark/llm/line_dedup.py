@@ -1,4 +1,11 @@
-"""Remove lines that nearly repeat an earlier line, by an exact set-similarity join."""
+"""Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
+
+The tokens of a line are its words; a word that comes again in the line is
+another token. Every line has its tokens in one order, rarest first. Two
+similar lines differ in few tokens, so near the start of that order they share
+two tokens that are neighbours in both. Lines meet only at such a pair, which
+few other lines have even where every word is common.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +14,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvspark.llm.marks import hash_filter, passes
-from clvspark.llm.text import group_of, mix, record, shingles, signed, slices, words_of
+from clvspark.llm.text import group_of, mix, record, signed, slices, words_of
 from clvspark.workspace import table_path, write_table
 
-#: Hashed counters that order shingles by rarity; the order only has to be the same everywhere.
+#: Hashed counters that order tokens by rarity; the order only has to be the same everywhere.
 COUNTER_BITS = 18
 COUNTERS = 1 << COUNTER_BITS
 _COUNTER_SHIFT = np.uint64(64 - COUNTER_BITS)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+#: Below this similarity, short lines may share no two neighbours.
+LEAST_SIMILARITY = 0.7
+#: How many times as many earlier lines an unmatched line is compared with in the next turn.
+WIDER = 64
+
+_LINE = "doc_id long, line int, size int, parity long"
 
 
 def _order(line: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -26,95 +41,127 @@ def _order(line: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.argsort(line.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits)
 
 
-def _all_shingles(texts: list[bytes | None], size: int):
-    """Shingles of every line, repeats included: words, line breaks, hashes and line."""
+def _lines(texts: list[bytes | None]):
+    """Tokens of every line that has a word: hashes and first token of each line, lines' text and number."""
     words = words_of(texts)
     breaks = np.flatnonzero(words.data == 10)
-    return words, breaks, *shingles(words.hashes, np.searchsorted(breaks, words.starts), size)
-
-
-def _lines(texts: list[bytes | None], size: int):
-    """Distinct shingles of every line that has a word: hashes and line, lines' text and number."""
-    words, breaks, hashes, line = _all_shingles(texts, size)
-    order = _order(line, hashes)
-    hashes, line = hashes[order], line[order]
+    line = np.searchsorted(breaks, words.starts)
+    order = _order(line, words.hashes)
+    hashes, line = words.hashes[order], line[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-    hashes, line = hashes[new], line[new]
+    at = np.arange(len(line))
+    earlier = at - np.maximum.accumulate(np.where(new, at, 0))
+    tokens = np.where(new, hashes, mix(hashes + earlier.astype(np.uint64) * _ODD))
     first = np.flatnonzero(np.diff(line, prepend=-1))
     text_lines = np.searchsorted(breaks, words.text_starts)
     held = line[first]
     text = group_of(held, text_lines)
-    return hashes, first, text, held - text_lines[text]
+    return tokens, first, text, held - text_lines[text]
+
 
+def _identity(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """128 bits that only lines with the same tokens share."""
+    return [signed(np.add.reduceat(mix(tokens ^ np.uint64(salt)), first)) for salt in (1, 2)]
 
-def _counts(size: int):
+
+def _ids(part: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
+    return part.column(0).to_numpy(zero_copy_only=False)[text]
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("counter", pa.int32()), ("n", pa.int64())])
+    total = np.zeros(COUNTERS, np.int64)
+    for _, texts in slices(batches, 1):
+        total += np.bincount((_lines(texts)[0] >> _COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield record(schema, used.astype(np.int32), total[used])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for _, texts in slices(batches, 1):
-            hashes = _all_shingles(texts, size)[2]
-            total += np.bincount((hashes >> _COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield record(schema, used.astype(np.int32), total[used])
 
-    return run
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identity and place of every line."""
+    schema = pa.schema([("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
+    for part, texts in slices(batches, 1):
+        tokens, first, text, number = _lines(texts)
+        if len(tokens):
+            yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32))
 
 
-def _parity(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """128 bits per line, each telling whether an odd number of its shingles falls on it.
+def _prefix_runs(count: np.ndarray, similarity: float) -> np.ndarray:
+    """How many pairs of neighbours, rarest first, hold one that each similar line shares.
 
-    Two lines differ in at least as many shingles as they do in bits.
+    Let ``own`` tokens be missing in the similar line and ``other`` be new
+    there. In the common order, each shared token before the first shared pair
+    is followed by one of these. So at most ``2 * own + other`` tokens of this
+    line come before that pair.
     """
-    bit = np.uint64(1) << (hashes & np.uint64(63))
-    upper = (hashes & np.uint64(64)) > 0
-    return [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), first) for half in (~upper, upper)]
+    spare = (1 - similarity) * count + 1e-9
+    own = np.floor(spare)
+    other = np.floor((spare - own) / similarity + 1e-9)
+    runs = np.minimum(2 * own + other + 1, count - 1)
+    # A line with too few tokens is only similar to one with the same ones.
+    return np.where(count < similarity / (1 - similarity) - 1e-9, 0, runs).astype(np.int64)
 
 
-def _prefixes(size: int, similarity: float, rank):
-    """Each line's identity, and the rarest shingles of which a similar line must share one."""
+def _prefixes(similarity: float, rank):
+    """Each line's identity, and the pairs of rare neighbours of which a similar line must share one."""
     schema = pa.schema([
         ("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()),
-        ("bits_a", pa.int64()), ("bits_b", pa.int64()), ("prefix", pa.list_(pa.int64())),
+        ("parity", pa.int64()), ("runs", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, 1):
-            hashes, first, text, number = _lines(texts, size)
-            if not len(hashes):
+            tokens, first, text, number = _lines(texts)
+            if not len(tokens):
                 continue
-            count = np.diff(first, append=len(hashes))
-            sums = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), first) for salt in (1, 2)]
+            count = np.diff(first, append=len(tokens))
             line = np.repeat(np.arange(len(first)), count)
             # The counter's rank takes the place of the hash's upper bits, which only name the counter.
-            ranked = rank.value[(hashes >> _COUNTER_SHIFT).astype(np.int64)] << _COUNTER_SHIFT
-            rarest = _order(line, ranked | hashes << np.uint64(COUNTER_BITS) >> np.uint64(COUNTER_BITS))
-            place = np.arange(len(hashes)) - np.repeat(first, count)
-            taken = count - np.ceil(similarity * count - 1e-9).astype(np.int64) + 1
-            # A line with too few shingles is only similar to one with the same set.
-            taken[count < similarity / (1 - similarity) - 1e-9] = 0
-            prefix = hashes[rarest][place < np.repeat(taken, count)]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(signed(prefix)))
-            ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-            bits = [signed(b) for b in _parity(hashes, first)]
-            yield record(schema, signed(sums[0]), signed(sums[1]), ids, number.astype(np.int32), count.astype(np.int32), *bits, lists)
+            ranked = rank.value[(tokens >> _COUNTER_SHIFT).astype(np.int64)] << _COUNTER_SHIFT
+            rarest = tokens[_order(line, ranked | tokens << np.uint64(COUNTER_BITS) >> np.uint64(COUNTER_BITS))]
+            taken = _prefix_runs(count, similarity)
+            at = np.flatnonzero(np.arange(len(tokens)) - np.repeat(first, count) < np.repeat(taken, count))
+            runs = mix(rarest[at] * _ODD + rarest[np.minimum(at + 1, len(tokens) - 1)])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(signed(runs)))
+            # Each bit tells whether an odd number of tokens falls on it: lines differ in at least as many tokens as bits.
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first)
+            yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32), count.astype(np.int32), signed(parity), lists)
 
     return run
 
 
-def _sets(size: int, wanted):
-    """All shingles of the lines that the filter lets through."""
-    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("shingles", pa.list_(pa.int64()))])
+def _shared_runs(shared):
+    """One row for each pair of neighbours that the filter lets through, with its place in the line's order."""
+    schema = pa.schema([
+        ("run", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("parity", pa.int64()),
+    ])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(4)
+            count = lists.value_lengths().to_numpy()
+            runs = lists.flatten().to_numpy()
+            place = np.arange(len(runs)) - np.repeat(np.cumsum(count) - count, count)
+            held = np.flatnonzero(passes(shared.value, runs))
+            line = pa.array(np.repeat(np.arange(len(count)), count)[held])
+            yield record(schema, runs[held], place[held].astype(np.int32), *(batch.column(i).take(line) for i in range(4)))
+
+    return run
+
+
+def _sets(wanted):
+    """All tokens of the lines that the filter lets through."""
+    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("tokens", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, 1):
-            hashes, first, text, number = _lines(texts, size)
-            ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-            count = np.diff(first, append=len(hashes))
+            tokens, first, text, number = _lines(texts)
+            ids = _ids(part, text)
+            count = np.diff(first, append=len(tokens))
             held = passes(wanted.value, _place(ids, number))
             lists = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(count[held])), pa.int32()), pa.array(signed(hashes[np.repeat(held, count)]))
+                pa.array(np.append(0, np.cumsum(count[held])), pa.int32()), pa.array(signed(tokens[np.repeat(held, count)]))
             )
             yield record(schema, ids[held], number[held].astype(np.int32), lists)
 
@@ -129,98 +176,92 @@ def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
     return (ids.astype(np.int64) & _ID_BITS) * 1_000_003 + number
 
 
-def _similar_lines(firsts: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+def _candidates(lines: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and an earlier one that share a run and pass the length, positional and parity filters."""
+    earlier = earlier.select("run", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "parity", "place")))
+    apart = F.floor((1 - similarity) / (1 + similarity) * (F.col("size") + F.col("e_size")) + 1e-9)
+    return (
+        lines.join(earlier, "run").where("struct(e_doc_id, e_line) < struct(doc_id, line)")
+        .where(F.least("size", "e_size") >= similarity * F.greatest("size", "e_size") - 1e-9)
+        # Before the first shared run, each shared token is followed by one that differs.
+        .where((F.col("place") + F.col("e_place") <= 3 * apart) & (F.abs(F.col("place") - F.col("e_place")) <= apart))
+        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity"))) <= apart)
+        .select("doc_id", "line", "e_doc_id", "e_line").distinct()
+    )
+
+
+def _similar_lines(firsts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``doc_id, line`` of those lines that are similar to an earlier one.
 
-    Lines meet where they share a prefix shingle. Each is compared with the
-    first line it meets there, and only those still without a match with the
-    next ones, 64 times as many in every turn. So a large family of near
-    copies takes about one comparison per line. Lines that differ in more
-    parity bits than similar ones can differ in shingles aren't compared. No
+    Each line is first compared with the earliest line of each run that it
+    shares. Those without a match are compared with a sample of the earlier
+    lines, then with a sample ``WIDER`` times as large, and at last with all.
+    So a large family of near copies takes a few comparisons per line, and no
     pair is left out that could decide about a line.
     """
     spark = firsts.sparkSession
-    entries = firsts.select("doc_id", "line", "size", "bits_a", "bits_b", F.posexplode("prefix").alias("place", "shingle"))
-    by_shingle = Window.partitionBy("shingle")
-    entries = entries.withColumns({
-        "met": F.row_number().over(by_shingle.orderBy("doc_id", "line")), "last": F.max(F.struct("doc_id", "line")).over(by_shingle)
-    }).where("met > 1 or last <> struct(doc_id, line)").drop("last")
-    entries = write_table(entries, table_path(spark, "llm_line_entries"))
+    shared = firsts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    shared = write_table(shared, table_path(spark, "llm_line_runs"))
+    entries = firsts.select("doc_id", "line", "size", "parity", "runs").mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
+    entries = write_table(entries.join(shared, "run", "left_semi"), table_path(spark, "llm_line_entries"))
     place = F.col("doc_id").bitwiseAND(_ID_BITS) * 1_000_003 + F.col("line")
-    sets = texts.mapInArrow(_sets(size, hash_filter(entries, place)), "doc_id long, line int, shingles array<long>")
-    sets = write_table(sets, table_path(spark, "llm_line_sets"))
-    longest = entries.agg(F.max("met")).first()[0] or 0
-    open_lines, found, low, high = entries, [], 1, 1
-    earlier = entries.select("shingle", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "bits_a", "bits_b", "place", "met")))
-    apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("e_bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("e_bits_b")))
-    while low < longest:
-        # The shared shingles can't be more than this one and what follows it in either order.
-        most = F.least(F.col("size") - F.col("place"), F.col("e_size") - F.col("e_place"))
-        pairs = (
-            open_lines.where(F.col("met") > low).join(earlier.where(F.col("e_met").between(low, high)), "shingle")
-            .where("e_met < met")
-            .where(F.least("size", "e_size") >= similarity * F.greatest("size", "e_size") - 1e-9)
-            .where(most + F.least("place", "e_place") >= similarity / (1 + similarity) * (F.col("size") + F.col("e_size")) - 1e-9)
-            .where(apart <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("e_size")) + 1e-9)
-            .select("doc_id", "line", "e_doc_id", "e_line").distinct()
-        )
-        both = (
-            pairs.join(sets.withColumnRenamed("shingles", "own"), ["doc_id", "line"])
-            .join(sets.toDF("e_doc_id", "e_line", "other"), ["e_doc_id", "e_line"])
-        )
-        shared = F.size(F.array_intersect("own", "other"))
-        match = both.where(shared >= similarity * (F.size("own") + F.size("other") - shared) - 1e-9).select("doc_id", "line").distinct()
+    wanted = hash_filter(entries.select("doc_id", "line").distinct(), place)
+    sets = write_table(texts.mapInArrow(_sets(wanted), "doc_id long, line int, tokens array<long>"), table_path(spark, "llm_line_sets"))
+    leaders = entries.groupBy("run").agg(F.min(F.struct("doc_id", "line", "size", "parity", "place")).alias("first")).select("run", "first.*")
+    largest = shared.agg(F.max("lines")).first()[0] or 1
+    turns = range(int(math.log(largest, WIDER)), -1, -1)
+    samples = [entries.where(F.pmod(F.xxhash64("doc_id", "line"), F.lit(WIDER**turn)) == 0) for turn in turns]
+    found, open_lines = firsts.select("doc_id", "line").limit(0), entries
+    for earlier in (leaders, *samples):
+        pairs = _candidates(open_lines, earlier, similarity)
+        both = pairs.join(sets.withColumnRenamed("tokens", "own"), ["doc_id", "line"]).join(sets.toDF("e_doc_id", "e_line", "other"), ["e_doc_id", "e_line"])
+        common = F.size(F.array_intersect("own", "other"))
+        match = both.where(common >= similarity * (F.size("own") + F.size("other") - common) - 1e-9).select("doc_id", "line").distinct()
         match = write_table(match, table_path(spark, "llm_similar_lines"))
-        found.append(match)
-        low, high = high + 1, high * 64
-        if low < longest:
-            open_lines = write_table(open_lines.where(F.col("met") > low).join(match, ["doc_id", "line"], "left_anti"), table_path(spark, "llm_open_lines"))
-            longest = open_lines.agg(F.max("met")).first()[0] or 0
-    out = firsts.select("doc_id", "line").limit(0)
-    for match in found:
-        out = out.union(match)
-    return out
+        found = found.union(match)
+        if earlier is not samples[-1]:
+            open_lines = write_table(open_lines.join(match, ["doc_id", "line"], "left_anti"), table_path(spark, "llm_open_lines"))
+    return found
 
 
 def without_repeated_lines(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Remove each line whose shingles have a Jaccard similarity of at least ``similarity`` with an earlier line's.
+    """Remove each line whose words have a Jaccard similarity of at least ``similarity`` with an earlier line's.
 
     "Earlier" goes by doc_id, then by place in the text, over all documents; a
-    line counts as earlier whether or not it is itself removed. A line of fewer
-    than ``shingle_words`` words is one shingle, so it goes only when an
-    earlier line has the same words. Case and punctuation don't matter; lines
-    without words stay. ``similarity`` is below 1.
+    line counts as earlier whether or not it is itself removed. A word that
+    comes twice in a line counts twice. Order, case and punctuation don't
+    matter; lines without words stay. ``similarity`` is at least
+    ``LEAST_SIMILARITY`` and below 1.
 
     Returns all rows and columns of ``docs`` with the shorter text, and
     ``removed_lines``, which replaces a column of that name. Null texts stay
-    null, and a text of repeated lines only becomes empty. Rows without doc_id
-    come back as they are; rows that repeat a doc_id count as one document. An
-    empty table gives no rows.
+    null, and a text of repeated lines only becomes empty. Ids are whole
+    numbers. Rows without doc_id come back as they are; rows that repeat a
+    doc_id count as one document. An empty table gives no rows.
     """
+    if not LEAST_SIMILARITY <= similarity < 1:
+        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to below 1, not {similarity}")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id is not null and text is not null")
-    counters = texts.mapInArrow(_counts(shingle_words), "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters = texts.mapInArrow(_counts, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
     rank = np.empty(COUNTERS, np.uint64)
     rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
     rank = spark.sparkContext.broadcast(rank)
-    lines = texts.mapInArrow(
-        _prefixes(shingle_words, similarity, rank), "set_a long, set_b long, doc_id long, line int, size int, bits_a long, bits_b long, prefix array<long>"
-    )
-    lines = write_table(lines, table_path(spark, "llm_lines"))
-    firsts = lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line", "size", "bits_a", "bits_b", "prefix")).alias("first")).select("set_a", "set_b", "first.*")
+    lines = texts.mapInArrow(_prefixes(similarity, rank), f"set_a long, set_b long, {_LINE}, runs array<long>")
+    firsts = lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line", "size", "parity", "runs")).alias("first")).select("set_a", "set_b", "first.*")
     firsts = write_table(firsts, table_path(spark, "llm_distinct_lines"))
-    similar = _similar_lines(firsts, texts, shingle_words, similarity).distinct().withColumn("similar", F.lit(True))
+    similar = _similar_lines(firsts, texts, similarity).distinct().withColumn("similar", F.lit(True))
     known = (
-        firsts.select("set_a", "set_b", F.col("doc_id"), F.col("line")).join(similar, ["doc_id", "line"], "left")
+        firsts.select("set_a", "set_b", "doc_id", "line").join(similar, ["doc_id", "line"], "left")
         .select("set_a", "set_b", F.struct("doc_id", "line").alias("first"), "similar")
     )
     known = write_table(known, table_path(spark, "llm_line_verdicts"))
     gone = (
-        lines.select("set_a", "set_b", "doc_id", "line").join(known, ["set_a", "set_b"])
+        texts.mapInArrow(_members, "set_a long, set_b long, doc_id long, line int").join(known, ["set_a", "set_b"])
         .where("similar or first <> struct(doc_id, line)")
         .groupBy(F.col("doc_id").alias("_gone_doc")).agg(F.collect_set("line").alias("_gone_lines"))
     )

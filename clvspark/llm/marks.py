@@ -1,4 +1,4 @@
-"""A fixed-size filter of hashes: it lets through all that were added and few others."""
+"""A filter of hashes: it lets through all that were added and few others."""
 
 from __future__ import annotations
 
@@ -7,24 +7,31 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Places in a filter. Its size is 2 MB, whatever is added.
-PLACES = 1 << 24
+#: A filter has about this many places for each hash, so that it lets through one other hash in so many.
+ROOM = 16
+#: Places of the smallest and the largest filter, of 2 MB and 128 MB.
+LEAST, MOST = 1 << 24, 1 << 30
 
 
 def hash_filter(hashes: DataFrame, column: str | Column) -> Broadcast:
     """Broadcast the filter of a column of 64-bit hashes.
 
-    At most ``PLACES`` distinct places reach the driver. More hashes make the
-    filter let more through, so what passes it still needs an exact join.
+    Its size follows the number of hashes, up to ``MOST`` places. Beyond that
+    it lets more through, so what passes it still needs an exact join. Tasks
+    build it in pieces of 4 KB; only these reach the driver.
     """
     column = F.col(column) if isinstance(column, str) else column
-    places = hashes.select(column.bitwiseAND(PLACES - 1).cast("int").alias("place")).where("place is not null").distinct().toArrow()
-    marks = np.zeros(PLACES, np.uint8)
-    marks[places.column(0).to_numpy()] = 1
-    return hashes.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    found = hashes.select(column.alias("hash")).where("hash is not null")
+    places = min(MOST, max(LEAST, 1 << (ROOM * found.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(places - 1) + 1
+    pieces = found.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((places >> 15, 1 << 12), np.uint8)
+    for piece, bits in zip(*(c.to_pylist() for c in pieces.toArrow().columns)):
+        marks[piece - 1] = np.frombuffer(bits, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(marks.ravel())
 
 
 def passes(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes the filter lets through."""
-    place = hashes.view(np.uint64) & np.uint64(PLACES - 1)
-    return (marks[place >> np.uint64(3)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8))) & 1 == 1
+    place = hashes.view(np.uint64) & np.uint64(8 * len(marks) - 1)
+    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

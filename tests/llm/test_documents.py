@@ -28,7 +28,7 @@ def words(seed, count):
 
 def table(spark, texts):
     """Documents with two more columns whose names operators use inside."""
-    return spark.createDataFrame([(i, t, i, "x") for i, t in texts], SCHEMA)
+    return spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in texts], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -42,27 +42,47 @@ def shingles(text, n):
     return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-def test_lines_match_brute_force(spark):
-    base = words(2, 60)
+def numbered(line):
+    """The words of a line, each with the number of times it came before."""
+    found = re.findall(r"\w+", line.lower())
+    return {(w, found[:i].count(w)) for i, w in enumerate(found)}
+
+
+@pytest.mark.parametrize("first_id", [0, 1 << 61])
+def test_lines_match_brute_force(spark, first_id):
+    rng = np.random.default_rng(3)
+    common = words(2, 40)
     lines = []
-    for i in range(120):
-        line = list(base if i % 3 else words(100 + i % 40, 50))
-        for k in np.random.default_rng(i).integers(0, len(line), i % 4):
-            line[k] = "zz%d" % i
+    for i in range(400):
+        line = list(rng.choice(common, rng.integers(1, 61))) if i < 80 else lines[rng.integers(0, i)].split()
+        for _ in range(rng.integers(0, 1 + len(line) // 6) if i >= 80 else 0):
+            k = rng.integers(0, len(line))
+            line[k : k + 1] = [[], ["zz%d" % i], [line[k], "new"], [line[k], line[k]]][rng.integers(0, 4)]
+            line = line or ["left"]
+        if i % 9 == 0:
+            rng.shuffle(line)
         lines.append(" ".join(line))
-    texts = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(30)]
+    texts = [(first_id + i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(100)]
     seen, want = [], {}
     for i, text in texts:
         kept = []
         for line in text.split("\n"):
-            s = shingles(line, 5)
+            s = numbered(line)
             if not any(len(s & e) >= 0.8 * len(s | e) - 1e-9 for e in seen):
                 kept.append(line)
             seen.append(s)
         want[i] = "\n".join(kept)
     out = without_repeated_lines(table(spark, texts))
     assert {r.doc_id: r.text for r in out.collect()} == want
-    assert any(r.removed_lines for r in out.collect()) and "hash" in out.columns
+    assert sum(r.removed_lines for r in out.collect()) > 100 and "hash" in out.columns
+
+
+def test_one_changed_word_does_not_save_a_line(spark):
+    texts = []
+    for i, size in enumerate((9, 12, 30, 60)):
+        line = words(700 + i, size)
+        texts += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[: size // 2], "changed", *line[size // 2 + 1 :]]))]
+    assert [r.removed_lines for r in without_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1] * 4
 
 
 def test_spans_remove_later_copies_only(spark):
