@@ -87,6 +87,15 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32))
 
 
+#: Bits of an id that name a line's place in the filter; more would overflow, and the filter may let others through.
+_ID_BITS = (1 << 31) - 1
+_PLACE = f"(doc_id & {_ID_BITS}) * 1000003L + line"
+
+
+def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
+    return (ids.astype(np.int64) & _ID_BITS) * 1_000_003 + number
+
+
 def _prefix_runs(count: np.ndarray, similarity: float) -> np.ndarray:
     """How many pairs of neighbours, rarest first, hold one that each similar line shares.
 
@@ -103,11 +112,10 @@ def _prefix_runs(count: np.ndarray, similarity: float) -> np.ndarray:
     return np.where(count < similarity / (1 - similarity) - 1e-9, 0, runs).astype(np.int64)
 
 
-def _prefixes(similarity: float, rank):
-    """Each line's identity, and the pairs of rare neighbours of which a similar line must share one."""
+def _prefixes(similarity: float, rank, wanted):
+    """For lines that the filter lets through: the pairs of rare neighbours of which a similar line must share one."""
     schema = pa.schema([
-        ("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()),
-        ("parity", pa.int64()), ("runs", pa.list_(pa.int64())),
+        ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("parity", pa.int64()), ("runs", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,13 +128,15 @@ def _prefixes(similarity: float, rank):
             # The counter's rank takes the place of the hash's upper bits, which only name the counter.
             ranked = rank.value[(tokens >> _COUNTER_SHIFT).astype(np.int64)] << _COUNTER_SHIFT
             rarest = tokens[_order(line, ranked | tokens << np.uint64(COUNTER_BITS) >> np.uint64(COUNTER_BITS))]
-            taken = _prefix_runs(count, similarity)
+            ids = _ids(part, text)
+            taken = np.where(passes(wanted.value, _place(ids, number)), _prefix_runs(count, similarity), 0)
+            held = taken > 0
             at = np.flatnonzero(np.arange(len(tokens)) - np.repeat(first, count) < np.repeat(taken, count))
             runs = mix(rarest[at] * _ODD + rarest[np.minimum(at + 1, len(tokens) - 1)])
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(signed(runs)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken[held])), pa.int32()), pa.array(signed(runs)))
             # Each bit tells whether an odd number of tokens falls on it: lines differ in at least as many tokens as bits.
             parity = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first)
-            yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32), count.astype(np.int32), signed(parity), lists)
+            yield record(schema, ids[held], number[held].astype(np.int32), count[held].astype(np.int32), signed(parity)[held], lists)
 
     return run
 
@@ -168,14 +178,6 @@ def _sets(wanted):
     return run
 
 
-#: Bits of an id that name a line's place in the filter; more would overflow, and the filter may let others through.
-_ID_BITS = (1 << 31) - 1
-
-
-def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
-    return (ids.astype(np.int64) & _ID_BITS) * 1_000_003 + number
-
-
 def _candidates(lines: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a line and an earlier one that share a run and pass the length, positional and parity filters."""
     earlier = earlier.select("run", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "parity", "place")))
@@ -190,7 +192,7 @@ def _candidates(lines: DataFrame, earlier: DataFrame, similarity: float) -> Data
     )
 
 
-def _similar_lines(firsts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _similar_lines(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``doc_id, line`` of those lines that are similar to an earlier one.
 
     Each line is first compared with the earliest line of each run that it
@@ -199,19 +201,18 @@ def _similar_lines(firsts: DataFrame, texts: DataFrame, similarity: float) -> Da
     So a large family of near copies takes a few comparisons per line, and no
     pair is left out that could decide about a line.
     """
-    spark = firsts.sparkSession
-    shared = firsts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    spark = lines.sparkSession
+    shared = lines.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
     shared = write_table(shared, table_path(spark, "llm_line_runs"))
-    entries = firsts.select("doc_id", "line", "size", "parity", "runs").mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
-    entries = write_table(entries.join(shared, "run", "left_semi"), table_path(spark, "llm_line_entries"))
-    place = F.col("doc_id").bitwiseAND(_ID_BITS) * 1_000_003 + F.col("line")
-    wanted = hash_filter(entries.select("doc_id", "line").distinct(), place)
+    entries = lines.mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
+    entries = write_table(entries, table_path(spark, "llm_line_entries"))
+    wanted = hash_filter(entries.select("doc_id", "line").distinct(), F.expr(_PLACE))
     sets = write_table(texts.mapInArrow(_sets(wanted), "doc_id long, line int, tokens array<long>"), table_path(spark, "llm_line_sets"))
     leaders = entries.groupBy("run").agg(F.min(F.struct("doc_id", "line", "size", "parity", "place")).alias("first")).select("run", "first.*")
     largest = shared.agg(F.max("lines")).first()[0] or 1
     turns = range(int(math.log(largest, WIDER)), -1, -1)
     samples = [entries.where(F.pmod(F.xxhash64("doc_id", "line"), F.lit(WIDER**turn)) == 0) for turn in turns]
-    found, open_lines = firsts.select("doc_id", "line").limit(0), entries
+    found, open_lines = lines.select("doc_id", "line").limit(0), entries
     for earlier in (leaders, *samples):
         pairs = _candidates(open_lines, earlier, similarity)
         both = pairs.join(sets.withColumnRenamed("tokens", "own"), ["doc_id", "line"]).join(sets.toDF("e_doc_id", "e_line", "other"), ["e_doc_id", "e_line"])
@@ -251,17 +252,20 @@ def without_repeated_lines(
     rank = np.empty(COUNTERS, np.uint64)
     rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
     rank = spark.sparkContext.broadcast(rank)
-    lines = texts.mapInArrow(_prefixes(similarity, rank), f"set_a long, set_b long, {_LINE}, runs array<long>")
-    firsts = lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line", "size", "parity", "runs")).alias("first")).select("set_a", "set_b", "first.*")
+    members = texts.mapInArrow(_members, "set_a long, set_b long, doc_id long, line int")
+    firsts = members.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("set_a", "set_b", "first.*")
     firsts = write_table(firsts, table_path(spark, "llm_distinct_lines"))
-    similar = _similar_lines(firsts, texts, similarity).distinct().withColumn("similar", F.lit(True))
+    # A few exact copies pass the filter too; they only find what they are copies of.
+    lines = texts.mapInArrow(_prefixes(similarity, rank, hash_filter(firsts, F.expr(_PLACE))), f"{_LINE}, runs array<long>")
+    lines = write_table(lines, table_path(spark, "llm_line_prefixes"))
+    similar = _similar_lines(lines, texts, similarity).distinct().withColumn("similar", F.lit(True))
     known = (
         firsts.select("set_a", "set_b", "doc_id", "line").join(similar, ["doc_id", "line"], "left")
         .select("set_a", "set_b", F.struct("doc_id", "line").alias("first"), "similar")
     )
     known = write_table(known, table_path(spark, "llm_line_verdicts"))
     gone = (
-        texts.mapInArrow(_members, "set_a long, set_b long, doc_id long, line int").join(known, ["set_a", "set_b"])
+        members.join(known, ["set_a", "set_b"])
         .where("similar or first <> struct(doc_id, line)")
         .groupBy(F.col("doc_id").alias("_gone_doc")).agg(F.collect_set("line").alias("_gone_lines"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A filter has about this many places for each hash, so that it lets through one other hash in so many.
-ROOM = 16
+ROOM = 32
 #: Places of the smallest and the largest filter, of 2 MB and 128 MB.
 LEAST, MOST = 1 << 24, 1 << 30
 
