@@ -26,6 +26,8 @@ COUNTER_BITS = 18
 COUNTERS = 1 << COUNTER_BITS
 _COUNTER_SHIFT = np.uint64(64 - COUNTER_BITS)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Set in tokens of words that came before in their line. These stand last in the order: they come together too often.
+_AGAIN = np.uint64(1 << 63)
 
 #: Below this similarity, short lines may share no two neighbours.
 LEAST_SIMILARITY = 0.7
@@ -52,7 +54,7 @@ def _lines(texts: list[bytes | None]):
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
     at = np.arange(len(line))
     earlier = at - np.maximum.accumulate(np.where(new, at, 0))
-    tokens = np.where(new, hashes, mix(hashes + earlier.astype(np.uint64) * _ODD))
+    tokens = np.where(new, hashes & ~_AGAIN, mix(hashes + earlier.astype(np.uint64) * _ODD) | _AGAIN)
     first = np.flatnonzero(np.diff(line, prepend=-1))
     text_lines = np.searchsorted(breaks, words.text_starts)
     held = line[first]
@@ -250,7 +252,7 @@ def without_repeated_lines(
     counts = np.zeros(COUNTERS, np.int64)
     counts[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
     rank = np.empty(COUNTERS, np.uint64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+    rank[np.lexsort((counts, np.arange(COUNTERS) >= COUNTERS // 2))] = np.arange(COUNTERS, dtype=np.uint64)
     rank = spark.sparkContext.broadcast(rank)
     members = texts.mapInArrow(_members, "set_a long, set_b long, doc_id long, line int")
     firsts = members.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("set_a", "set_b", "first.*")
