@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from clvspark.functions.predicates import is_cancelled
 from clvspark.operators.cleaning import clean_historical
 
 
+#: Lines that one task sorts; more lines make more tasks, so that no task needs more memory.
+TASK_LINES = 250_000
+
+
 def net_of_returns(lines: DataFrame) -> DataFrame:
     """One row per cleaned sale with the units returned from it and the amount that the customer kept.
 
@@ -29,6 +35,8 @@ def net_of_returns(lines: DataFrame) -> DataFrame:
     sales = clean_historical(lines).select("invoice", "stock_code", "quantity", "invoice_ts", "price", "customer_id")
     returns = lines.where(is_cancelled("invoice") & (F.col("quantity") < 0) & F.col("customer_id").isNotNull())
     events = sales.withColumn("sale", F.lit(1)).unionByName(returns.select(*sales.columns).withColumn("sale", F.lit(0)))
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines.count() / TASK_LINES))
+    events = events.repartition(tasks, "customer_id", "stock_code")
     pile = Window.partitionBy("customer_id", "stock_code")
     keys = ["invoice_ts", F.desc("sale"), "price", "invoice", "quantity"]
     so_far = pile.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from clvspark.operators import returns
 from clvspark.operators.returns import net_of_returns
 from clvspark.schema import INVOICE_LINE_SCHEMA
 
@@ -43,3 +44,8 @@ def test_without_returns_customers_keep_everything(spark, hand_lines):
     rows = net_of_returns(hand_lines.where("quantity > 0")).collect()
     assert {r.returned for r in rows} == {0.0} and sum(r.net_total for r in rows if r.customer_id == 3) == 300.0
     assert net_of_returns(hand_lines.limit(0)).count() == 0
+
+
+def test_more_lines_make_more_tasks(spark, hand_lines, monkeypatch):
+    monkeypatch.setattr(returns, "TASK_LINES", 1)
+    assert net_of_returns(hand_lines).rdd.getNumPartitions() == hand_lines.count()
