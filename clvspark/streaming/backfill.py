@@ -20,7 +20,8 @@ from clvspark.streaming import workbooks as upload_streams
 from clvspark.workspace import work_root
 
 SLICES = 8
-FILES_PER_TRIGGER = 3
+#: A micro-batch takes this much, in however many files the lines were landed: each batch has a fixed cost.
+BYTES_PER_TRIGGER = 1 << 28
 
 
 def _folder(spark: SparkSession, name: str) -> str:
@@ -48,7 +49,7 @@ def _backfill_lines(spark: SparkSession, data_dir: str, name: str, start: Callab
     folder = _folder(spark, name)
     lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
     for _ in landed(lines, "loaded_at", f"{folder}/landing"):
-        stream = line_streams.read_line_stream(spark, f"{folder}/landing/*", FILES_PER_TRIGGER)
+        stream = line_streams.read_line_stream(spark, f"{folder}/landing/*", max_bytes_per_trigger=BYTES_PER_TRIGGER)
         start(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/table"
 

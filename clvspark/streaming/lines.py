@@ -11,11 +11,18 @@ from clvspark.operators.cleaning import clean_historical
 from clvspark.schema import INVOICE_LINE_SCHEMA
 
 
-def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Invoice-line files under ``source`` (a folder or glob), oldest file first."""
+def read_line_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Invoice-line files under ``source`` (a folder or glob), oldest file first.
+
+    A micro-batch takes files up to one of the two limits; set at most one.
+    """
     reader = spark.readStream.schema(INVOICE_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
 
 

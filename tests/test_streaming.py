@@ -7,6 +7,7 @@ import tempfile
 from clvspark.operators.cleaning import clean_historical
 from clvspark.operators.customers import customer_totals
 from clvspark.schema import INVOICE_LINE_SCHEMA
+from clvspark.streaming import backfill
 from clvspark.streaming import lines as streams
 
 
@@ -88,3 +89,18 @@ def test_a_batch_touches_only_the_state_of_its_customers(spark):
     assert changed == [{"stateStoreSave": (500, 500), "dedupe": (500, 500)}, {"stateStoreSave": (1, 500), "dedupe": (1, 501)}]
     assert spark.read.parquet(f"{state}/customers/batch_id=1").count() == 1
     assert _totals(spark, state)[0] == (2, 12.0, 60.0)
+
+
+def test_many_small_files_of_stored_lines_make_one_batch_per_run(spark, hand_lines, out_dir):
+    hand_lines.repartition(12).write.parquet(f"{out_dir}/invoice_lines.parquet")
+    batches = []
+
+    def start(lines, table, checkpoint):
+        query = streams.start_customer_state(lines, table, checkpoint)
+        query.awaitTermination()
+        batches.append(sum(p["numInputRows"] > 0 for p in query.recentProgress))
+        return query
+
+    state = backfill._backfill_lines(spark, out_dir, "small_files", start)
+    assert len(batches) == 2 and max(batches) == 1
+    assert _totals(spark, state) == _expected(spark, _rows(hand_lines))
