@@ -24,7 +24,9 @@ def hash_filter(hashes: DataFrame, column: str | Column) -> Broadcast:
     found = hashes.select(column.alias("hash")).where("hash is not null")
     places = min(MOST, max(LEAST, 1 << (ROOM * found.count()).bit_length()))
     place = F.col("hash").bitwiseAND(places - 1) + 1
-    pieces = found.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    # Hashes are shuffled, not bitmaps: each task's bitmaps would be nearly as large as the whole filter.
+    bits = found.select(F.bitmap_bucket_number(place).alias("piece"), F.bitmap_bit_position(place).alias("bit")).repartition("piece")
+    pieces = bits.groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits"))
     marks = np.zeros((places >> 15, 1 << 12), np.uint8)
     for piece, bits in zip(*(c.to_pylist() for c in pieces.toArrow().columns)):
         marks[piece - 1] = np.frombuffer(bits, np.uint8)
