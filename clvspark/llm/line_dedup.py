@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvspark.llm.marks import hash_filter, passes
 from clvspark.llm.text import group_of, mix, record, signed, slices, words_of
-from clvspark.workspace import table_path, write_table
+from clvspark.workspace import Scratch
 
 #: Hashed counters that order tokens by rarity; the order only has to be the same everywhere.
 COUNTER_BITS = 18
@@ -33,8 +34,10 @@ _AGAIN = np.uint64(1 << 63)
 LEAST_SIMILARITY = 0.7
 #: How many times as many earlier lines an unmatched line is compared with in the next turn.
 WIDER = 64
+#: Lines are compared in so many parts, by run, one after another: only one part is shuffled at a time.
+PARTS = 4
 
-_LINE = "doc_id long, line int, size int, parity long"
+_LINE = "doc_id long, line int, size int, odd_a long, odd_b long"
 
 
 def _order(line: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -71,22 +74,23 @@ def _ids(part: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
     return part.column(0).to_numpy(zero_copy_only=False)[text]
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("counter", pa.int32()), ("n", pa.int64())])
-    total = np.zeros(COUNTERS, np.int64)
-    for _, texts in slices(batches, 1):
-        total += np.bincount((_lines(texts)[0] >> _COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
-    used = np.flatnonzero(total)
-    yield record(schema, used.astype(np.int32), total[used])
+_MEMBERS = "set_a long, set_b long, doc_id long, line int, counter int, n long"
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identity and place of every line."""
-    schema = pa.schema([("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
+    """Identity and place of every line; further rows hold how many tokens fell on each counter."""
+    schema = pa.schema([
+        ("set_a", pa.int64()), ("set_b", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("counter", pa.int32()), ("n", pa.int64()),
+    ])
+    total = np.zeros(COUNTERS, np.int64)
     for part, texts in slices(batches, 1):
         tokens, first, text, number = _lines(texts)
+        total += np.bincount((tokens >> _COUNTER_SHIFT).astype(np.int64), minlength=COUNTERS)
         if len(tokens):
-            yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32))
+            none = [pa.nulls(len(first), f.type) for f in list(schema)[4:]]
+            yield record(schema, *_identity(tokens, first), _ids(part, text), number.astype(np.int32), *none)
+    used = np.flatnonzero(total)
+    yield record(schema, *(pa.nulls(len(used), f.type) for f in list(schema)[:4]), used.astype(np.int32), total[used])
 
 
 #: Bits of an id that name a line's place in the filter; more would overflow, and the filter may let others through.
@@ -98,6 +102,17 @@ def _place(ids: np.ndarray, number: np.ndarray) -> np.ndarray:
     return (ids.astype(np.int64) & _ID_BITS) * 1_000_003 + number
 
 
+def _chosen_lines(part: pa.RecordBatch, texts: list[bytes | None], wanted: np.ndarray):
+    """Tokens, first token, document and number of those lines only that the filter lets through."""
+    count = np.fromiter((0 if t is None else t.count(b"\n") + 1 for t in texts), np.int64, len(texts))
+    text = np.repeat(np.arange(len(texts)), count)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    held = np.flatnonzero(passes(wanted, _place(_ids(part, text), number)))
+    split = {i: texts[i].split(b"\n") for i in np.unique(text[held]).tolist()}
+    tokens, first, at, _ = _lines([split[i][k] for i, k in zip(text[held].tolist(), number[held].tolist())])
+    return tokens, first, _ids(part, text[held][at]), number[held][at]
+
+
 def _prefix_runs(count: np.ndarray, similarity: float) -> np.ndarray:
     """How many pairs of neighbours, rarest first, hold one that each similar line shares.
 
@@ -117,12 +132,12 @@ def _prefix_runs(count: np.ndarray, similarity: float) -> np.ndarray:
 def _prefixes(similarity: float, rank, wanted):
     """For lines that the filter lets through: the pairs of rare neighbours of which a similar line must share one."""
     schema = pa.schema([
-        ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("parity", pa.int64()), ("runs", pa.list_(pa.int64())),
+        ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("odd_a", pa.int64()), ("odd_b", pa.int64()), ("runs", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, 1):
-            tokens, first, text, number = _lines(texts)
+            tokens, first, ids, number = _chosen_lines(part, texts, wanted.value)
             if not len(tokens):
                 continue
             count = np.diff(first, append=len(tokens))
@@ -130,15 +145,15 @@ def _prefixes(similarity: float, rank, wanted):
             # The counter's rank takes the place of the hash's upper bits, which only name the counter.
             ranked = rank.value[(tokens >> _COUNTER_SHIFT).astype(np.int64)] << _COUNTER_SHIFT
             rarest = tokens[_order(line, ranked | tokens << np.uint64(COUNTER_BITS) >> np.uint64(COUNTER_BITS))]
-            ids = _ids(part, text)
-            taken = np.where(passes(wanted.value, _place(ids, number)), _prefix_runs(count, similarity), 0)
+            taken = _prefix_runs(count, similarity)
             held = taken > 0
             at = np.flatnonzero(np.arange(len(tokens)) - np.repeat(first, count) < np.repeat(taken, count))
             runs = mix(rarest[at] * _ODD + rarest[np.minimum(at + 1, len(tokens) - 1)])
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken[held])), pa.int32()), pa.array(signed(runs)))
-            # Each bit tells whether an odd number of tokens falls on it: lines differ in at least as many tokens as bits.
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first)
-            yield record(schema, ids[held], number[held].astype(np.int32), count[held].astype(np.int32), signed(parity)[held], lists)
+            # Each of 128 bits tells whether an odd number of tokens falls on it: lines differ in at least as many tokens as bits.
+            bit, half = np.uint64(1) << (tokens & np.uint64(63)), tokens >> np.uint64(6) & np.uint64(1)
+            odd = [signed(np.bitwise_xor.reduceat(bit * h, first))[held] for h in (half, half ^ np.uint64(1))]
+            yield record(schema, ids[held], number[held].astype(np.int32), count[held].astype(np.int32), *odd, lists)
 
     return run
 
@@ -146,18 +161,18 @@ def _prefixes(similarity: float, rank, wanted):
 def _shared_runs(shared):
     """One row for each pair of neighbours that the filter lets through, with its place in the line's order."""
     schema = pa.schema([
-        ("run", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("parity", pa.int64()),
+        ("run", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("odd_a", pa.int64()), ("odd_b", pa.int64()),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(4)
+            lists = batch.column(5)
             count = lists.value_lengths().to_numpy()
             runs = lists.flatten().to_numpy()
             place = np.arange(len(runs)) - np.repeat(np.cumsum(count) - count, count)
             held = np.flatnonzero(passes(shared.value, runs))
             line = pa.array(np.repeat(np.arange(len(count)), count)[held])
-            yield record(schema, runs[held], place[held].astype(np.int32), *(batch.column(i).take(line) for i in range(4)))
+            yield record(schema, runs[held], place[held].astype(np.int32), *(batch.column(i).take(line) for i in range(5)))
 
     return run
 
@@ -168,62 +183,82 @@ def _sets(wanted):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, 1):
-            tokens, first, text, number = _lines(texts)
-            ids = _ids(part, text)
-            count = np.diff(first, append=len(tokens))
-            held = passes(wanted.value, _place(ids, number))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(count[held])), pa.int32()), pa.array(signed(tokens[np.repeat(held, count)]))
-            )
-            yield record(schema, ids[held], number[held].astype(np.int32), lists)
+            tokens, first, ids, number = _chosen_lines(part, texts, wanted.value)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(tokens)), pa.int32()), pa.array(signed(tokens)))
+            yield record(schema, ids, number.astype(np.int32), lists)
 
     return run
 
 
-def _candidates(lines: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a line and an earlier one that share a run and pass the length, positional and parity filters."""
-    earlier = earlier.select("run", *(F.col(c).alias(f"e_{c}") for c in ("doc_id", "line", "size", "parity", "place")))
+_ENTRY = ("doc_id", "line", "size", "odd_a", "odd_b", "place")
+
+
+def _with_first(entries: DataFrame) -> DataFrame:
+    """Each line beside the earliest one that has the same run."""
+    first = entries.withColumn("first", F.min(F.struct(*_ENTRY)).over(Window.partitionBy("run")))
+    return first.select(*_ENTRY, *(F.col(f"first.{c}").alias(f"e_{c}") for c in _ENTRY))
+
+
+def _with_each(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each line beside all lines of ``earlier`` that have the same run."""
+    return entries.join(earlier.select("run", *(F.col(c).alias(f"e_{c}") for c in _ENTRY)), "run")
+
+
+def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of a line and an earlier one that pass the length, positional and parity filters."""
     apart = F.floor((1 - similarity) / (1 + similarity) * (F.col("size") + F.col("e_size")) + 1e-9)
     return (
-        lines.join(earlier, "run").where("struct(e_doc_id, e_line) < struct(doc_id, line)")
+        pairs.where("struct(e_doc_id, e_line) < struct(doc_id, line)")
         .where(F.least("size", "e_size") >= similarity * F.greatest("size", "e_size") - 1e-9)
         # Before the first shared run, each shared token is followed by one that differs.
         .where((F.col("place") + F.col("e_place") <= 3 * apart) & (F.abs(F.col("place") - F.col("e_place")) <= apart))
-        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("e_parity"))) <= apart)
+        .where(sum(F.bit_count(F.col(odd).bitwiseXOR(F.col(f"e_{odd}"))) for odd in ("odd_a", "odd_b")) <= apart)
         .select("doc_id", "line", "e_doc_id", "e_line").distinct()
     )
 
 
-def _similar_lines(lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, line`` of those lines that are similar to an earlier one.
+def _similar_lines(lines: DataFrame, texts: DataFrame, similarity: float, scratch: Scratch) -> list[DataFrame]:
+    """``doc_id, line`` of those lines that are similar to an earlier one, in a table for each turn.
 
     Each line is first compared with the earliest line of each run that it
     shares. Those without a match are compared with a sample of the earlier
-    lines, then with a sample ``WIDER`` times as large, and at last with all.
+    lines if runs are long, then with a sample ``WIDER`` times as large, and at
+    last with all.
     So a large family of near copies takes a few comparisons per line, and no
-    pair is left out that could decide about a line.
+    pair is left out that could decide about a line. The table ``lines`` is
+    removed after its last use.
     """
-    spark = lines.sparkSession
     shared = lines.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    shared = write_table(shared, table_path(spark, "llm_line_runs"))
-    entries = lines.mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
-    entries = write_table(entries, table_path(spark, "llm_line_entries"))
-    wanted = hash_filter(entries.select("doc_id", "line").distinct(), F.expr(_PLACE))
-    sets = write_table(texts.mapInArrow(_sets(wanted), "doc_id long, line int, tokens array<long>"), table_path(spark, "llm_line_sets"))
-    leaders = entries.groupBy("run").agg(F.min(F.struct("doc_id", "line", "size", "parity", "place")).alias("first")).select("run", "first.*")
+    shared = scratch.write(shared, "llm_line_runs")
     largest = shared.agg(F.max("lines")).first()[0] or 1
-    turns = range(int(math.log(largest, WIDER)), -1, -1)
+    entries = lines.mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
+    entries = scratch.write(entries, "llm_line_entries")
+    scratch.drop(shared, lines)
+    turns = range(max(0, int(math.log(largest, WIDER)) - 1), -1, -1)
     samples = [entries.where(F.pmod(F.xxhash64("doc_id", "line"), F.lit(WIDER**turn)) == 0) for turn in turns]
-    found, open_lines = lines.select("doc_id", "line").limit(0), entries
-    for earlier in (leaders, *samples):
-        pairs = _candidates(open_lines, earlier, similarity)
+    found, open_lines = [], entries
+    for earlier in (None, *samples):
+        parts = []
+        for k in range(PARTS):
+            own = open_lines.where(F.pmod("run", F.lit(PARTS)) == k)
+            pairs = _with_first(own) if earlier is None else _with_each(own, earlier.where(F.pmod("run", F.lit(PARTS)) == k))
+            parts.append(scratch.write(_candidates(pairs, similarity), "llm_line_pairs"))
+        pairs = reduce(DataFrame.union, parts).distinct()
+        # Only lines of pairs that pass all filters have their tokens fetched.
+        both = pairs.select("doc_id", "line").union(pairs.select("e_doc_id", "e_line")).distinct()
+        sets = texts.mapInArrow(_sets(hash_filter(both, F.expr(_PLACE))), "doc_id long, line int, tokens array<long>")
+        sets = scratch.write(sets, "llm_line_sets")
         both = pairs.join(sets.withColumnRenamed("tokens", "own"), ["doc_id", "line"]).join(sets.toDF("e_doc_id", "e_line", "other"), ["e_doc_id", "e_line"])
         common = F.size(F.array_intersect("own", "other"))
         match = both.where(common >= similarity * (F.size("own") + F.size("other") - common) - 1e-9).select("doc_id", "line").distinct()
-        match = write_table(match, table_path(spark, "llm_similar_lines"))
-        found = found.union(match)
+        found.append(scratch.write(match, "llm_similar_lines"))
+        scratch.drop(*parts, sets)
         if earlier is not samples[-1]:
-            open_lines = write_table(open_lines.join(match, ["doc_id", "line"], "left_anti"), table_path(spark, "llm_open_lines"))
+            still_open = scratch.write(open_lines.join(found[-1], ["doc_id", "line"], "left_anti"), "llm_open_lines")
+            if open_lines is not entries:
+                scratch.drop(open_lines)
+            open_lines = still_open
+    scratch.drop(entries, open_lines)
     return found
 
 
@@ -248,24 +283,28 @@ def without_repeated_lines(
         raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to below 1, not {similarity}")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id is not null and text is not null")
-    counters = texts.mapInArrow(_counts, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    scratch = Scratch(spark)
+    members = scratch.write(texts.mapInArrow(_members, _MEMBERS), "llm_lines")
+    counters = members.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    members = members.where("counter is null").select("set_a", "set_b", "doc_id", "line")
     counts = np.zeros(COUNTERS, np.int64)
     counts[counters.column(0).to_numpy()] = counters.column(1).to_numpy()
     rank = np.empty(COUNTERS, np.uint64)
     rank[np.lexsort((counts, np.arange(COUNTERS) >= COUNTERS // 2))] = np.arange(COUNTERS, dtype=np.uint64)
     rank = spark.sparkContext.broadcast(rank)
-    members = texts.mapInArrow(_members, "set_a long, set_b long, doc_id long, line int")
     firsts = members.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("set_a", "set_b", "first.*")
-    firsts = write_table(firsts, table_path(spark, "llm_distinct_lines"))
+    firsts = scratch.write(firsts, "llm_distinct_lines")
     # A few exact copies pass the filter too; they only find what they are copies of.
     lines = texts.mapInArrow(_prefixes(similarity, rank, hash_filter(firsts, F.expr(_PLACE))), f"{_LINE}, runs array<long>")
-    lines = write_table(lines, table_path(spark, "llm_line_prefixes"))
-    similar = _similar_lines(lines, texts, similarity).distinct().withColumn("similar", F.lit(True))
+    lines = scratch.write(lines, "llm_line_prefixes")
+    found = _similar_lines(lines, texts, similarity, scratch)
+    similar = reduce(DataFrame.union, found).distinct().withColumn("similar", F.lit(True))
     known = (
         firsts.select("set_a", "set_b", "doc_id", "line").join(similar, ["doc_id", "line"], "left")
         .select("set_a", "set_b", F.struct("doc_id", "line").alias("first"), "similar")
     )
-    known = write_table(known, table_path(spark, "llm_line_verdicts"))
+    known = scratch.write(known, "llm_line_verdicts")
+    scratch.drop(firsts, *found)
     gone = (
         members.join(known, ["set_a", "set_b"])
         .where("similar or first <> struct(doc_id, line)")

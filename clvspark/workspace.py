@@ -115,6 +115,42 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Tables that only later steps of the same run read.
+
+    The shuffle files of a table go as soon as it is written, and the table
+    itself when it is dropped, so a job of many steps takes little more disk
+    than its largest step.
+    """
+
+    #: Removes the shuffle files of a query when it ends; without it they stay until the driver collects garbage.
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a new run of the named table and return it read back."""
+        path = table_path(self._spark, name)
+        before = self._spark.conf.get(self._CLEANUP)
+        self._spark.conf.set(self._CLEANUP, "true")
+        try:
+            table = write_table(df, path)
+        finally:
+            self._spark.conf.set(self._CLEANUP, before)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that this object has written; nothing may read them afterwards."""
+        for table, path in self._written:
+            if any(table is t for t in tables):
+                store, place = _store(self._spark, path)
+                store.delete(place, True)
+        self._written = [(t, path) for t, path in self._written if not any(t is u for u in tables)]
+
+
 def write_rows(spark: SparkSession, rows: list[dict], schema: str, path: str) -> DataFrame:
     """Write a handful of driver-side values (fitted parameters, edges) as a table."""
     df = spark.createDataFrame(rows, schema)

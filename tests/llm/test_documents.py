@@ -17,6 +17,7 @@ from clvspark.llm.span_dedup import without_repeated_spans
 from clvspark.llm.text import words_of
 from clvspark.llm.tokens import Encoder
 from clvspark.llm.token_files import read_token_files, write_token_files
+from clvspark.workspace import subfolders, table_root
 
 SCHEMA = "doc_id long, text string, size int, hash string"
 
@@ -245,3 +246,12 @@ def test_odd_and_empty_tables(spark, odd):
     assert {r.doc_id: r.component_id for r in groups} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, None: None, 6: 6}
     for job in (without_repeated_lines, without_repeated_spans, near_duplicates):
         assert job(odd.limit(0)).count() == 0
+
+
+def test_line_removal_leaves_only_tables_that_its_result_reads(spark):
+    root = table_root(spark, "")
+    before = {f"{name}{run}" for name in subfolders(spark, root) for run in subfolders(spark, f"{root}{name}")}
+    out = without_repeated_lines(table(spark, [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i other")]))
+    left = {name for name in subfolders(spark, root) for run in subfolders(spark, f"{root}{name}") if f"{name}{run}" not in before}
+    assert left == {"llm_lines", "llm_line_verdicts"}
+    assert {r.doc_id: r.removed_lines for r in out.collect()} == {1: 0, 2: 1}
