@@ -2,8 +2,10 @@
 
 A stream that starts late first has to take in what is already stored. These
 jobs cut a table into slices by arrival time, land them one after another with
-distributed writes, and run the stream twice, so that it also proves to go on
-from its checkpoint.
+distributed writes, and run the stream after each, so that it also proves to go
+on from its checkpoint. A run takes its slice as one micro-batch: each batch
+loads the whole state of its customers' partitions, so batches of a fixed size
+would make the work grow with the square of the table.
 """
 
 from __future__ import annotations
@@ -19,37 +21,36 @@ from clvspark.streaming import lines as line_streams
 from clvspark.streaming import workbooks as upload_streams
 from clvspark.workspace import work_root
 
-SLICES = 8
-#: A micro-batch takes this much, in however many files the lines were landed: each batch has a fixed cost.
-BYTES_PER_TRIGGER = 1 << 28
-
 
 def _folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/streams/{name}-{uuid.uuid4().hex[:10]}"
 
 
 def landed(table: DataFrame, arrival: str, landing: str, runs: int = 2) -> Iterator[None]:
-    """Write ``table`` below ``landing`` in slices of arrival time; pause ``runs`` times, at equal shares of the time span."""
+    """Write ``table`` below ``landing`` in ``runs`` slices of equal time span, by arrival; pause after each.
+
+    Few tasks hold the rows of a short time span, as stored files follow the
+    time too. So a slice is as long as the pauses allow.
+    """
     low, high = table.agg(F.min(arrival), F.max(arrival)).first()
     if low is None:
         table.write.parquet(f"{landing}/slice=0")
         yield
         return
-    edges = [low + (high - low) / SLICES * k for k in range(SLICES)]
+    edges = [low + (high - low) / runs * k for k in range(runs)]
     for k, start in enumerate(edges):
         rows = table.where(F.col(arrival) >= F.lit(start))
-        if k < SLICES - 1:
+        if k < runs - 1:
             rows = rows.where(F.col(arrival) < F.lit(edges[k + 1]))
         rows.write.parquet(f"{landing}/slice={k}")
-        if (k + 1) * runs % SLICES == 0:
-            yield
+        yield
 
 
 def _backfill_lines(spark: SparkSession, data_dir: str, name: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     folder = _folder(spark, name)
     lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
     for _ in landed(lines, "loaded_at", f"{folder}/landing"):
-        stream = line_streams.read_line_stream(spark, f"{folder}/landing/*", max_bytes_per_trigger=BYTES_PER_TRIGGER)
+        stream = line_streams.read_line_stream(spark, f"{folder}/landing/*")
         start(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/table"
 
@@ -82,7 +83,7 @@ def streaming_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = _folder(spark, "uploads")
     files = spark.read.parquet(f"{data_dir}/workbook_files.parquet")
-    for _ in landed(files, "modified_at", f"{folder}/landing", runs=SLICES // 2):
+    for _ in landed(files, "modified_at", f"{folder}/landing", runs=4):
         uploads = spark.readStream.schema(files.schema).parquet(f"{folder}/landing/*")
         upload_streams.start_workbook_ingest(
             uploads, "Year 2009-2010", f"{folder}/lines", f"{folder}/quarantine", f"{folder}/registry", f"{folder}/checkpoint"

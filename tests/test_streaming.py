@@ -104,3 +104,13 @@ def test_many_small_files_of_stored_lines_make_one_batch_per_run(spark, hand_lin
     state = backfill._backfill_lines(spark, out_dir, "small_files", start)
     assert len(batches) == 2 and max(batches) == 1
     assert _totals(spark, state) == _expected(spark, _rows(hand_lines))
+
+
+def test_stored_lines_of_any_size_land_in_one_write_per_run(spark, hand_lines, out_dir):
+    landing, seen = f"{out_dir}/landing", []
+    for _ in backfill.landed(hand_lines, "loaded_at", landing, runs=2):
+        files = spark.read.parquet(f"{landing}/*")
+        seen.append((len(os.listdir(landing)), files.count()))
+    low, high = sorted(r["loaded_at"] for r in hand_lines.collect())[:: hand_lines.count() - 1]
+    early = sum(r["loaded_at"] < low + (high - low) / 2 for r in hand_lines.collect())
+    assert seen == [(1, early), (2, hand_lines.count())]
