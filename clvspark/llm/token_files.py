@@ -127,13 +127,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part = index.get_batch(k)
                     out, first, size = [], 0, 0
                     for i, (start, count) in enumerate(zip(part["start"].to_pylist(), part["n_tokens"].to_pylist())):
-                        parts = [held[start - reached :]]
-                        have = len(parts[0])
-                        while have < count:
-                            more = rows.get_batch(at)["ids"].flatten().to_numpy().astype("<u4")
-                            parts.append(more)
-                            have, at = have + len(more), at + 1
-                        held, reached = np.concatenate(parts), start
+                        held, reached = held[start - reached :], start
+                        if len(held) < count:  # only then copied: many documents lie in one batch
+                            parts, have = [held], len(held)
+                            while have < count:
+                                more = rows.get_batch(at)["ids"].flatten().to_numpy().astype("<u4")
+                                parts.append(more)
+                                have, at = have + len(more), at + 1
+                            held = np.concatenate(parts)
                         out.append(held[:count].tobytes())
                         size += count
                         if size > 1 << 22 or i == part.num_rows - 1:

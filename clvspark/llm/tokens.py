@@ -14,6 +14,8 @@ from clvspark.llm.text import decode
 
 #: Words whose ids a worker keeps; beyond that it starts anew.
 MEMO_WORDS = 600_000
+#: Bare words that are encoded as one text: every text has a cost of its own, larger than that of a word.
+JOINED_WORDS = 64
 
 _CHUNK = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
 #: Tabs, returns and the blanks beyond ASCII, in UTF-8, before a space or line feed.
@@ -55,6 +57,18 @@ class Encoder:
         kind = "H" if self.dtype.itemsize == 2 else "I"
         return [array(kind, e.ids).tobytes() for e in self._tokenizer.encode_batch_fast([decode(t) for t in texts], add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of bare words, from texts of many words: where a token begins tells its word."""
+        groups = [[decode(w) for w in words[k : k + JOINED_WORDS]] for k in range(0, len(words), JOINED_WORDS)]
+        found = []
+        for group, e in zip(groups, self._tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            begins = np.fromiter((start for start, _ in e.offsets), np.int64)
+            ends = np.cumsum([len(w) + 1 for w in group])
+            ids = np.array(e.ids, self.dtype).tobytes()
+            cuts = (np.searchsorted(begins, ends) * self.dtype.itemsize).tolist()
+            found += [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+        return found
+
     def _parts(self, text: bytes) -> list[bytes] | None:
         """The parts that can be encoded one by one; None if the text must stay whole."""
         if any(token in text for token in self._wide):
@@ -73,9 +87,10 @@ class Encoder:
         if len(memo) + len(new) > MEMO_WORDS:
             memo.clear()
             new = list(words)
+        encode = self._encode_words if self._bare_words else self._encode
         for start in range(0, len(new), 4096):
             some = new[start : start + 4096]
-            memo.update(zip(some, self._encode(some)))
+            memo.update(zip(some, encode(some)))
         found = (self._encode([text])[0] if p is None else b"".join(map(memo.__getitem__, p)) for text, p in zip(texts, parts))
         return [np.frombuffer(ids + self._end, self.dtype) for ids in found]
 

@@ -211,6 +211,24 @@ def test_ids_equal_a_plain_call():
         assert [f.tolist() for f in found] == [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    plain, sizes = encode._tokenizer, []
+
+    class Counting:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                sizes.append(len(texts))
+                return getattr(plain, name)(texts, **options)
+
+            return call
+
+    monkeypatch.setattr(encode, "_tokenizer", Counting())
+    text = " ".join([*words(3, 500), "caf\u00e9s,", "e\u0301a", "12.5", "don't", "\U0001f600\U0001f600"])
+    assert encode([text.encode()])[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+    assert sum(sizes) < 50
+
+
 def test_token_files_and_pieces_hold_the_tokenizers_ids(spark, odd):
     folder = os.environ["TOKENIZER_DIR"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
