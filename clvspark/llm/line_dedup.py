@@ -10,12 +10,12 @@ few other lines have even where every word is common.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvspark.llm.marks import hash_filter, passes
@@ -36,6 +36,8 @@ LEAST_SIMILARITY = 0.7
 WIDER = 64
 #: Lines are compared in so many parts, by run, one after another: only one part is shuffled at a time.
 PARTS = 4
+#: Words of 64 bits in the filter that decides whose tokens are compared.
+ODD_WORDS = 16
 
 _LINE = "doc_id long, line int, size int, odd_a long, odd_b long"
 
@@ -159,9 +161,10 @@ def _prefixes(similarity: float, rank, wanted):
 
 
 def _shared_runs(shared):
-    """One row for each pair of neighbours that the filter lets through, with its place in the line's order."""
+    """One row for each pair of neighbours that the filter lets through, with its place in the line's order and the pair before it."""
     schema = pa.schema([
-        ("run", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("odd_a", pa.int64()), ("odd_b", pa.int64()),
+        ("run", pa.int64()), ("before", pa.int64()), ("place", pa.int32()),
+        ("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("odd_a", pa.int64()), ("odd_b", pa.int64()),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,58 +173,109 @@ def _shared_runs(shared):
             count = lists.value_lengths().to_numpy()
             runs = lists.flatten().to_numpy()
             place = np.arange(len(runs)) - np.repeat(np.cumsum(count) - count, count)
+            before = np.where(place > 0, np.roll(runs, 1), 0)
             held = np.flatnonzero(passes(shared.value, runs))
             line = pa.array(np.repeat(np.arange(len(count)), count)[held])
-            yield record(schema, runs[held], place[held].astype(np.int32), *(batch.column(i).take(line) for i in range(5)))
+            yield record(schema, runs[held], before[held], place[held].astype(np.int32), *(batch.column(i).take(line) for i in range(5)))
 
     return run
 
 
 def _sets(wanted):
-    """All tokens of the lines that the filter lets through."""
-    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+    """All tokens of the lines that the filter lets through, and which of ``64 * ODD_WORDS`` bits an odd number of them falls on."""
+    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("odd", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, 1):
             tokens, first, ids, number = _chosen_lines(part, texts, wanted.value)
+            odd = np.zeros(len(first) * ODD_WORDS, np.uint64)
+            word = np.repeat(np.arange(len(first)), np.diff(first, append=len(tokens))) * ODD_WORDS + (tokens >> np.uint64(6)).astype(np.int64) % ODD_WORDS
+            np.bitwise_xor.at(odd, word, np.uint64(1) << (tokens & np.uint64(63)))
+            odds = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * ODD_WORDS, pa.int32()), pa.array(signed(odd)))
             lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(tokens)), pa.int32()), pa.array(signed(tokens)))
-            yield record(schema, ids, number.astype(np.int32), lists)
+            yield record(schema, ids, number.astype(np.int32), odds, lists)
 
     return run
 
 
 _ENTRY = ("doc_id", "line", "size", "odd_a", "odd_b", "place")
+_PAIR = ("doc_id", "line", "e_doc_id", "e_line")
 
 
-def _with_first(entries: DataFrame) -> DataFrame:
-    """Each line beside the earliest one that has the same run."""
-    first = entries.withColumn("first", F.min(F.struct(*_ENTRY)).over(Window.partitionBy("run")))
-    return first.select(*_ENTRY, *(F.col(f"first.{c}").alias(f"e_{c}") for c in _ENTRY))
+def _apart(size: Column, e_size: Column, similarity: float) -> Column:
+    """In how many tokens two similar lines of these sizes differ at most."""
+    return F.floor((1 - similarity) / (1 + similarity) * (size + e_size) + 1e-9)
 
 
-def _with_each(entries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each line beside all lines of ``earlier`` that have the same run."""
-    return entries.join(earlier.select("run", *(F.col(c).alias(f"e_{c}") for c in _ENTRY)), "run")
-
-
-def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of a line and an earlier one that pass the length, positional and parity filters."""
-    apart = F.floor((1 - similarity) / (1 + similarity) * (F.col("size") + F.col("e_size")) + 1e-9)
+def _may_match(own: Callable[[str], Column], other: Callable[[str], Column], similarity: float) -> Column:
+    """Whether the other line of a run is earlier and passes the length, positional and parity filters."""
+    size, e_size, place, e_place = own("size"), other("size"), own("place"), other("place")
+    apart = _apart(size, e_size, similarity)
     return (
-        pairs.where("struct(e_doc_id, e_line) < struct(doc_id, line)")
-        .where(F.least("size", "e_size") >= similarity * F.greatest("size", "e_size") - 1e-9)
+        ((other("doc_id") < own("doc_id")) | (other("doc_id") == own("doc_id")) & (other("line") < own("line")))
+        & (F.least(size, e_size) >= similarity * F.greatest(size, e_size) - 1e-9)
         # Before the first shared run, each shared token is followed by one that differs.
-        .where((F.col("place") + F.col("e_place") <= 3 * apart) & (F.abs(F.col("place") - F.col("e_place")) <= apart))
-        .where(sum(F.bit_count(F.col(odd).bitwiseXOR(F.col(f"e_{odd}"))) for odd in ("odd_a", "odd_b")) <= apart)
-        .select("doc_id", "line", "e_doc_id", "e_line").distinct()
+        & (place + e_place <= 3 * apart) & (F.abs(place - e_place) <= apart)
+        & (sum(F.bit_count(own(odd).bitwiseXOR(other(odd))) for odd in ("odd_a", "odd_b")) <= apart)
+    )
+
+
+def _meeting(similarity: float) -> Column:
+    """Joins entries ``own`` and ``other`` where two lines begin to go together: near copies share many runs in a row."""
+    own, other = (lambda c: F.col(f"own.{c}")), (lambda c: F.col(f"other.{c}"))
+    begins = (own("before") != other("before")) | (own("place") == 0)
+    return (own("run") == other("run")) & begins & _may_match(own, other, similarity)
+
+
+def _open_entries(entries: DataFrame, similarity: float) -> DataFrame:
+    """The entries that meet an earlier line which may be similar, each with the earliest line of its run."""
+    own = entries.withColumn("first", F.min(F.struct(*_ENTRY)).over(Window.partitionBy("run")))
+    return own.alias("own").join(entries.alias("other"), _meeting(similarity), "left_semi")
+
+
+def _with_first(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and the earliest one that has the same run."""
+    pairs = entries.where(_may_match(F.col, lambda c: F.col(f"first.{c}"), similarity))
+    return pairs.select("doc_id", "line", F.col("first.doc_id").alias("e_doc_id"), F.col("first.line").alias("e_line"), _apart(F.col("size"), F.col("first.size"), similarity).alias("apart"))
+
+
+def _with_each(entries: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and each line of ``earlier`` that it meets."""
+    pairs = entries.alias("own").join(earlier.alias("other"), _meeting(similarity))
+    return pairs.select(
+        "own.doc_id", "own.line", F.col("other.doc_id").alias("e_doc_id"), F.col("other.line").alias("e_line"),
+        _apart(F.col("own.size"), F.col("other.size"), similarity).alias("apart"),
     )
 
 
+def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of both lines of each pair, as ``own`` and ``other``."""
+    own, other = sets.select("doc_id", "line", F.col(column).alias("own")), sets.select("doc_id", "line", column).toDF("e_doc_id", "e_line", "other")
+    return pairs.join(own, ["doc_id", "line"]).join(other, ["e_doc_id", "e_line"])
+
+
+def _matched(pairs: DataFrame, texts: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """``doc_id, line`` of the later line of each pair that is similar."""
+    # Only lines of pairs that pass all filters have their tokens fetched.
+    both = pairs.select("doc_id", "line").union(pairs.select("e_doc_id", "e_line")).distinct()
+    sets = texts.mapInArrow(_sets(hash_filter(both, F.expr(_PLACE))), "doc_id long, line int, odd array<long>, tokens array<long>")
+    sets = scratch.write(sets, "llm_line_sets")
+    # Long lines pass the short parity filter by chance, and their tokens are many: they meet only if the long filter lets them.
+    differ = F.aggregate(F.zip_with("own", "other", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    close = scratch.write(_beside(pairs, sets, "odd").where(differ <= F.col("apart")).select(*_PAIR), "llm_close_lines")
+    common = F.size(F.array_intersect("own", "other"))
+    match = _beside(close, sets, "tokens").where(common >= similarity * (F.size("own") + F.size("other") - common) - 1e-9)
+    match = scratch.write(match.select("doc_id", "line").distinct(), "llm_similar_lines")
+    scratch.drop(sets, close)
+    return match
+
+
 def _similar_lines(lines: DataFrame, texts: DataFrame, similarity: float, scratch: Scratch) -> list[DataFrame]:
     """``doc_id, line`` of those lines that are similar to an earlier one, in a table for each turn.
 
-    Each line is first compared with the earliest line of each run that it
-    shares. Those without a match are compared with a sample of the earlier
+    Most lines meet no earlier line that passes the filters; they are left out
+    first. The others are compared with the earliest line of each run that they
+    share. Those without a match are compared with a sample of the earlier
     lines if runs are long, then with a sample ``WIDER`` times as large, and at
     last with all.
     So a large family of near copies takes a few comparisons per line, and no
@@ -231,34 +285,25 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, similarity: float, scratc
     shared = lines.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
     shared = scratch.write(shared, "llm_line_runs")
     largest = shared.agg(F.max("lines")).first()[0] or 1
-    entries = lines.mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, place int, {_LINE}")
+    entries = lines.mapInArrow(_shared_runs(hash_filter(shared, "run")), f"run long, before long, place int, {_LINE}")
     entries = scratch.write(entries, "llm_line_entries")
     scratch.drop(shared, lines)
-    turns = range(max(0, int(math.log(largest, WIDER)) - 1), -1, -1)
-    samples = [entries.where(F.pmod(F.xxhash64("doc_id", "line"), F.lit(WIDER**turn)) == 0) for turn in turns]
-    found, open_lines = [], entries
-    for earlier in (None, *samples):
-        parts = []
-        for k in range(PARTS):
-            own = open_lines.where(F.pmod("run", F.lit(PARTS)) == k)
-            pairs = _with_first(own) if earlier is None else _with_each(own, earlier.where(F.pmod("run", F.lit(PARTS)) == k))
-            parts.append(scratch.write(_candidates(pairs, similarity), "llm_line_pairs"))
-        pairs = reduce(DataFrame.union, parts).distinct()
-        # Only lines of pairs that pass all filters have their tokens fetched.
-        both = pairs.select("doc_id", "line").union(pairs.select("e_doc_id", "e_line")).distinct()
-        sets = texts.mapInArrow(_sets(hash_filter(both, F.expr(_PLACE))), "doc_id long, line int, tokens array<long>")
-        sets = scratch.write(sets, "llm_line_sets")
-        both = pairs.join(sets.withColumnRenamed("tokens", "own"), ["doc_id", "line"]).join(sets.toDF("e_doc_id", "e_line", "other"), ["e_doc_id", "e_line"])
-        common = F.size(F.array_intersect("own", "other"))
-        match = both.where(common >= similarity * (F.size("own") + F.size("other") - common) - 1e-9).select("doc_id", "line").distinct()
-        found.append(scratch.write(match, "llm_similar_lines"))
-        scratch.drop(*parts, sets)
-        if earlier is not samples[-1]:
-            still_open = scratch.write(open_lines.join(found[-1], ["doc_id", "line"], "left_anti"), "llm_open_lines")
-            if open_lines is not entries:
-                scratch.drop(open_lines)
-            open_lines = still_open
-    scratch.drop(entries, open_lines)
+
+    def by_part(step: Callable[..., DataFrame], name: str, *tables: DataFrame) -> list[DataFrame]:
+        return [scratch.write(step(*(t.where(F.pmod("run", F.lit(PARTS)) == k) for t in tables), similarity), name) for k in range(PARTS)]
+
+    parts = by_part(_open_entries, "llm_open_lines", entries)
+    open_lines = reduce(DataFrame.union, parts)
+    found = [_matched(_with_first(open_lines, similarity).distinct(), texts, similarity, scratch)]
+    for turn in range(max(0, int(math.log(largest, WIDER)) - 1), -1, -1):
+        still_open = scratch.write(open_lines.join(found[-1], ["doc_id", "line"], "left_anti"), "llm_open_lines")
+        scratch.drop(*parts)
+        parts, open_lines = [still_open], still_open
+        earlier = entries.where(F.pmod(F.xxhash64("doc_id", "line"), F.lit(WIDER**turn)) == 0)
+        pairs = by_part(_with_each, "llm_line_pairs", open_lines, earlier)
+        found.append(_matched(reduce(DataFrame.union, pairs).distinct(), texts, similarity, scratch))
+        scratch.drop(*pairs)
+    scratch.drop(entries, *parts)
     return found
 
 

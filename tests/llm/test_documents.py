@@ -10,7 +10,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from clvspark.llm.decontamination import contained_items
-from clvspark.llm.line_dedup import without_repeated_lines
+from clvspark.llm.line_dedup import _with_each, without_repeated_lines
 from clvspark.llm.packing import cutting_patterns, pack_documents
 from clvspark.llm.simhash_dedup import near_duplicates
 from clvspark.llm.span_dedup import without_repeated_spans
@@ -266,6 +266,14 @@ def test_odd_and_empty_tables(spark, odd):
         assert job(odd.limit(0)).count() == 0
 
 
+def test_near_copies_meet_once_for_each_stretch_that_they_share(spark):
+    """Two lines of 30 pairs of neighbours, alike but for the tenth."""
+    schema = "run long, before long, place int, doc_id long, line int, size int, odd_a long, odd_b long"
+    runs = {doc: [100 * doc if i == 9 else 1000 + i for i in range(30)] for doc in (1, 2)}
+    entries = spark.createDataFrame([(run, r[i - 1] if i else 0, i, doc, 0, 75, 0, 0) for doc, r in runs.items() for i, run in enumerate(r)], schema)
+    assert [tuple(r)[:4] for r in _with_each(entries, entries, 0.8).collect()] == [(2, 0, 1, 0)] * 2
+
+
 def test_line_removal_leaves_only_tables_that_its_result_reads(spark):
     root = table_root(spark, "")
     before = {f"{name}{run}" for name in subfolders(spark, root) for run in subfolders(spark, f"{root}{name}")}
