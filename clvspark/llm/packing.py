@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clvspark.llm.text import record, slices
-from clvspark.llm.tokens import encoder
+from clvspark.llm.tokens import CALL_BYTES, encoder
 from clvspark.workspace import table_path, write_table
 
 #: Piece lengths are counted in so many classes at most.
@@ -99,7 +99,7 @@ def _pieces(path: str, end_id: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path, end_id)
-        for part, texts in slices(batches, 1):
+        for part, texts in slices(batches, 1, CALL_BYTES):
             rows = []
             for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
                 ids = ids.astype("<u4")

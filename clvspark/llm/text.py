@@ -148,13 +148,13 @@ def shingles(hashes: np.ndarray, groups: np.ndarray, size: int, short: bool = Tr
     return spans_hash(hashes, at, np.minimum(at + size, last[keep])), groups[at]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Cut batches into parts of about ``SLICE`` bytes of text; each comes with the texts of column ``text``."""
+def slices(batches: Iterator[pa.RecordBatch], text: int, most: int = SLICE) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Cut batches into parts of about ``most`` bytes of text; each comes with the texts of column ``text``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         start = size = 0
-        for i, more in enumerate([*sizes, SLICE + 1]):
-            if i > start and (size + more > SLICE or i == len(sizes)):
+        for i, more in enumerate([*sizes, most + 1]):
+            if i > start and (size + more > most or i == len(sizes)):
                 part = batch.slice(start, i - start)
                 yield part, part.column(text).to_pylist()
                 start, size = i, 0

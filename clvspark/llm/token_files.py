@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvspark.llm.text import record, slices
-from clvspark.llm.tokens import encoder
+from clvspark.llm.tokens import CALL_BYTES, encoder
 from clvspark.workspace import table_path, write_table
 
 #: Sequences in one record batch.
@@ -62,7 +62,7 @@ def _write(path: str, end_id: int, length: int, folder: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, writer, documents = encoder(path, end_id), None, 0
-        for batch, texts in slices(batches, 1):
+        for batch, texts in slices(batches, 1, CALL_BYTES):
             if writer is None:  # a name of its own for each attempt: only a finished task's name is listed
                 store, root = fs.FileSystem.from_uri(folder)
                 store.create_dir(root, recursive=True)

@@ -211,8 +211,9 @@ def test_ids_equal_a_plain_call():
         assert [f.tolist() for f in found] == [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
 
 
-def test_new_words_are_encoded_many_at_a_time(monkeypatch):
-    encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_many_at_a_time(monkeypatch, name):
+    encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name), end_id=1)
     plain, sizes = encode._tokenizer, []
 
     class Counting:
@@ -229,6 +230,16 @@ def test_new_words_are_encoded_many_at_a_time(monkeypatch):
     assert sum(sizes) < 50
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_before_marks_are_encoded_once(name):
+    encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name), end_id=1)
+    texts = [" alpha beta", " alpha, beta.", " alpha. beta!?\u0301 ", "beta,'s alpha;,\u00a0", " \n alpha\n\n", "alpha\t", " caf\u00e9, \u2026, don't."]
+    found = encode([t.encode() for t in texts] + [b" bad \xff\xe2\x80 bytes \x80, beta"])  # made up for this test
+    texts.append(" bad \ufffd\ufffd bytes \ufffd, beta")
+    assert [f.tolist() for f in found] == [[*encode._tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert b" alpha" in encode._memo and not {b" alpha,", b" alpha.", b" beta."} & encode._memo.keys()
+
+
 def test_token_files_and_pieces_hold_the_tokenizers_ids(spark, odd):
     folder = os.environ["TOKENIZER_DIR"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
