@@ -228,8 +228,15 @@ def _meeting(similarity: float) -> Column:
 
 
 def _open_entries(entries: DataFrame, similarity: float) -> DataFrame:
-    """The entries that meet an earlier line which may be similar, each with the earliest line of its run."""
-    own = entries.withColumn("first", F.min(F.struct(*_ENTRY)).over(Window.partitionBy("run")))
+    """The entries that meet an earlier line which may be similar, each with the earliest line of its run.
+
+    The window takes plain columns and both sides leave out the same nulls, of
+    which there are none. So the entries are shuffled once for the two.
+    """
+    entries = entries.where(" and ".join(f"{c} is not null" for c in entries.columns))
+    in_run = Window.partitionBy("run").orderBy(*_ENTRY)
+    firsts = entries.withColumns({f"first_{c}": F.first(c).over(in_run) for c in _ENTRY})
+    own = firsts.select(*entries.columns, F.struct(*(F.col(f"first_{c}").alias(c) for c in _ENTRY)).alias("first"))
     return own.alias("own").join(entries.alias("other"), _meeting(similarity), "left_semi")
 
 

@@ -10,7 +10,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from clvspark.llm.decontamination import contained_items
-from clvspark.llm.line_dedup import _with_each, without_repeated_lines
+from clvspark.llm.line_dedup import _open_entries, _with_each, without_repeated_lines
 from clvspark.llm.packing import cutting_patterns, pack_documents
 from clvspark.llm.simhash_dedup import near_duplicates
 from clvspark.llm.span_dedup import without_repeated_spans
@@ -199,6 +199,22 @@ def test_near_copies_of_lines_in_documents_with_large_ids(spark):
     assert {r.doc_id: r.removed_lines for r in out} == {1 << 61: 0, (1 << 62) + 5: 1}
 
 
+def test_entries_of_lines_are_shuffled_once(spark, tmp_path, capsys):
+    columns = "run long, before long, place int, doc_id long, line int, size int, odd_a long, odd_b long"
+    rows = [(run, 0, 0, doc, 1, 20, 0, 0) for run in (1, 2) for doc in (7, 5, 6)] + [(3, 0, 0, 5, 1, 20, 0, 0)]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "entries"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _open_entries(spark.read.parquet(str(tmp_path / "entries")), 0.8)
+        assert {(r.run, r.doc_id, r["first"].doc_id) for r in found.collect()} == {(run, doc, 5) for run in (1, 2) for doc in (6, 7)}
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
 def test_ids_equal_a_plain_call():
     texts = [
         "a<|endoftext|>b", "x  <|endoftext|>  y", "x <|ENDOFTEXT|> <|endoftext|>Y", "<|startoftext|> hi", "don't  DON'T\tA", " \n", "", None,
